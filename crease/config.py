@@ -57,3 +57,18 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def broadcast_row_limit(spark: SparkSession) -> int:
     value = _conf(spark, BROADCAST_ROWS_KEY)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def reusable(df):
+    """Materialize ``df`` once for several later reads, as a Parquet table in shared storage.
+
+    The table goes to a fresh run folder under the checkpoint folder (or the storage root),
+    in a single pass, and later reads start from it: lineage is cut, and lost executors
+    recompute nothing upstream of this point.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = (f"{base.rstrip('/')}/crease/staging/run-{uuid.uuid4().hex[:12]}" if base
+            else run_dir(spark, "staging"))
+    df.write.parquet(path)
+    return spark.read.parquet(path)

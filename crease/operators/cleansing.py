@@ -36,8 +36,8 @@ def bind_by_position(df: DataFrame, names) -> DataFrame:
 
 
 def canonicalize_teams(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Fold raw franchise names to canonical names in every string column (whole cells only)."""
-    return replace_whole_cells(raw, team_alias_map(aliases))
+    """Fold raw franchise names to canonical names in every string match column (whole cells only)."""
+    return replace_whole_cells(raw, team_alias_map(aliases), MATCH_COLUMNS)
 
 
 def known_teams_condition(df: DataFrame, aliases: DataFrame, fields=rules.TEAM_FIELDS) -> Column:
@@ -54,7 +54,11 @@ def keep_known_teams(canonical: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def typed_matches(raw: DataFrame) -> DataFrame:
-    """Raw match rows with typed day, season year, result code, whole margin and rosters."""
+    """Raw match rows with typed day, season year, result code, whole margin and rosters.
+
+    Columns beyond the 20 match columns (such as a record's file id) follow them unchanged.
+    """
+    extras = [c for c in raw.columns if c not in MATCH_COLUMNS]
     return raw.withColumns({
         "date": match_day(F.col("date")),
         "season": season_year(F.col("season")),
@@ -62,7 +66,7 @@ def typed_matches(raw: DataFrame) -> DataFrame:
         "margin": match_margin(F.col("margin")),
         "team1_players": roster(F.col("team1_players")),
         "team2_players": roster(F.col("team2_players")),
-    }).select(*MATCH_COLUMNS)
+    }).select(*MATCH_COLUMNS, *extras)
 
 
 def flag_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:

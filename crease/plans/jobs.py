@@ -241,3 +241,82 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register views ``matches`` and ``deliveries`` and run a season summary in SQL over them."""
     register_views(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir))
     return spark.sql(SEASON_SUMMARY_SQL)
+
+
+# Landed files ----------------------------------------------------------------------------
+
+def _landing(spark, data_dir) -> DataFrame:
+    from crease.sources.tables import LANDING_FILES
+    return read_table(spark, data_dir, LANDING_FILES)
+
+
+def _decode_partitions(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its record count and the reason it cannot be loaded, if any."""
+    from crease.sources import landing
+    return landing.landing_file_validation(_landing(spark, data_dir), _decode_partitions(spark))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw match rows of the valid plain-CSV match files."""
+    from crease.sources import landing
+    return landing.csv_scan(_landing(spark, data_dir), _decode_partitions(spark))
+
+
+def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw deliveries of the valid zipped ball files."""
+    from crease.sources import landing
+    return landing.zip_csv_scan(_landing(spark, data_dir), _decode_partitions(spark))
+
+
+def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every landed file into a fresh lake folder and report each file's outcome."""
+    from crease.config import run_dir
+    from crease.plans import ingest
+    return ingest.ingest(_landing(spark, data_dir), _aliases(spark, data_dir), run_dir(spark, "lake"),
+                         _decode_partitions(spark))
+
+
+def upsert_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each match id among landed match files."""
+    from crease.plans import ingest
+    return ingest.upsert_landed_matches(_landing(spark, data_dir), _aliases(spark, data_dir),
+                                        _decode_partitions(spark))
+
+
+# Warehouse -------------------------------------------------------------------------------
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and write the five warehouse tables to a fresh folder; rows written per table."""
+    from crease.config import run_dir
+    from crease.plans import publish
+    return publish.publish(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir),
+                           run_dir(spark, "warehouse"))
+
+
+def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five checks run before statistics are published."""
+    from crease.plans import publish
+    clean = _clean_matches(spark, data_dir)
+    deliveries = _clean_deliveries(spark, data_dir)
+    return publish.reconciliation(clean, deliveries, stats.team_season_stats(clean),
+                                  stats.batting_stats(deliveries, clean))
+
+
+def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace lake and warehouse (fresh folders) from the snapshot; the cleansing audit."""
+    from crease.config import run_dir
+    from crease.plans import publish
+    root = run_dir(spark, "refresh")
+    return publish.refresh(_matches(spark, data_dir), _balls(spark, data_dir), _aliases(spark, data_dir),
+                           f"{root}/lake", f"{root}/warehouse")
+
+
+def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed matches stored season-partitioned in a fresh lake folder and read back."""
+    from crease.config import run_dir
+    from crease.plans import publish
+    return publish.lake_round_trip(_clean_matches(spark, data_dir), run_dir(spark, "lake_matches"))
