@@ -320,3 +320,28 @@ def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     from crease.config import run_dir
     from crease.plans import publish
     return publish.lake_round_trip(_clean_matches(spark, data_dir), run_dir(spark, "lake_matches"))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting runs per season kept by a stream over ball_rows; the result after it drains."""
+    from crease.config import run_dir
+    from crease.streaming import batting
+    root = run_dir(spark, "batting_stream")
+    stream = batting.delivery_stream(spark, data_dir, f"{BALL_ROWS}.parquet")
+    query = batting.run_batting_totals(stream, _clean_matches(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    query.awaitTermination()
+    return batting.read_batting_totals(spark, f"{root}/result")
+
+
+def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files ingested by a stream into a fresh lake; the per-file outcome after it drains."""
+    from crease.config import run_dir
+    from crease.sources.tables import LANDING_FILES
+    from crease.streaming import landing
+    root = run_dir(spark, "landing_stream")
+    stream = landing.landing_stream(spark, data_dir, f"{LANDING_FILES}.parquet")
+    query = landing.run_landing_ingest(stream, _aliases(spark, data_dir), f"{root}/lake", f"{root}/checkpoint")
+    query.awaitTermination()
+    return landing.read_outcome(spark, f"{root}/lake")
