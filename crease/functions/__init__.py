@@ -12,6 +12,7 @@ from crease.functions.columns import (
     season_year,
     season_year_part,
     team_alias_map,
+    team_rules,
     win_flag,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "season_year",
     "season_year_part",
     "team_alias_map",
+    "team_rules",
     "win_flag",
 ]

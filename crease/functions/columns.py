@@ -67,34 +67,34 @@ def missing_to_null(cell: Column, tokens: Iterable[str] = rules.MISSING_TOKENS)
     return F.when((cell == F.lit("")) | cell.isin(*tokens), F.lit(None).cast("string")).otherwise(cell)
 
 
-def team_alias_map(aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> Column:
-    """A scalar-subquery column holding the alias table as map raw_name -> canonical.
+def team_rules(aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> Column:
+    """A scalar-subquery column: struct of ``alias_map`` (raw_name -> canonical) and
+    ``canonical_names`` (distinct canonical names) built from the alias table.
 
-    The table is read at most ``max_rules`` + 1 rows deep, and a larger table raises, so the
-    value Spark ships to every task has a proven size bound.
+    The table is read at most ``max_rules`` + 1 rows deep and a larger table raises, so the
+    value Spark ships to every task has a proven size bound. Both fields come from one
+    subquery, computed once per query.
     """
     bounded = aliases.select("raw_name", "canonical").limit(max_rules + 1)
     packed = bounded.agg(
         F.count(F.lit(1)).alias("n"),
-        F.map_from_entries(F.collect_list(F.struct("raw_name", "canonical"))).alias("m"),
+        F.map_from_entries(F.collect_list(F.struct("raw_name", "canonical"))).alias("alias_map"),
+        F.array_distinct(F.collect_list("canonical")).alias("canonical_names"),
     )
-    guarded = F.when(F.col("n") <= max_rules, F.col("m")).otherwise(
+    guarded = F.when(F.col("n") <= max_rules, F.struct("alias_map", "canonical_names")).otherwise(
         F.raise_error(F.lit(f"team_aliases holds more than {max_rules} rules"))
     )
-    return packed.select(guarded.alias("alias_map")).scalar()
+    return packed.select(guarded.alias("rules")).scalar()
+
+
+def team_alias_map(aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> Column:
+    """The alias table as a map raw_name -> canonical (see ``team_rules``)."""
+    return team_rules(aliases, max_rules).getField("alias_map")
 
 
 def canonical_teams(aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> Column:
-    """A scalar-subquery column holding the distinct canonical names as an array."""
-    bounded = aliases.select("canonical").limit(max_rules + 1)
-    packed = bounded.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.collect_list("canonical")).alias("names"),
-    )
-    guarded = F.when(F.col("n") <= max_rules, F.col("names")).otherwise(
-        F.raise_error(F.lit(f"team_aliases holds more than {max_rules} rules"))
-    )
-    return packed.select(guarded.alias("canonical_names")).scalar()
+    """The distinct canonical names as an array (see ``team_rules``)."""
+    return team_rules(aliases, max_rules).getField("canonical_names")
 
 
 def replace_whole_cells(df: DataFrame, mapping: Column, columns: Iterable[str] | None = None) -> DataFrame:

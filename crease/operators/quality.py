@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease import rules
+from crease.functions import canonical_teams, team_alias_map
 from crease.operators.cleansing import KEPT, flag_matches
 from crease.operators.joins import join_dimension
 
@@ -32,11 +33,16 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     return groups.groupBy("id").agg(F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"))
 
 
-def orphan_deliveries(clean_deliveries: DataFrame, raw_matches: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Ids of cleansed deliveries with no cleansed match: count and reason (missing or dropped)."""
+def orphan_deliveries(clean_deliveries: DataFrame, raw_matches: DataFrame, aliases: DataFrame,
+                      broadcastable: bool | None = None) -> DataFrame:
+    """Ids of cleansed deliveries with no cleansed match: count and reason (missing or dropped).
+
+    One pass over the raw matches gives each id's verdict (any row kept or not); deliveries
+    are counted per id before they meet it.
+    """
     status = flag_matches(raw_matches, aliases).groupBy("id").agg(F.max(F.col(KEPT)).alias("any_kept"))
     per_id = clean_deliveries.groupBy("id").agg(F.count(F.lit(1)).alias("deliveries"))
-    joined = join_dimension(per_id, status, "id", "left")
+    joined = join_dimension(per_id, status, "id", "left", broadcastable=broadcastable)
     return (
         joined.where(F.col("any_kept").isNull() | ~F.col("any_kept"))
         .select("id", "deliveries",
@@ -77,13 +83,14 @@ def delivery_domain_violations(raw: DataFrame) -> DataFrame:
 
 
 def unknown_team_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Team-name cells that are neither a raw alias nor a canonical name, per column."""
-    known = (
-        aliases.select(F.col("raw_name").alias("name"))
-        .unionByName(aliases.select(F.col("canonical").alias("name")))
-        .distinct()
-    )
+    """Team-name cells that are neither a raw alias nor a canonical name, per column.
+
+    The naming rules travel as one size-guarded value (no join); cells are counted with
+    map-side combine.
+    """
+    alias_map, canonical = team_alias_map(aliases), canonical_teams(aliases)
     cells = F.array(*[F.struct(F.col(c).alias("name"), F.lit(c).alias("column")) for c in rules.TEAM_FIELDS])
     names = raw.select(F.inline(cells)).where(F.col("name").isNotNull())
-    unknown = join_dimension(names, known, "name", "left_anti")
+    unknown = names.where(~F.array_contains(F.map_keys(alias_map), F.col("name"))
+                          & ~F.array_contains(canonical, F.col("name")))
     return unknown.groupBy("name", "column").agg(F.count(F.lit(1)).alias("rows"))

@@ -68,10 +68,11 @@ def selected_batters(recent: DataFrame, names: Iterable[str] | DataFrame | None
     return recent.where(F.col("batter").isin(*sorted(set(names))))
 
 
-def _pair_totals(deliveries: DataFrame, clean: DataFrame) -> DataFrame:
+def _pair_totals(deliveries: DataFrame, clean: DataFrame, broadcastable: bool | None = None) -> DataFrame:
     """Per season: pairs, runs, credited wickets and distinct batters over delivery-match pairs."""
     seasons = match_seasons(clean)
-    broadcastable = small_side(seasons)
+    if broadcastable is None:
+        broadcastable = small_side(seasons)
     d = deliveries.select(
         "id", "batter", "batsman_run",
         F.when(F.col("dismissal_type").isNotNull() & (F.col("dismissal_type") != F.lit("run out")),
@@ -90,10 +91,10 @@ def _pair_totals(deliveries: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def season_control_totals(deliveries: DataFrame, clean: DataFrame) -> DataFrame:
+def season_control_totals(deliveries: DataFrame, clean: DataFrame, broadcastable: bool | None = None) -> DataFrame:
     """Per season of the cleansed matches: matches, paired deliveries, runs, wickets, batters."""
     per_season = clean.groupBy("season").agg(F.count(F.lit(1)).alias("matches"))
-    totals = _pair_totals(deliveries, clean).withColumnRenamed("season", "t_season")
+    totals = _pair_totals(deliveries, clean, broadcastable).withColumnRenamed("season", "t_season")
     joined = per_season.join(totals, per_season["season"].eqNullSafe(totals["t_season"]), "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -105,14 +106,16 @@ def season_control_totals(deliveries: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_batters(deliveries: DataFrame, clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_batters(deliveries: DataFrame, clean: DataFrame, rsd: float = 0.01,
+                            broadcastable: bool | None = None) -> DataFrame:
     """Estimated distinct batters per season over delivery-match pairs (HyperLogLog++).
 
     With ``rsd`` 0.01 the estimate is well inside 5% of the exact count; small counts are
     exact because the sketch starts sparse.
     """
     seasons = match_seasons(clean)
-    broadcastable = small_side(seasons)
+    if broadcastable is None:
+        broadcastable = small_side(seasons)
     d = deliveries.select("id", "batter")
     if not broadcastable:
         d = d.distinct()

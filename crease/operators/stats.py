@@ -104,9 +104,9 @@ def leaderboard(df: DataFrame, measure: str, name: str) -> DataFrame:
     return df.select("season", name, measure).orderBy(F.desc("season"), F.desc(measure), F.asc(name))
 
 
-def batting_season_stats(deliveries: DataFrame, clean_matches: DataFrame) -> DataFrame:
-    return leaderboard(batting_stats(deliveries, clean_matches), "runs", "batter")
+def batting_season_stats(deliveries: DataFrame, clean_matches: DataFrame, broadcastable: bool | None = None) -> DataFrame:
+    return leaderboard(batting_stats(deliveries, clean_matches, broadcastable), "runs", "batter")
 
 
-def bowling_season_stats(deliveries: DataFrame, clean_matches: DataFrame) -> DataFrame:
-    return leaderboard(bowling_stats(deliveries, clean_matches), "wickets", "bowler")
+def bowling_season_stats(deliveries: DataFrame, clean_matches: DataFrame, broadcastable: bool | None = None) -> DataFrame:
+    return leaderboard(bowling_stats(deliveries, clean_matches, broadcastable=broadcastable), "wickets", "bowler")

@@ -183,3 +183,38 @@ def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitio
     merged = reusable(latest_versions(current.unionByName(landed_match_versions(decoded, aliases))))
     merged.write.mode("overwrite").option("compression", "gzip").parquet(table_path)
     return merged.select(*MATCH_COLUMNS)
+
+
+def touched_seasons(landing: DataFrame, aliases: DataFrame, cutoff=None, partitions: int | None = None) -> DataFrame:
+    """Seasons touched by valid match or ball files that arrived after ``cutoff``.
+
+    ``cutoff`` defaults to the latest arrival minus 7 days. A season is touched by a new
+    match file holding a kept record of that season, and by a new ball file holding a record
+    whose match id has a kept match record of that season in any valid match file. One row
+    per touched season with the number of new files touching it.
+    """
+    decoded = decode(landing, partitions)
+    if cutoff is None:
+        cutoff_col = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).scalar()
+    else:
+        cutoff_col = F.lit(cutoff).cast("timestamp")
+    new_files = (
+        decoded.files.where((F.col("arrived_at") > cutoff_col) & F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND))
+        .select("file_id")
+    )
+    bc = decoded.broadcastable
+    kept_matches = match_records(decoded, aliases).where(F.col(KEPT)).select("file_id", "id", "season")
+    by_match_files = join_dimension(kept_matches, new_files, "file_id", "left_semi", broadcastable=bc).select(
+        "file_id", "season")
+    ball_ids = join_dimension(
+        decoded.records.where(F.col("kind") == rules.BALL_KIND).select(
+            "file_id", landed.cell(0).cast("bigint").alias("id")),
+        new_files, "file_id", "left_semi", broadcastable=bc,
+    ).distinct()
+    match_seasons = kept_matches.select("id", "season").distinct()
+    by_ball_files = join_dimension(ball_ids, match_seasons, "id").select("file_id", "season")
+    return (
+        by_match_files.unionByName(by_ball_files)
+        .where(F.col("season").isNotNull())
+        .groupBy("season").agg(F.count_distinct("file_id").alias("files"))
+    )

@@ -37,6 +37,16 @@ def _clean_deliveries(spark, data_dir) -> DataFrame:
     return cleansing.clean_deliveries(_balls(spark, data_dir))
 
 
+def _matches_fit(spark, data_dir) -> bool:
+    """Whether match-side tables may be broadcast.
+
+    Cleansing only removes rows, so the raw match row count bounds every match-side table
+    (cleansed rows, (id, season) pairs, per-id verdicts); checking it is a cheap scan of
+    one column.
+    """
+    return joins.small_side(_matches(spark, data_dir).select("id"))
+
+
 # Cleansing -------------------------------------------------------------------------------
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,28 +104,32 @@ def match_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleansed delivery paired with the season of each cleansed match of its id."""
-    return joins.deliveries_with_season(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return joins.deliveries_with_season(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                       _matches_fit(spark, data_dir))
 
 
 def season_deliveries_join(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Delivery-match pairs of one season."""
-    return joins.season_deliveries_join(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
+    return joins.season_deliveries_join(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season,
+                                       _matches_fit(spark, data_dir))
 
 
 def season_deliveries_semi(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Cleansed deliveries of one season, each once."""
-    return joins.season_deliveries_semi(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
+    return joins.season_deliveries_semi(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season,
+                                       _matches_fit(spark, data_dir))
 
 
 def season_delivery_count(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Number of cleansed deliveries of one season, each once."""
-    return joins.season_delivery_count(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
+    return joins.season_delivery_count(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season,
+                                      _matches_fit(spark, data_dir))
 
 
 def season_delivery_count_join(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Number of delivery-match pairs of one season."""
     return joins.season_delivery_count_join(
-        _clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
+        _clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season, _matches_fit(spark, data_dir))
 
 
 # Statistics ------------------------------------------------------------------------------
@@ -132,12 +146,14 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batting_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per batter and season (table batting_stats), leaders first."""
-    return stats.batting_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return stats.batting_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                      _matches_fit(spark, data_dir))
 
 
 def bowling_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wickets per bowler and season excluding run outs (table bowling_stats), leaders first."""
-    return stats.bowling_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return stats.bowling_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                      _matches_fit(spark, data_dir))
 
 
 # Reports ---------------------------------------------------------------------------------
@@ -163,7 +179,8 @@ def team_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batting(spark, data_dir) -> DataFrame:
-    return stats.batting_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return stats.batting_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                               _matches_fit(spark, data_dir))
 
 
 def recent_batting(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
@@ -183,12 +200,14 @@ def selected_batters(spark: SparkSession, data_dir: str, names=None, k: int = 5,
 
 def season_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-season control totals for reconciling published statistics."""
-    return reports.season_control_totals(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return reports.season_control_totals(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                         _matches_fit(spark, data_dir))
 
 
 def approx_distinct_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct batters per season."""
-    return reports.approx_distinct_batters(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+    return reports.approx_distinct_batters(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                           broadcastable=_matches_fit(spark, data_dir))
 
 
 def season_run_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +230,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed deliveries whose match id has no cleansed match."""
     return quality.orphan_deliveries(_clean_deliveries(spark, data_dir), _matches(spark, data_dir),
-                                     _aliases(spark, data_dir))
+                                     _aliases(spark, data_dir), _matches_fit(spark, data_dir))
 
 
 def delivery_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +321,9 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from crease.plans import publish
     clean = _clean_matches(spark, data_dir)
     deliveries = _clean_deliveries(spark, data_dir)
+    fit = _matches_fit(spark, data_dir)
     return publish.reconciliation(clean, deliveries, stats.team_season_stats(clean),
-                                  stats.batting_stats(deliveries, clean))
+                                  stats.batting_stats(deliveries, clean, fit), fit)
 
 
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,3 +365,10 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = landing.run_landing_ingest(stream, _aliases(spark, data_dir), f"{root}/lake", f"{root}/checkpoint")
     query.awaitTermination()
     return landing.read_outcome(spark, f"{root}/lake")
+
+
+def incremental_season_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons touched by files landed in the last 7 days, with the number of files each."""
+    from crease.plans import ingest
+    return ingest.touched_seasons(_landing(spark, data_dir), _aliases(spark, data_dir),
+                                  partitions=_decode_partitions(spark))

@@ -50,7 +50,7 @@ def _check(df: DataFrame, name: str, ok) -> DataFrame:
 
 
 def reconciliation(clean_matches: DataFrame, clean_deliveries: DataFrame, team_stats: DataFrame,
-                   batting: DataFrame) -> DataFrame:
+                   batting: DataFrame, broadcastable: bool | None = None) -> DataFrame:
     """Five checks that published statistics agree with the cleansed inputs (ok true when they do).
 
     Each check recomputes its figure along an independent path: totals of deliveries come
@@ -73,7 +73,7 @@ def reconciliation(clean_matches: DataFrame, clean_deliveries: DataFrame, team_s
 
     per_id = clean_deliveries.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum("batsman_run").alias("r"))
     per_match_season = clean_matches.groupBy("id", "season").agg(F.count(F.lit(1)).alias("k"))
-    pairs = join_dimension(per_id, per_match_season, "id")
+    pairs = join_dimension(per_id, per_match_season, "id", broadcastable=broadcastable)
     runs_expected = pairs.agg(F.coalesce(F.sum(F.col("r") * F.col("k")), F.lit(0))).scalar()
     runs = _check(batting, "runs_total", F.coalesce(F.sum("runs"), F.lit(0)) == runs_expected)
 
