@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease import rules
 from crease.config import reusable
@@ -176,9 +177,11 @@ def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitio
     """
     spark = landing.sparkSession
     decoded = decode(landing, partitions, materialize=False)
-    stored_schema = CLEAN_MATCH
-    for name, kind in (("arrived_at", "timestamp"), ("file_id", "bigint"), ("line", "bigint")):
-        stored_schema = stored_schema.add(name, kind)
+    stored_schema = T.StructType(CLEAN_MATCH.fields + [
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line", T.LongType()),
+    ])
     current = read_lake_or_empty(spark, table_path, stored_schema)
     merged = reusable(latest_versions(current.unionByName(landed_match_versions(decoded, aliases))))
     merged.write.mode("overwrite").option("compression", "gzip").parquet(table_path)

@@ -18,9 +18,12 @@ from crease.schemas import BATTING_STATS, DELIVERY, conform
 
 
 def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Raw deliveries arriving as Parquet files in ``folder`` whose names match ``file_glob``."""
+                    files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
+    """Raw deliveries arriving as Parquet files in ``folder`` whose names match ``file_glob``
+    (with ``recursive``, also in its sub-folders)."""
     reader = spark.readStream.schema(DELIVERY).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.parquet(folder)
