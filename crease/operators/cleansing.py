@@ -89,8 +89,11 @@ def complete_delivery(fields=rules.REQUIRED_DELIVERY_FIELDS) -> Column:
 
 
 def clean_deliveries(raw: DataFrame, required=rules.REQUIRED_DELIVERY_FIELDS) -> DataFrame:
-    """Drop deliveries lacking a required field; all 17 columns pass unchanged."""
-    return raw.dropna(how="any", subset=list(required)).select(*DELIVERY_COLUMNS)
+    """Drop deliveries lacking a required field; all 17 columns pass unchanged.
+
+    Written as IS NOT NULL conjuncts (not ``dropna``) so the tests reach the Parquet scan.
+    """
+    return raw.where(complete_delivery(required)).select(*DELIVERY_COLUMNS)
 
 
 def cleansing_audit(raw_matches: DataFrame, aliases: DataFrame, raw_deliveries: DataFrame) -> DataFrame:

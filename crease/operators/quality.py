@@ -27,9 +27,22 @@ def duplicate_match_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """Per match id, raw delivery rows repeating an identical earlier row (nulls equal)."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+def duplicate_deliveries(raw: DataFrame, broadcastable: bool | None = None) -> DataFrame:
+    """Per match id, raw delivery rows repeating an identical earlier row (nulls equal).
+
+    Two exact phases keep the shuffle narrow: rows are first grouped by (id, 64-bit hash of
+    the whole row), moving 16 bytes per row instead of 17 columns; only rows whose (id, hash)
+    repeats are then grouped on all their columns, which removes hash collisions.
+    """
+    fingerprint = F.xxhash64(*[F.col(c) for c in raw.columns]).alias("row_hash")
+    hashed = raw.select("id", fingerprint)
+    candidates = (
+        hashed.groupBy("id", "row_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        .select("id", "row_hash")
+    )
+    suspects = join_dimension(raw.withColumn("row_hash", fingerprint), candidates, ["id", "row_hash"],
+                              "left_semi", broadcastable=broadcastable).drop("row_hash")
+    groups = suspects.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return groups.groupBy("id").agg(F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"))
 
 

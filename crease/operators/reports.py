@@ -39,7 +39,11 @@ def result_share(clean: DataFrame) -> DataFrame:
 
 
 def recent_batting(batting: DataFrame, years: int = 10) -> DataFrame:
-    """Batting rows of the last ``years`` seasons, counted back from the latest season present."""
+    """Batting rows of the last ``years`` seasons, counted back from the latest season present.
+
+    ``batting`` is read twice (for the latest season and for the rows); pass a materialized
+    table so the deliveries behind it are scanned once.
+    """
     latest = batting.agg(F.max("season").alias("latest")).scalar()
     return batting.where(F.col("season") > latest - F.lit(int(years))).select("season", "batter", "runs")
 
@@ -92,18 +96,18 @@ def _pair_totals(deliveries: DataFrame, clean: DataFrame, broadcastable: bool |
 
 
 def season_control_totals(deliveries: DataFrame, clean: DataFrame, broadcastable: bool | None = None) -> DataFrame:
-    """Per season of the cleansed matches: matches, paired deliveries, runs, wickets, batters."""
-    per_season = clean.groupBy("season").agg(F.count(F.lit(1)).alias("matches"))
-    totals = _pair_totals(deliveries, clean, broadcastable).withColumnRenamed("season", "t_season")
-    joined = per_season.join(totals, per_season["season"].eqNullSafe(totals["t_season"]), "left")
+    """Per season of the cleansed matches: matches, paired deliveries, runs, wickets, batters.
+
+    Pairs only exist for seasons of cleansed matches, so the two per-season tables are
+    stacked and summed per season (null season included) instead of joined.
+    """
     zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "season", "matches",
-        F.coalesce("deliveries", zero).alias("deliveries"),
-        F.coalesce("runs", zero).alias("runs"),
-        F.coalesce("wickets", zero).alias("wickets"),
-        F.coalesce("batters", zero).alias("batters"),
-    )
+    per_season = clean.groupBy("season").agg(F.count(F.lit(1)).alias("matches")).select(
+        "season", "matches", *[zero.alias(c) for c in ("deliveries", "runs", "wickets", "batters")])
+    totals = _pair_totals(deliveries, clean, broadcastable).select(
+        "season", zero.alias("matches"), "deliveries", "runs", "wickets", "batters")
+    return per_season.unionByName(totals).groupBy("season").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("matches", "deliveries", "runs", "wickets", "batters")])
 
 
 def approx_distinct_batters(deliveries: DataFrame, clean: DataFrame, rsd: float = 0.01,

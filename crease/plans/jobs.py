@@ -183,19 +183,25 @@ def _batting(spark, data_dir) -> DataFrame:
                                _matches_fit(spark, data_dir))
 
 
+def _stored_batting(spark, data_dir) -> DataFrame:
+    """Batting statistics materialized once, so questions that read them twice scan deliveries once."""
+    from crease.config import reusable
+    return reusable(_batting(spark, data_dir))
+
+
 def recent_batting(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
     """Seasonal runs per batter over the last ten seasons in the data."""
-    return reports.recent_batting(_batting(spark, data_dir), years)
+    return reports.recent_batting(_stored_batting(spark, data_dir), years)
 
 
 def top_batters(spark: SparkSession, data_dir: str, k: int = 5, years: int = 10) -> DataFrame:
     """The k leading run scorers over the recent period."""
-    return reports.top_batters(reports.recent_batting(_batting(spark, data_dir), years), k)
+    return reports.top_batters(reports.recent_batting(_stored_batting(spark, data_dir), years), k)
 
 
 def selected_batters(spark: SparkSession, data_dir: str, names=None, k: int = 5, years: int = 10) -> DataFrame:
     """Recent seasonal runs of chosen batters (default: the top k)."""
-    return reports.selected_batters(reports.recent_batting(_batting(spark, data_dir), years), names, k)
+    return reports.selected_batters(reports.recent_batting(_stored_batting(spark, data_dir), years), names, k)
 
 
 def season_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
