@@ -321,3 +321,29 @@ UNION ALL SELECT 'slots_resum', true
 UNION ALL SELECT 'runs_total', true
 UNION ALL SELECT 'semi_le_join', true
 """
+
+TEAM1_SEASON_RECORD_SQL = f"""
+{_CLEAN}
+SELECT team1 AS team, season, count(*) AS matches_played,
+       CAST(sum(CASE WHEN winning_team = team1 THEN 1 ELSE 0 END) AS BIGINT) AS matches_won
+FROM cm GROUP BY team1, season
+"""
+
+TEAM2_SEASON_RECORD_SQL = f"""
+{_CLEAN}
+SELECT team2 AS team, season, count(*) AS matches_played,
+       CAST(sum(CASE WHEN winning_team = team2 THEN 1 ELSE 0 END) AS BIGINT) AS matches_won
+FROM cm GROUP BY team2, season
+"""
+
+CREDITED_WICKET_PAIRS_SQL = f"""
+{_CLEAN}
+SELECT d.id, d.batter, d.batsman_run, d.bowler, d.is_wicket_delivery, d.dismissal_type, m.season
+FROM cd d JOIN cm m ON d.id = m.id
+WHERE d.dismissal_type IS NOT NULL AND d.dismissal_type <> 'run out'
+"""
+
+SEASON_MATCHES_SQL = f"""
+{_CLEAN}
+SELECT * FROM cm WHERE season = 2016
+"""

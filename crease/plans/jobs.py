@@ -10,6 +10,7 @@ session's storage root (see ``crease.config``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import cleansing, joins, quality, reports, stats
 from crease.sources.tables import BALL_ROWS, MATCH_ROWS, TEAM_ALIASES, read_table, register_views
@@ -156,6 +157,27 @@ def bowling_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _matches_fit(spark, data_dir))
 
 
+def team1_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches played and won per (team1, season), the first slot's half of the team records."""
+    return stats.slot_record(_clean_matches(spark, data_dir), "team1")
+
+
+def team2_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches played and won per (team2, season), the second slot's half of the team records."""
+    return stats.slot_record(_clean_matches(spark, data_dir), "team2")
+
+
+def exclude_run_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery-match pairs whose dismissal is credited to the bowler (the input of bowling figures)."""
+    return stats.credited_wickets(joins.deliveries_with_season(
+        _clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _matches_fit(spark, data_dir)))
+
+
+def filter_season(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Cleansed matches of one season."""
+    return _clean_matches(spark, data_dir).where(F.col("season") == F.lit(int(season)))
+
+
 # Reports ---------------------------------------------------------------------------------
 
 def matches_per_venue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ CASES = [
     ("orphan_deliveries", sql.ORPHAN_DELIVERIES_SQL),
     ("delivery_domain_violations", sql.DELIVERY_DOMAIN_VIOLATIONS_SQL),
     ("unknown_team_names", sql.UNKNOWN_TEAM_NAMES_SQL),
+    ("team1_season_record", sql.TEAM1_SEASON_RECORD_SQL),
+    ("team2_season_record", sql.TEAM2_SEASON_RECORD_SQL),
+    ("exclude_run_outs", sql.CREDITED_WICKET_PAIRS_SQL),
+    ("filter_season", sql.SEASON_MATCHES_SQL),
 ]
 
 ORDERED = {"team_season_stats", "batting_season_stats", "bowling_season_stats", "top_batters"}

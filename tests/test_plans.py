@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
 import uuid
 
@@ -160,7 +161,7 @@ def test_percentiles_are_near_exact_ranks(spark, mid_dir):
         runs.sort()
         n = len(runs)
         for frac, value in ((0.5, got[s].p50), (0.9, got[s].p90), (0.99, got[s].p99)):
-            exact_rank = max(1, -(-int(frac * n * 1000) // 1000))
+            exact_rank = max(1, math.ceil(round(frac * n, 9)))
             ranks = [i + 1 for i, v in enumerate(runs) if v == value]
             assert ranks, value
-            assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+            assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
