@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease import rules
+from crease.config import reusable
 from crease.functions import canonical_teams, team_alias_map
 from crease.operators.cleansing import KEPT, flag_matches
 from crease.operators.joins import join_dimension
@@ -32,11 +33,12 @@ def duplicate_deliveries(raw: DataFrame, broadcastable: bool | None = None) -> D
 
     Two exact phases keep the shuffle narrow: rows are first grouped by (id, 64-bit hash of
     the whole row), moving 16 bytes per row instead of 17 columns; only rows whose (id, hash)
-    repeats are then grouped on all their columns, which removes hash collisions.
+    repeats are then grouped on all their columns, which removes hash collisions. The
+    candidates are written once, so their size check and the join read the same small table.
     """
     fingerprint = F.xxhash64(*[F.col(c) for c in raw.columns]).alias("row_hash")
     hashed = raw.select("id", fingerprint)
-    candidates = (
+    candidates = reusable(
         hashed.groupBy("id", "row_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         .select("id", "row_hash")
     )

@@ -1,8 +1,9 @@
 """Landed files ingested continuously, with the same per-file outcome as the batch ingest.
 
-Each micro-batch decodes and validates its files, then appends one ledger row per file
-(file id, kind, name, arrival time, record counts, reason) to a ledger partitioned by batch
-id. Overwriting that partition makes a replayed batch idempotent. A file's status is
+Each micro-batch decodes and validates its files, then writes one ledger row per file
+(file id, kind, name, arrival time, record counts, reason) into a ledger partition keyed by
+the smallest file id of the batch. A replayed batch holds the same files, so it overwrites
+its own partition and nothing else; batches of other queries or restarts never collide. A file's status is
 derived from the whole ledger: rejected, superseded when a later file (arrival time, then
 file id) has its name, else stored. A file that is the latest of its name so far replaces
 its name's partition in the lake; a late file older than one already stored is recorded as
@@ -51,7 +52,7 @@ def _ledger_rows(decoded: ingest.DecodedLanding, aliases: DataFrame) -> DataFram
 def ledger_status(ledger: DataFrame) -> DataFrame:
     """Status of every file in the ledger (one row per file id)."""
     files = ledger.groupBy("file_id").agg(
-        F.max_by(F.struct("kind", "file_name", "arrived_at", "records", "reason", "kept"), F.col("batch_id")).alias("f")
+        F.max_by(F.struct("kind", "file_name", "arrived_at", "records", "reason", "kept"), F.col("batch_key")).alias("f")
     ).select("file_id", "f.*")
     latest = files.groupBy("file_name").agg(F.max(F.struct("arrived_at", "file_id")).alias("latest"))
     joined = files.join(latest, "file_name")
@@ -82,8 +83,9 @@ def process_batch(batch: DataFrame, batch_id: int, aliases: DataFrame, lake_dir:
     spark = batch.sparkSession
     lake = lake_dir.rstrip("/")
     decoded = ingest.decode(batch)
-    rows = _ledger_rows(decoded, aliases).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    replace_partitions(rows, f"{lake}/{LEDGER}", ["batch_id"], compression="snappy")
+    batch_key = decoded.files.agg(F.min("file_id")).scalar()
+    rows = _ledger_rows(decoded, aliases).withColumn("batch_key", batch_key)
+    replace_partitions(rows, f"{lake}/{LEDGER}", ["batch_key"], compression="snappy")
 
     status = ledger_status(spark.read.parquet(f"{lake}/{LEDGER}"))
     mine = join_dimension(status, decoded.files.select("file_id"), "file_id", "left_semi",

@@ -63,3 +63,39 @@ def test_upsert(spark, data_dir):
 def test_touched_seasons(spark, data_dir):
     got = {r.season: r.files for r in jobs.incremental_season_republish(spark, data_dir).collect()}
     assert got == brute.touched_seasons(data_dir)
+
+
+def test_stream_restart_and_late_files(spark, scratch, mid_dir):
+    """Files arrive in three drops, the last holding late files; the stream is restarted
+    between drops and must end with the batch outcome and one lake copy per file name."""
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from crease.plans import ingest
+    from crease.sources.tables import read_table
+    from crease.streaming import landing
+
+    landing_df = read_table(spark, mid_dir, "landing_files")
+    aliases = read_table(spark, mid_dir, "team_aliases")
+    root = os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}")
+    source = os.path.join(root, "source")
+    ordered = landing_df.withColumn("drop", F.when(F.col("file_id") % 3 == 0, 2)
+                                    .when(F.col("arrived_at") < F.lit("2023-04-15").cast("timestamp"), 0)
+                                    .otherwise(1))
+    for drop in (0, 1, 2):
+        ordered.where(F.col("drop") == drop).drop("drop").write.parquet(os.path.join(source, f"d{drop}"))
+        stream = landing.landing_stream(spark, os.path.join(source, f"d{drop}"))
+        # One checkpoint per drop folder keeps progress; rerunning a drop must change nothing.
+        for _ in range(2):
+            landing.run_landing_ingest(stream, aliases, f"{root}/lake", f"{root}/ckpt-d{drop}").awaitTermination()
+    got = {r.file_id: (r.kind, r.status, r.rows_before, r.rows_after)
+           for r in landing.read_outcome(spark, f"{root}/lake").collect()}
+    assert got == brute.ingest_outcome(mid_dir)
+
+    batch_lake = os.path.join(root, "batch")
+    ingest.ingest(landing_df, aliases, batch_lake)
+    for name in (ingest.LAKE_MATCHES, ingest.LAKE_DELIVERIES):
+        a = spark.read.parquet(f"{root}/lake/{name}")
+        b = spark.read.parquet(f"{batch_lake}/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
