@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crease.config import reusable
 from crease.operators import cleansing, stats
-from crease.operators.joins import join_dimension
+from crease.operators.joins import join_dimension, small_side
 from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
 )
@@ -88,23 +88,32 @@ def _observed_write(df: DataFrame, path: str, partition_by: Iterable[str]) -> in
     return int(obs.get["rows"])
 
 
-def build_statistics(clean_matches: DataFrame, clean_deliveries: DataFrame) -> dict[str, DataFrame]:
+def build_statistics(clean_matches: DataFrame, clean_deliveries: DataFrame,
+                     broadcastable: bool | None = None) -> dict[str, DataFrame]:
     """The three statistics tables, each materialized once for checking and writing."""
     return {
         "teams_stats": reusable(stats.team_season_stats(clean_matches)),
-        "batting_stats": reusable(stats.batting_stats(clean_deliveries, clean_matches)),
-        "bowling_stats": reusable(stats.bowling_stats(clean_deliveries, clean_matches)),
+        "batting_stats": reusable(stats.batting_stats(clean_deliveries, clean_matches, broadcastable)),
+        "bowling_stats": reusable(stats.bowling_stats(clean_deliveries, clean_matches,
+                                                      broadcastable=broadcastable)),
     }
 
 
 def publish(clean_matches: DataFrame, clean_deliveries: DataFrame, warehouse_dir: str,
             verify: bool = True) -> DataFrame:
-    """Check and write the five warehouse tables; returns (table_name, rows) per table written."""
+    """Check and write the five warehouse tables; returns (table_name, rows) per table written.
+
+    Cleansed matches (the small side) are materialized once and size-checked once; every
+    statistic and check reads that copy, and deliveries are read column-pruned per use.
+    """
     spark = clean_matches.sparkSession
-    tables = build_statistics(clean_matches, clean_deliveries)
+    clean_matches = reusable(clean_matches)
+    fit = small_side(clean_matches.select("id"))
+    tables = build_statistics(clean_matches, clean_deliveries, fit)
     if verify:
         failed = [r.check_name for r in reconciliation(
-            clean_matches, clean_deliveries, tables["teams_stats"], tables["batting_stats"]).collect() if not r.ok]
+            clean_matches, clean_deliveries, tables["teams_stats"], tables["batting_stats"], fit).collect()
+            if not r.ok]
         if failed:
             raise PublicationWithheld(f"reconciliation failed: {', '.join(failed)}")
     tables = {"matches": clean_matches, "scores": clean_deliveries, **tables}

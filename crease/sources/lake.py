@@ -18,8 +18,9 @@ LAKE_COMPRESSION = "gzip"
 
 
 def write_lake(df: DataFrame, path: str, partition_by=(), compression: str = LAKE_COMPRESSION) -> None:
-    """Replace the whole lake dataset at ``path``."""
-    writer = df.write.mode("overwrite").option("compression", compression)
+    """Replace the whole lake dataset at ``path`` (static overwrite, whatever the session default)."""
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("compression", compression))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -53,7 +54,7 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet",
 
     Static overwrite: partitions (e.g. seasons) absent from ``df`` are gone afterwards.
     """
-    writer = df.write.format(fmt).mode("overwrite").options(**options)
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
