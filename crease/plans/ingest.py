@@ -168,33 +168,52 @@ def upsert_landed_matches(landing: DataFrame, aliases: DataFrame, partitions: in
     return latest_versions(landed_match_versions(decoded, aliases)).select(*MATCH_COLUMNS)
 
 
-def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Merge landed matches into the table at ``table_path`` by id and return the new table.
+ID_BUCKETS = 64
 
-    The stored table keeps each row's version, so merging the same files again, in any
-    order or in several batches, leaves the same rows. The merged result is materialized
-    before it replaces the table, so the write never reads the files it replaces.
+
+def id_bucket(buckets: int = ID_BUCKETS):
+    return F.pmod(F.xxhash64("id"), F.lit(int(buckets))).cast("int").alias("id_bucket")
+
+
+def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitions: int | None = None,
+               buckets: int = ID_BUCKETS) -> DataFrame:
+    """Merge landed matches into the table at ``table_path`` by id; returns the merged rows.
+
+    The table is partitioned by a hash bucket of the id and keeps each row's version
+    (arrival, file id, line). Only buckets that incoming ids fall into are read, merged
+    (latest version per id wins) and replaced; other buckets are not touched. Merging the
+    same files again, in any order or in several batches, leaves the same rows. The merged
+    buckets are materialized before they replace the table, so the write never reads the
+    files it replaces.
     """
     spark = landing.sparkSession
     decoded = decode(landing, partitions, materialize=False)
+    incoming = reusable(landed_match_versions(decoded, aliases).where(F.col("id").isNotNull())
+                        .withColumn("id_bucket", id_bucket(buckets)))
     stored_schema = T.StructType(CLEAN_MATCH.fields + [
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("line", T.LongType()),
+        T.StructField("id_bucket", T.IntegerType()),
     ])
     current = read_lake_or_empty(spark, table_path, stored_schema)
-    merged = reusable(latest_versions(current.unionByName(landed_match_versions(decoded, aliases))))
-    merged.write.mode("overwrite").option("compression", "gzip").parquet(table_path)
+    touched = incoming.select("id_bucket").distinct()
+    current_touched = join_dimension(current, touched, "id_bucket", "left_semi", broadcastable=True)
+    merged = latest_versions(current_touched.drop("id_bucket").unionByName(incoming.drop("id_bucket")))
+    merged = reusable(merged.withColumn("id_bucket", id_bucket(buckets)))
+    replace_partitions(merged, table_path, ["id_bucket"])
     return merged.select(*MATCH_COLUMNS)
 
 
-def touched_seasons(landing: DataFrame, aliases: DataFrame, cutoff=None, partitions: int | None = None) -> DataFrame:
+def touched_seasons(landing: DataFrame, aliases: DataFrame, cutoff=None, partitions: int | None = None,
+                    include_null: bool = False) -> DataFrame:
     """Seasons touched by valid match or ball files that arrived after ``cutoff``.
 
     ``cutoff`` defaults to the latest arrival minus 7 days. A season is touched by a new
     match file holding a kept record of that season, and by a new ball file holding a record
     whose match id has a kept match record of that season in any valid match file. One row
-    per touched season with the number of new files touching it.
+    per touched season with the number of new files touching it; the null season is left
+    out unless ``include_null``.
     """
     decoded = decode(landing, partitions)
     if cutoff is None:
@@ -216,8 +235,31 @@ def touched_seasons(landing: DataFrame, aliases: DataFrame, cutoff=None, partiti
     ).distinct()
     match_seasons = kept_matches.select("id", "season").distinct()
     by_ball_files = join_dimension(ball_ids, match_seasons, "id").select("file_id", "season")
-    return (
-        by_match_files.unionByName(by_ball_files)
-        .where(F.col("season").isNotNull())
-        .groupBy("season").agg(F.count_distinct("file_id").alias("files"))
-    )
+    touched = by_match_files.unionByName(by_ball_files)
+    if not include_null:
+        touched = touched.where(F.col("season").isNotNull())
+    return touched.groupBy("season").agg(F.count_distinct("file_id").alias("files"))
+
+
+def incremental_republish(landing: DataFrame, aliases: DataFrame, lake_dir: str, warehouse_dir: str,
+                          cutoff=None, partitions: int | None = None) -> DataFrame:
+    """Store newly landed files and republish only the seasons they touch.
+
+    Touched seasons are found first (see ``touched_seasons``); then every landed file is
+    ingested (each file name keeps one copy, so files stored before are rewritten unchanged)
+    and the statistics of the touched seasons are recomputed from the whole lake and
+    replace those seasons in the warehouse. A touched null season is republished too, so
+    the tables equal a full publish. Returns the touched seasons, null excluded.
+    """
+    from crease.plans.publish import republish_seasons
+    from crease.schemas import CLEAN_MATCH, DELIVERY
+    from crease.sources.lake import read_lake
+
+    spark = landing.sparkSession
+    seasons = reusable(touched_seasons(landing, aliases, cutoff, partitions, include_null=True))
+    ingest(landing, aliases, lake_dir, partitions)
+    lake = lake_dir.rstrip("/")
+    matches = read_lake(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH)
+    deliveries = read_lake(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY)
+    republish_seasons(matches, deliveries, seasons, warehouse_dir)
+    return seasons.where(F.col("season").isNotNull())

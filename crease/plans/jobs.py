@@ -328,10 +328,11 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of each match id among landed match files."""
+    """Merge landed matches by id into a fresh current-matches table; its rows after the merge."""
+    from crease.config import run_dir
     from crease.plans import ingest
-    return ingest.upsert_landed_matches(_landing(spark, data_dir), _aliases(spark, data_dir),
-                                        _decode_partitions(spark))
+    return ingest.merge_into(run_dir(spark, "current_matches"), _landing(spark, data_dir),
+                             _aliases(spark, data_dir), _decode_partitions(spark))
 
 
 # Warehouse -------------------------------------------------------------------------------
@@ -396,7 +397,21 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_season_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasons touched by files landed in the last 7 days, with the number of files each."""
-    from crease.plans import ingest
-    return ingest.touched_seasons(_landing(spark, data_dir), _aliases(spark, data_dir),
-                                  partitions=_decode_partitions(spark))
+    """Seasons touched by files landed in the last 7 days, with the number of files each.
+
+    Runs the whole cycle in a fresh folder: files up to the cutoff are ingested and
+    published, then the newer files are ingested and only the seasons they touch are
+    republished.
+    """
+    from crease.config import run_dir
+    from crease.plans import ingest, publish
+    from crease.schemas import CLEAN_MATCH, DELIVERY
+    from crease.sources.lake import read_lake
+    root = run_dir(spark, "incremental")
+    landing, aliases, parts = _landing(spark, data_dir), _aliases(spark, data_dir), _decode_partitions(spark)
+    cutoff = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    earlier = landing.where(F.col("arrived_at") <= F.lit(cutoff))
+    ingest.ingest(earlier, aliases, f"{root}/lake", parts)
+    publish.publish(read_lake(spark, f"{root}/lake/{ingest.LAKE_MATCHES}", CLEAN_MATCH),
+                    read_lake(spark, f"{root}/lake/{ingest.LAKE_DELIVERIES}", DELIVERY), f"{root}/warehouse")
+    return ingest.incremental_republish(landing, aliases, f"{root}/lake", f"{root}/warehouse", cutoff, parts)

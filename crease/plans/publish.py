@@ -178,13 +178,21 @@ def republish_seasons(clean_matches: DataFrame, clean_deliveries: DataFrame, sea
     """
     spark = clean_matches.sparkSession
     root = warehouse_dir.rstrip("/")
-    touched = seasons.select("season").where(F.col("season").isNotNull()).distinct()
-    m = join_dimension(clean_matches, touched, "season", "left_semi")
+    touched = reusable(seasons.select(F.col("season").alias("touched")).distinct())
+    fit = small_side(touched)
+
+    def in_touched(df: DataFrame, how: str) -> DataFrame:
+        on = df["season"].eqNullSafe(touched["touched"])
+        picked = df.join(F.broadcast(touched) if fit else touched, on, how)
+        return picked.select(*df.columns)
+
+    m = in_touched(clean_matches, "left_semi")
     batting = stats.batting_stats(clean_deliveries, m)
     replace_partitions(conform(batting, BATTING_STATS), f"{root}/batting_stats", ["season"],
                        compression="snappy")
-    for name, fresh in (("teams_stats", stats.team_season_stats(m)), ("bowling_stats", stats.bowling_stats(clean_deliveries, m))):
+    for name, fresh in (("teams_stats", stats.team_season_stats(m)),
+                        ("bowling_stats", stats.bowling_stats(clean_deliveries, m))):
         schema, _ = TABLES[name]
-        kept = join_dimension(read_published(spark, root, name), touched, "season", "left_anti")
+        kept = in_touched(read_published(spark, root, name), "left_anti")
         merged = reusable(conform(kept, schema).unionByName(conform(fresh, schema)))
         write_table(merged, f"{root}/{name}")

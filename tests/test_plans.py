@@ -165,3 +165,43 @@ def test_percentiles_are_near_exact_ranks(spark, mid_dir):
             ranks = [i + 1 for i, v in enumerate(runs) if v == value]
             assert ranks, value
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_incremental_republish_equals_full_publish(spark, scratch, mid_dir):
+    from crease.schemas import DELIVERY
+    from crease.sources.lake import read_lake
+
+    # The larger tables have new files touching several seasons after the cutoff.
+    big_dir = os.path.join(os.path.dirname(mid_dir), "sf0.1")
+    landing = read_table(spark, big_dir, "landing_files")
+    aliases = read_table(spark, big_dir, "team_aliases")
+    root = fresh(scratch, "incremental")
+    cutoff = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    earlier = landing.where(F.col("arrived_at") <= F.lit(cutoff))
+    ingest.ingest(earlier, aliases, f"{root}/lake")
+
+    def lake():
+        return (read_lake(spark, f"{root}/lake/matches", CLEAN_MATCH),
+                read_lake(spark, f"{root}/lake/deliveries", DELIVERY))
+
+    publish.publish(*lake(), f"{root}/wh")
+    touched = ingest.incremental_republish(landing, aliases, f"{root}/lake", f"{root}/wh", cutoff)
+    assert touched.count() > 0
+    publish.publish(*lake(), f"{root}/full")
+    for name in ("teams_stats", "batting_stats", "bowling_stats"):
+        assert same_rows(publish.read_published(spark, f"{root}/wh", name),
+                         publish.read_published(spark, f"{root}/full", name))
+
+
+def test_merge_touches_only_incoming_buckets(spark, scratch, mid_dir):
+    landing = read_table(spark, mid_dir, "landing_files")
+    aliases = read_table(spark, mid_dir, "team_aliases")
+    path = fresh(scratch, "current")
+    first = landing.where(F.col("arrived_at") < F.lit("2023-04-01").cast("timestamp"))
+    ingest.merge_into(path, first, aliases)
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "id_bucket=*"))}
+    later = landing.where(F.col("arrived_at") >= F.lit("2023-04-01").cast("timestamp"))
+    ingest.merge_into(path, later, aliases)
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "id_bucket=*"))}
+    assert any(after.get(p) == t for p, t in before.items())
+    assert same_rows(spark.read.parquet(path).select(*CLEAN_MATCH.names), jobs.upsert_landed_matches(spark, mid_dir))
