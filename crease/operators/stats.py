@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease import rules
+from crease.functions import win_flag
 from crease.operators.joins import join_dimension, match_seasons, small_side
 
 
@@ -30,7 +31,7 @@ def _slot_rows(clean: DataFrame) -> DataFrame:
 def _record(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("matches_played"),
-        F.count_if(F.col("winning_team") == F.col("team")).alias("matches_won"),
+        F.sum(win_flag(F.col("team"), F.col("winning_team"))).cast("bigint").alias("matches_won"),
     )
 
 

@@ -140,7 +140,7 @@ def ingest(landing: DataFrame, aliases: DataFrame, lake_dir: str, partitions: in
     replace_partitions(join_dimension(bodies, rejected, "file_id", broadcastable=bc),
                        f"{lake}/{LAKE_QUARANTINE}", ["file_name"])
 
-    return reusable(ingest_outcome(decoded, aliases))
+    return ingest_outcome(decoded, aliases)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
