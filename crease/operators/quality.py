@@ -13,7 +13,7 @@ from crease import rules
 from crease.config import reusable
 from crease.functions import canonical_teams, team_alias_map
 from crease.operators.cleansing import KEPT, flag_matches
-from crease.operators.joins import join_dimension
+from crease.operators.joins import join_dimension, small_side
 
 
 def duplicate_match_ids(raw: DataFrame) -> DataFrame:
@@ -40,10 +40,13 @@ def duplicate_deliveries(raw: DataFrame, broadcastable: bool | None = None) -> D
     hashed = raw.select("id", fingerprint)
     candidates = reusable(
         hashed.groupBy("id", "row_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .select("id", "row_hash")
+        .select(F.col("id").alias("c_id"), F.col("row_hash").alias("c_hash"))
     )
-    suspects = join_dimension(raw.withColumn("row_hash", fingerprint), candidates, ["id", "row_hash"],
-                              "left_semi", broadcastable=broadcastable).drop("row_hash")
+    if broadcastable is None:
+        broadcastable = small_side(candidates)
+    rows = raw.withColumn("row_hash", fingerprint)
+    on = rows["id"].eqNullSafe(candidates["c_id"]) & (rows["row_hash"] == candidates["c_hash"])
+    suspects = rows.join(F.broadcast(candidates) if broadcastable else candidates, on, "left_semi").drop("row_hash")
     groups = suspects.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return groups.groupBy("id").agg(F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"))
 

@@ -159,6 +159,9 @@ def test_orphans_and_violations(spark, tables):
 def test_duplicates(spark, tables):
     matches, deliveries, _ = tables
     assert rows(quality.duplicate_deliveries(deliveries.unionByName(deliveries.where("id = 5")))) == [(5, 2)]
+    no_id = deliveries.where("id = 4").withColumn("id", F.lit(None).cast("bigint"))
+    got = sorted(rows(quality.duplicate_deliveries(deliveries.unionByName(no_id).unionByName(no_id))), key=repr)
+    assert got == [(None, 2)]
     changed = matches.where("id = 2").withColumn("venue", F.lit("Elsewhere"))
     dup = matches.unionByName(matches.where("id = 1")).unionByName(changed)
     assert sorted(rows(quality.duplicate_match_ids(dup))) == [(1, 2, 1), (2, 2, 2)]
