@@ -347,3 +347,15 @@ SEASON_MATCHES_SQL = f"""
 {_CLEAN}
 SELECT * FROM cm WHERE season = 2016
 """
+
+# The season summary that the SQL-over-views job runs, stated over the cleansed inputs.
+SEASON_SUMMARY_OVER_VIEWS_SQL = f"""
+WITH matches AS ({CLEAN_MATCHES_SQL}), deliveries AS ({CLEAN_DELIVERIES_SQL})
+SELECT m.season,
+       count(DISTINCT m.id) AS matches,
+       count(d.id) AS deliveries,
+       coalesce(sum(d.batsman_run), 0) AS runs
+FROM matches m
+LEFT JOIN deliveries d ON d.id = m.id
+GROUP BY m.season
+"""

@@ -45,6 +45,7 @@ CASES = [
     ("team2_season_record", sql.TEAM2_SEASON_RECORD_SQL),
     ("exclude_run_outs", sql.CREDITED_WICKET_PAIRS_SQL),
     ("filter_season", sql.SEASON_MATCHES_SQL),
+    ("sql_over_views", sql.SEASON_SUMMARY_OVER_VIEWS_SQL),
 ]
 
 ORDERED = {"team_season_stats", "batting_season_stats", "bowling_season_stats", "top_batters"}

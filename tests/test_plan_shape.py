@@ -25,11 +25,6 @@ def formatted(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def main_plan(df) -> str:
-    """The plan without its subquery branches (lines of subqueries start with ':')."""
-    return "\n".join(line for line in plan(df).splitlines() if not line.lstrip().startswith(":"))
-
-
 def scans_of(text: str, table: str) -> int:
     return len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", text))
 
@@ -44,7 +39,7 @@ def test_no_python_in_statistics(spark, small_dir, name):
 
 
 def test_team_records_scan_matches_once(spark, small_dir):
-    text = main_plan(jobs.team_season_stats(spark, small_dir))
+    text = plan(jobs.team_season_stats(spark, small_dir))
     assert scans_of(text, "match_rows") == 1
     assert text.count("Exchange hashpartitioning") == 1
 
@@ -89,3 +84,8 @@ def test_published_seasons_prune_partitions(spark, scratch, small_dir):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(season" in text
     assert df.count() == jobs.batting_season_stats(spark, small_dir).where("season = 2016").count()
+
+
+def test_audit_reads_each_table_once(spark, small_dir):
+    text = plan(jobs.cleansing_audit(spark, small_dir))
+    assert scans_of(text, "match_rows") == 1 and scans_of(text, "ball_rows") == 1
