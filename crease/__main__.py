@@ -1,4 +1,4 @@
-"""Command line: run a pipeline or one question over a folder of input tables.
+"""Command line: run an end-to-end job or one question over a folder of input tables.
 
     python -m crease refresh  --data DIR --lake LAKE --warehouse WH
     python -m crease ingest   --data DIR --lake LAKE
