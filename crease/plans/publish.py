@@ -27,7 +27,7 @@ from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
 )
 from crease.sources.lake import (
-    read_lake, read_table_at, replace_partitions, write_lake, write_table,
+    read_lake, read_table_at, replace_partitions, write_bucketed, write_lake, write_table,
 )
 
 TABLES = {
@@ -132,12 +132,17 @@ def read_published(spark: SparkSession, warehouse_dir: str, name: str) -> DataFr
 
 
 def refresh(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: DataFrame,
-            lake_dir: str, warehouse_dir: str) -> DataFrame:
+            lake_dir: str, warehouse_dir: str, buckets: int | None = None,
+            database: str | None = None) -> DataFrame:
     """Replace lake and warehouse from one complete snapshot; returns the cleansing audit.
 
     Each lake write counts its input and output rows in the same pass (observed metrics).
     The warehouse is then published from the lake just written. Every write replaces
     whole datasets, so a rerun, or a rerun after a stop at any point, ends in the same state.
+
+    With ``buckets``, both lake datasets are also catalog tables ``<database>.lake_matches``
+    and ``<database>.lake_deliveries`` bucketed by match id, so publishing joins them without
+    a shuffle even when the match side is too large to broadcast.
     """
     spark = raw_matches.sparkSession
     lake = lake_dir.rstrip("/")
@@ -145,12 +150,21 @@ def refresh(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: DataFram
     count = F.count(F.lit(1)).alias("rows")
 
     matches = cleansing.clean_matches(raw_matches.observe(m_before, count), aliases).observe(m_after, count)
-    write_lake(matches, f"{lake}/matches", ["season"])
     deliveries = cleansing.clean_deliveries(raw_deliveries.observe(d_before, count)).observe(d_after, count)
-    write_lake(deliveries, f"{lake}/deliveries")
-
-    publish(read_lake(spark, f"{lake}/matches", CLEAN_MATCH), read_lake(spark, f"{lake}/deliveries", DELIVERY),
-            warehouse_dir)
+    if buckets:
+        db = database or "default"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        write_bucketed(matches, f"{db}.lake_matches", f"{lake}/matches", buckets, partition_by=["season"])
+        write_bucketed(deliveries, f"{db}.lake_deliveries", f"{lake}/deliveries", buckets)
+        lake_matches = conform(spark.table(f"{db}.lake_matches"), CLEAN_MATCH)
+        lake_deliveries = conform(spark.table(f"{db}.lake_deliveries"), DELIVERY)
+    else:
+        write_lake(matches, f"{lake}/matches", ["season"])
+        write_lake(deliveries, f"{lake}/deliveries")
+        lake_matches = read_lake(spark, f"{lake}/matches", CLEAN_MATCH)
+        lake_deliveries = read_lake(spark, f"{lake}/deliveries", DELIVERY)
+
+    publish(lake_matches, lake_deliveries, warehouse_dir)
     audit = [
         ("matches", int(m_before.get["rows"]), int(m_after.get["rows"])),
         ("deliveries", int(d_before.get["rows"]), int(d_after.get["rows"])),

@@ -63,3 +63,18 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet",
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a warehouse table with its declared column order and types."""
     return conform(spark.read.format(fmt).load(path), schema)
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, by: str = "id", partition_by=(),
+                   compression: str = LAKE_COMPRESSION) -> None:
+    """Replace catalog table ``table`` stored at ``path``, hash-bucketed and sorted by ``by``.
+
+    Two tables bucketed on the join key with the same bucket count join without shuffling
+    either side, and aggregations keyed by (key, ...) reuse the bucketing, so the largest
+    join of the workload moves no rows.
+    """
+    writer = (df.write.mode("overwrite").format("parquet").option("path", path)
+              .option("compression", compression).bucketBy(int(buckets), by).sortBy(by))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)

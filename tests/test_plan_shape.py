@@ -89,3 +89,23 @@ def test_published_seasons_prune_partitions(spark, scratch, small_dir):
 def test_audit_reads_each_table_once(spark, small_dir):
     text = plan(jobs.cleansing_audit(spark, small_dir))
     assert scans_of(text, "match_rows") == 1 and scans_of(text, "ball_rows") == 1
+
+
+def test_bucketed_lake_joins_without_shuffling_either_side(spark, scratch, small_dir):
+    root = os.path.join(scratch, f"bucketed-{uuid.uuid4().hex[:8]}")
+    raw_m, raw_d = read_table(spark, small_dir, "match_rows"), read_table(spark, small_dir, "ball_rows")
+    aliases = read_table(spark, small_dir, "team_aliases")
+    audit = publish.refresh(raw_m, raw_d, aliases, f"{root}/lake", f"{root}/wh", buckets=8, database="crease_test")
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, jobs.cleansing_audit(spark, small_dir).collect()))
+    matches = spark.table("crease_test.lake_matches")
+    deliveries = spark.table("crease_test.lake_deliveries")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = stats.batting_stats(deliveries, matches, broadcastable=False)
+        text = plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text
+    assert "Exchange hashpartitioning(id" not in text
+    expected = jobs._batting(spark, small_dir)
+    assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
