@@ -253,13 +253,12 @@ def incremental_republish(landing: DataFrame, aliases: DataFrame, lake_dir: str,
     """
     from crease.plans.publish import republish_seasons
     from crease.schemas import CLEAN_MATCH, DELIVERY
-    from crease.sources.lake import read_lake
 
     spark = landing.sparkSession
     seasons = reusable(touched_seasons(landing, aliases, cutoff, partitions, include_null=True))
     ingest(landing, aliases, lake_dir, partitions)
     lake = lake_dir.rstrip("/")
-    matches = read_lake(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH)
-    deliveries = read_lake(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY)
+    matches = read_lake_or_empty(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH)
+    deliveries = read_lake_or_empty(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY)
     republish_seasons(matches, deliveries, seasons, warehouse_dir)
     return seasons.where(F.col("season").isNotNull())

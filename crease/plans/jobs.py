@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.config import reusable, run_dir
 from crease.operators import cleansing, joins, quality, reports, stats
-from crease.sources.tables import BALL_ROWS, MATCH_ROWS, TEAM_ALIASES, read_table, register_views
+from crease.plans import ingest, publish
+from crease.schemas import CLEAN_MATCH, DELIVERY
+from crease.sources import landing
+from crease.sources.lake import read_lake_or_empty
+from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views
+from crease.streaming import batting as batting_stream
+from crease.streaming import landing as landing_stream
 
 DEFAULT_SEASON = 2016
 
@@ -207,7 +214,6 @@ def _batting(spark, data_dir) -> DataFrame:
 
 def _stored_batting(spark, data_dir) -> DataFrame:
     """Batting statistics materialized once, so questions that read them twice scan deliveries once."""
-    from crease.config import reusable
     return reusable(_batting(spark, data_dir))
 
 
@@ -293,7 +299,6 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landed files ----------------------------------------------------------------------------
 
 def _landing(spark, data_dir) -> DataFrame:
-    from crease.sources.tables import LANDING_FILES
     return read_table(spark, data_dir, LANDING_FILES)
 
 
@@ -303,34 +308,27 @@ def _decode_partitions(spark: SparkSession) -> int:
 
 def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its record count and the reason it cannot be loaded, if any."""
-    from crease.sources import landing
     return landing.landing_file_validation(_landing(spark, data_dir), _decode_partitions(spark))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw match rows of the valid plain-CSV match files."""
-    from crease.sources import landing
     return landing.csv_scan(_landing(spark, data_dir), _decode_partitions(spark))
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw deliveries of the valid zipped ball files."""
-    from crease.sources import landing
     return landing.zip_csv_scan(_landing(spark, data_dir), _decode_partitions(spark))
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every landed file into a fresh lake folder and report each file's outcome."""
-    from crease.config import run_dir
-    from crease.plans import ingest
     return ingest.ingest(_landing(spark, data_dir), _aliases(spark, data_dir), run_dir(spark, "lake"),
                          _decode_partitions(spark))
 
 
 def upsert_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed matches by id into a fresh current-matches table; its rows after the merge."""
-    from crease.config import run_dir
-    from crease.plans import ingest
     return ingest.merge_into(run_dir(spark, "current_matches"), _landing(spark, data_dir),
                              _aliases(spark, data_dir), _decode_partitions(spark))
 
@@ -339,15 +337,12 @@ def upsert_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and write the five warehouse tables to a fresh folder; rows written per table."""
-    from crease.config import run_dir
-    from crease.plans import publish
     return publish.publish(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir),
                            run_dir(spark, "warehouse"))
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five checks run before statistics are published."""
-    from crease.plans import publish
     clean = _clean_matches(spark, data_dir)
     deliveries = _clean_deliveries(spark, data_dir)
     fit = _matches_fit(spark, data_dir)
@@ -357,8 +352,6 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace lake and warehouse (fresh folders) from the snapshot; the cleansing audit."""
-    from crease.config import run_dir
-    from crease.plans import publish
     root = run_dir(spark, "refresh")
     return publish.refresh(_matches(spark, data_dir), _balls(spark, data_dir), _aliases(spark, data_dir),
                            f"{root}/lake", f"{root}/warehouse")
@@ -366,8 +359,6 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed matches stored season-partitioned in a fresh lake folder and read back."""
-    from crease.config import run_dir
-    from crease.plans import publish
     return publish.lake_round_trip(_clean_matches(spark, data_dir), run_dir(spark, "lake_matches"))
 
 
@@ -375,25 +366,22 @@ def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting runs per season kept by a stream over ball_rows; the result after it drains."""
-    from crease.config import run_dir
-    from crease.streaming import batting
     root = run_dir(spark, "batting_stream")
-    stream = batting.delivery_stream(spark, data_dir, f"{BALL_ROWS}.parquet")
-    query = batting.run_batting_totals(stream, _clean_matches(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    stream = batting_stream.delivery_stream(spark, data_dir, f"{BALL_ROWS}.parquet")
+    query = batting_stream.run_batting_totals(stream, _clean_matches(spark, data_dir), f"{root}/result",
+                                              f"{root}/checkpoint")
     query.awaitTermination()
-    return batting.read_batting_totals(spark, f"{root}/result")
+    return batting_stream.read_batting_totals(spark, f"{root}/result")
 
 
 def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files ingested by a stream into a fresh lake; the per-file outcome after it drains."""
-    from crease.config import run_dir
-    from crease.sources.tables import LANDING_FILES
-    from crease.streaming import landing
     root = run_dir(spark, "landing_stream")
-    stream = landing.landing_stream(spark, data_dir, f"{LANDING_FILES}.parquet")
-    query = landing.run_landing_ingest(stream, _aliases(spark, data_dir), f"{root}/lake", f"{root}/checkpoint")
+    stream = landing_stream.landing_stream(spark, data_dir, f"{LANDING_FILES}.parquet")
+    query = landing_stream.run_landing_ingest(stream, _aliases(spark, data_dir), f"{root}/lake",
+                                              f"{root}/checkpoint")
     query.awaitTermination()
-    return landing.read_outcome(spark, f"{root}/lake")
+    return landing_stream.read_outcome(spark, f"{root}/lake")
 
 
 def incremental_season_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,15 +391,12 @@ def incremental_season_republish(spark: SparkSession, data_dir: str) -> DataFram
     published, then the newer files are ingested and only the seasons they touch are
     republished.
     """
-    from crease.config import run_dir
-    from crease.plans import ingest, publish
-    from crease.schemas import CLEAN_MATCH, DELIVERY
-    from crease.sources.lake import read_lake
     root = run_dir(spark, "incremental")
-    landing, aliases, parts = _landing(spark, data_dir), _aliases(spark, data_dir), _decode_partitions(spark)
-    cutoff = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
-    earlier = landing.where(F.col("arrived_at") <= F.lit(cutoff))
+    files, aliases, parts = _landing(spark, data_dir), _aliases(spark, data_dir), _decode_partitions(spark)
+    cutoff = files.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    earlier = files.where(F.col("arrived_at") <= F.lit(cutoff))
     ingest.ingest(earlier, aliases, f"{root}/lake", parts)
-    publish.publish(read_lake(spark, f"{root}/lake/{ingest.LAKE_MATCHES}", CLEAN_MATCH),
-                    read_lake(spark, f"{root}/lake/{ingest.LAKE_DELIVERIES}", DELIVERY), f"{root}/warehouse")
-    return ingest.incremental_republish(landing, aliases, f"{root}/lake", f"{root}/warehouse", cutoff, parts)
+    publish.publish(read_lake_or_empty(spark, f"{root}/lake/{ingest.LAKE_MATCHES}", CLEAN_MATCH),
+                    read_lake_or_empty(spark, f"{root}/lake/{ingest.LAKE_DELIVERIES}", DELIVERY),
+                    f"{root}/warehouse")
+    return ingest.incremental_republish(files, aliases, f"{root}/lake", f"{root}/warehouse", cutoff, parts)
