@@ -12,8 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease import rules
 from crease.operators.joins import join_dimension, match_seasons, small_side
-from crease.operators.stats import credited_wickets
 
 
 def matches_per_venue(clean: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def _pair_totals(deliveries: DataFrame, clean: DataFrame, broadcastable: bool |
         broadcastable = small_side(seasons)
     d = deliveries.select(
         "id", "batter", "batsman_run",
-        F.when(F.col("dismissal_type").isNotNull() & (F.col("dismissal_type") != F.lit("run out")),
+        F.when(F.col("dismissal_type").isNotNull() & ~F.col("dismissal_type").isin(*rules.EXCLUDED_DISMISSALS),
                F.col("is_wicket_delivery")).otherwise(F.lit(0)).alias("wickets"),
         F.lit(1).cast("bigint").alias("n"),
     )
