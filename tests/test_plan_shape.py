@@ -109,3 +109,30 @@ def test_bucketed_lake_joins_without_shuffling_either_side(spark, scratch, small
     assert "Exchange hashpartitioning(id" not in text
     expected = jobs._batting(spark, small_dir)
     assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
+
+
+@pytest.mark.parametrize("name", ["batting_season_stats", "bowling_season_stats", "season_control_totals",
+                                  "season_delivery_count", "orphan_deliveries", "approx_distinct_batters"])
+def test_past_the_broadcast_bound_jobs_shuffle_and_agree(spark, small_dir, name):
+    from crease.operators import sql
+    from tests.compare import assert_same
+
+    before = getattr(jobs, name)(spark, small_dir).collect()
+    spark.conf.set("crease.broadcast.maxRows", "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, small_dir)
+        text = plan(df)
+        assert "BroadcastHashJoin" not in text
+        after = df.collect()
+        references = {
+            "batting_season_stats": sql.BATTING_SEASON_STATS_SQL, "bowling_season_stats": sql.BOWLING_SEASON_STATS_SQL,
+            "season_control_totals": sql.SEASON_CONTROL_TOTALS_SQL, "season_delivery_count": sql.SEASON_DELIVERY_COUNT_SQL,
+            "orphan_deliveries": sql.ORPHAN_DELIVERIES_SQL,
+        }
+        if name in references:
+            assert_same(df, small_dir, references[name])
+    finally:
+        spark.conf.unset("crease.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
