@@ -100,14 +100,16 @@ def build_statistics(clean_matches: DataFrame, clean_deliveries: DataFrame,
 
 
 def publish(clean_matches: DataFrame, clean_deliveries: DataFrame, warehouse_dir: str,
-            verify: bool = True) -> DataFrame:
+            verify: bool = True, stored: bool = False) -> DataFrame:
     """Check and write the five warehouse tables; returns (table_name, rows) per table written.
 
-    Cleansed matches (the small side) are materialized once and size-checked once; every
-    statistic and check reads that copy, and deliveries are read column-pruned per use.
+    Cleansed matches (the small side) are materialized once (unless ``stored`` says they are
+    already a stored table) and size-checked once; every statistic and check reads that copy,
+    and deliveries are read column-pruned per use.
     """
     spark = clean_matches.sparkSession
-    clean_matches = reusable(clean_matches)
+    if not stored:
+        clean_matches = reusable(clean_matches)
     fit = small_side(clean_matches.select("id"))
     tables = build_statistics(clean_matches, clean_deliveries, fit)
     if verify:
@@ -164,7 +166,7 @@ def refresh(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: DataFram
         lake_matches = read_lake(spark, f"{lake}/matches", CLEAN_MATCH)
         lake_deliveries = read_lake(spark, f"{lake}/deliveries", DELIVERY)
 
-    publish(lake_matches, lake_deliveries, warehouse_dir)
+    publish(lake_matches, lake_deliveries, warehouse_dir, stored=True)
     audit = [
         ("matches", int(m_before.get["rows"]), int(m_after.get["rows"])),
         ("deliveries", int(d_before.get["rows"]), int(d_after.get["rows"])),
