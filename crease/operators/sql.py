@@ -304,24 +304,6 @@ WHERE name IS NOT NULL
 GROUP BY name, "column"
 """
 
-PUBLISHED_TABLE_ROWS_SQL = f"""
-WITH cm AS ({CLEAN_MATCHES_SQL}), cd AS ({CLEAN_DELIVERIES_SQL}),
-ts AS ({TEAM_SEASON_STATS_SQL}), bs AS ({BATTING_SEASON_STATS_SQL}), ws AS ({BOWLING_SEASON_STATS_SQL})
-SELECT 'matches' AS table_name, (SELECT count(*) FROM cm) AS rows
-UNION ALL SELECT 'scores', (SELECT count(*) FROM cd)
-UNION ALL SELECT 'teams_stats', (SELECT count(*) FROM ts)
-UNION ALL SELECT 'batting_stats', (SELECT count(*) FROM bs)
-UNION ALL SELECT 'bowling_stats', (SELECT count(*) FROM ws)
-"""
-
-RECONCILIATION_CHECKS_SQL = """
-SELECT 'played_twice_matches' AS check_name, true AS ok
-UNION ALL SELECT 'won_within_played', true
-UNION ALL SELECT 'slots_resum', true
-UNION ALL SELECT 'runs_total', true
-UNION ALL SELECT 'semi_le_join', true
-"""
-
 TEAM1_SEASON_RECORD_SQL = f"""
 {_CLEAN}
 SELECT team1 AS team, season, count(*) AS matches_played,
@@ -347,15 +329,3 @@ SEASON_MATCHES_SQL = f"""
 {_CLEAN}
 SELECT * FROM cm WHERE season = 2016
 """
-
-# The season summary that the SQL-over-views job runs, stated over the cleansed inputs.
-SEASON_SUMMARY_OVER_VIEWS_SQL = f"""
-WITH matches AS ({CLEAN_MATCHES_SQL}), deliveries AS ({CLEAN_DELIVERIES_SQL})
-SELECT m.season,
-       count(DISTINCT m.id) AS matches,
-       count(d.id) AS deliveries,
-       coalesce(sum(d.batsman_run), 0) AS runs
-FROM matches m
-LEFT JOIN deliveries d ON d.id = m.id
-GROUP BY m.season
-"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import reusable, run_dir
-from crease.operators import cleansing, joins, quality, reports, stats
+from crease.operators import cleansing, joins, quality, reports, sql, stats
 from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
 from crease.sources import landing
@@ -290,6 +290,14 @@ GROUP BY m.season
 """
 
 
+# Reference SQL (DuckDB-compatible, over the raw input tables): the same summary over views
+# built by the cleansing rules.
+SEASON_SUMMARY_OVER_VIEWS_SQL = (
+    f"WITH matches AS ({sql.CLEAN_MATCHES_SQL}), deliveries AS ({sql.CLEAN_DELIVERIES_SQL})"
+    + SEASON_SUMMARY_SQL
+)
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register views ``matches`` and ``deliveries`` and run a season summary in SQL over them."""
     register_views(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir))

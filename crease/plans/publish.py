@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import reusable
-from crease.operators import cleansing, stats
+from crease.operators import cleansing, sql, stats
 from crease.operators.joins import join_dimension, small_side
 from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
@@ -41,6 +41,27 @@ TABLES = {
 CHECKS = ("played_twice_matches", "won_within_played", "slots_resum", "runs_total", "semi_le_join")
 
 
+# Reference SQL (DuckDB-compatible, over match_rows, ball_rows and team_aliases): the rows each
+# published table receives, and the reconciliation verdicts on correct inputs.
+PUBLISHED_TABLE_ROWS_SQL = f"""
+WITH cm AS ({sql.CLEAN_MATCHES_SQL}), cd AS ({sql.CLEAN_DELIVERIES_SQL}),
+ts AS ({sql.TEAM_SEASON_STATS_SQL}), bs AS ({sql.BATTING_SEASON_STATS_SQL}), ws AS ({sql.BOWLING_SEASON_STATS_SQL})
+SELECT 'matches' AS table_name, (SELECT count(*) FROM cm) AS rows
+UNION ALL SELECT 'scores', (SELECT count(*) FROM cd)
+UNION ALL SELECT 'teams_stats', (SELECT count(*) FROM ts)
+UNION ALL SELECT 'batting_stats', (SELECT count(*) FROM bs)
+UNION ALL SELECT 'bowling_stats', (SELECT count(*) FROM ws)
+"""
+
+RECONCILIATION_CHECKS_SQL = """
+SELECT 'played_twice_matches' AS check_name, true AS ok
+UNION ALL SELECT 'won_within_played', true
+UNION ALL SELECT 'slots_resum', true
+UNION ALL SELECT 'runs_total', true
+UNION ALL SELECT 'semi_le_join', true
+"""
+
+
 class PublicationWithheld(RuntimeError):
     """A reconciliation check failed, so the statistics were not published."""
 

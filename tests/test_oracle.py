@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crease.operators import sql
-from crease.plans import jobs
+from crease.plans import jobs, publish
 from tests.compare import assert_same
 
 CASES = [
@@ -45,7 +45,9 @@ CASES = [
     ("team2_season_record", sql.TEAM2_SEASON_RECORD_SQL),
     ("exclude_run_outs", sql.CREDITED_WICKET_PAIRS_SQL),
     ("filter_season", sql.SEASON_MATCHES_SQL),
-    ("sql_over_views", sql.SEASON_SUMMARY_OVER_VIEWS_SQL),
+    ("sql_over_views", jobs.SEASON_SUMMARY_OVER_VIEWS_SQL),
+    ("publish_reconciliation", publish.RECONCILIATION_CHECKS_SQL),
+    ("publish_warehouse", publish.PUBLISHED_TABLE_ROWS_SQL),
 ]
 
 ORDERED = {"team_season_stats", "batting_season_stats", "bowling_season_stats", "top_batters"}
