@@ -209,7 +209,7 @@ SELECT venue, season, count(*) AS matches FROM cm GROUP BY venue, season
 
 RESULT_SHARE_SQL = f"""
 {_CLEAN}
-SELECT won_by, count(*) AS matches, 100.0 * count(*) / (SELECT count(*) FROM cm) AS pct
+SELECT won_by, count(*) AS matches, CAST(100.0 * count(*) AS DOUBLE) / (SELECT count(*) FROM cm) AS pct
 FROM cm GROUP BY won_by
 """
 

@@ -283,7 +283,7 @@ SEASON_SUMMARY_SQL = """
 SELECT m.season,
        count(DISTINCT m.id) AS matches,
        count(d.id) AS deliveries,
-       coalesce(sum(d.batsman_run), 0) AS runs
+       CAST(coalesce(sum(d.batsman_run), 0) AS BIGINT) AS runs
 FROM matches m
 LEFT JOIN deliveries d ON d.id = m.id
 GROUP BY m.season
