@@ -6,6 +6,10 @@ land in the lake: match files cleansed as matches, ball files cleansed as delive
 kinds unchanged; rejected files go to a quarantine dataset with their reason. Every lake
 dataset is partitioned by file name and written with dynamic partition overwrite, so each
 name holds one copy and reruns leave the same data.
+
+Landed matches can also be merged into a current-version table keyed by id (latest delivery
+wins, rewriting only the id buckets that incoming ids fall into), and the seasons newly
+landed files touch can be republished on their own.
 """
 
 from __future__ import annotations
@@ -46,8 +50,8 @@ class DecodedLanding:
 def decode(landing: DataFrame, partitions: int | None = None, materialize: bool = True) -> DecodedLanding:
     """Decode every landed file once, then derive per-file verdicts and valid records.
 
-    With ``materialize`` the decoded records are checkpointed so that verdicts, counts and
-    lake writes read them instead of decoding the bodies again.
+    With ``materialize`` the decoded records are staged once in shared storage, so verdicts,
+    counts and lake writes read them instead of decoding the bodies again.
     """
     files = landing.select("file_id", "kind", "file_name", "arrived_at")
     parsed = landed.split_records(landing, partitions)
@@ -164,7 +168,7 @@ def landed_match_versions(decoded: DecodedLanding, aliases: DataFrame) -> DataFr
 
 def upsert_landed_matches(landing: DataFrame, aliases: DataFrame, partitions: int | None = None) -> DataFrame:
     """The current version of every landed match id: the latest valid record wins."""
-    decoded = decode(landing, partitions, materialize=False)
+    decoded = decode(landing, partitions)
     return latest_versions(landed_match_versions(decoded, aliases)).select(*MATCH_COLUMNS)
 
 
@@ -187,7 +191,7 @@ def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitio
     files it replaces.
     """
     spark = landing.sparkSession
-    decoded = decode(landing, partitions, materialize=False)
+    decoded = decode(landing, partitions)
     incoming = reusable(landed_match_versions(decoded, aliases).where(F.col("id").isNotNull())
                         .withColumn("id_bucket", id_bucket(buckets)))
     stored_schema = T.StructType(CLEAN_MATCH.fields + [
