@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import languages, merkle, packing, quality
+from crease.config import run_dir
+from crease.llm import archives, decontamination, languages, merkle, packing, quality
 from crease.sources.tables import read_table
 
 GOOD_SCORE = 0.3
@@ -47,3 +48,16 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, likened to an edited copy and to the next document."""
     return merkle.compare_neighbours(read_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in shared storage and read their records back."""
+    packages = archives.write_archives(read_table(spark, data_dir, "pages"), run_dir(spark, "archives"))
+    return archives.read_archives(packages).drop("payload")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, a row for each pair."""
+    items = decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.with_leaks(documents, items).select("doc_id", F.inline("leaks"))
