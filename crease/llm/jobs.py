@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import run_dir
-from crease.llm import archives, decontamination, languages, merkle, packing, quality
+from crease.llm import archives, decontamination, languages, merkle, packing, quality, similarity
 from crease.sources.tables import read_table
 
 GOOD_SCORE = 0.3
@@ -61,3 +61,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     items = decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.with_leaks(documents, items).select("doc_id", F.inline("leaks"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose four-word shingles have a Jaccard similarity of at least 0.85."""
+    return similarity.similar_documents(read_table(spark, data_dir, "documents"), similarity.Likeness(words=4, percent=85))
