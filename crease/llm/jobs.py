@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import run_dir
-from crease.llm import archives, decontamination, languages, merkle, packing, quality, similarity
+from crease.llm import archives, decontamination, languages, merkle, packing, quality, repeats, similarity
 from crease.sources.tables import read_table
 
 GOOD_SCORE = 0.3
@@ -66,3 +66,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose four-word shingles have a Jaccard similarity of at least 0.85."""
     return similarity.similar_documents(read_table(spark, data_dir, "documents"), similarity.Likeness(words=4, percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when byte strings of 200 that occur more than once are removed."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(documents).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
