@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import run_dir
-from crease.llm import archives, decontamination, languages, merkle, packing, quality, repeats, similarity
+from crease.llm import archives, decontamination, language_model, languages, merkle, packing, quality, repeats, similarity
 from crease.sources.tables import read_table
 
 GOOD_SCORE = 0.3
@@ -73,3 +73,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.without_repeats(documents).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; fold 2 of 7 is held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    return language_model.log_probabilities(documents, fold(7) != 2).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -33,8 +33,10 @@ BINS_SQL = ("node long, open boolean, "
 class Tokens:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    The vocabulary's split never joins characters across a space or line break, so the ids of a text
-    are those of its words in order, and a word that was seen before need not be tokenized again.
+    The vocabulary folds case (texts with special tokens, or a sigma whose small form depends on its place, are
+    left to it) and never joins characters across white space, so the ids of a text are those
+    of its words in order, and a word that was seen before need not be tokenized again. Neither does it join
+    a letter and the full stop or comma after it, which saves tokenizing words anew at the end of sentences.
     """
 
     REMEMBERED, LONGEST = 600_000, 64
@@ -45,6 +47,7 @@ class Tokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self.encode([".", ","]), strict=True))
 
     def encode(self, words: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -52,13 +55,16 @@ class Tokens:
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.words) > self.REMEMBERED:
             self.words.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [(t if "<|" in t or "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in texts]
         known = self.words
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, self.encode(new), strict=True))
+        new = set().union(*split).difference(known)
+        marked = [w for w in new if w[-1:] in self.marks and w[-2:-1].lower().isalpha()]
+        plain = list(new.difference(marked).union([w[:-1] for w in marked]).difference(known))
+        known.update(zip(plain, self.encode(plain), strict=True))
+        known.update([(w, known[w[:-1]] + self.marks[w[-1]]) for w in marked])
         for words in split:
             yield b"".join(map(known.__getitem__, words))
-        for word in new:
+        for word in new.union(plain):
             if len(word) > self.LONGEST:
                 del known[word]
 
