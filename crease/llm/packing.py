@@ -39,7 +39,7 @@ class Tokens:
     a letter and the full stop or comma after it, which saves tokenizing words anew at the end of sentences.
     """
 
-    REMEMBERED, LONGEST = 600_000, 64
+    REMEMBERED, LONGEST = 1_200_000, 64
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
