@@ -10,8 +10,9 @@ if both have few filled pieces; such sets are signed anew under another division
 
 Signatures only propose. In every group of sets that share one, the sets with most company are
 compared with the others, exactly, by their shingles; sets already in one component are not compared
-again, and this repeats until each group is one component or has no pair left. So a group of
-thousands of copies takes as many comparisons as it has members, yet no link is lost.
+again, nor are sets whose sizes rule a link out. This repeats, with more sets to compare with each time,
+until each group is one component or has no pair left. So a group of thousands of copies takes a few
+comparisons for each member, yet no link is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from crease.config import reusable
 from crease.llm.arrays import encoded, mix, shingle_hashes, slices, word_hashes
 from crease.llm.graph import components
 
-PIVOTS = 4
+GROWTH = 8
+BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
+CELLS = 1024
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
 
@@ -91,7 +94,9 @@ class Likeness:
             texts, bands = texts[thin], bands[thin]
         found.append(mix(bands.astype(np.uint64)))
         owners.append(texts)
-        return np.concatenate(found), np.concatenate(owners)
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")  # equal neighbours compress well
+        return np.concatenate(found)[order], owner[order]
 
 
 def shingle_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,18 +154,31 @@ def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
             .groupBy("bucket").applyInArrow(match, "signature long, set_id long"))
 
 
+def packed_shingles(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: 32 of all shingles, then 8 of all. Within two sets these hardly ever collide."""
+    return (shingles >> np.uint64(32)).astype(np.uint32).tobytes() + (shingles >> np.uint64(24)).astype(np.uint8).tobytes()
+
+
+def unpacked_shingles(packed: pa.Buffer) -> np.ndarray:
+    count = packed.size // 5
+    return (np.frombuffer(packed, np.uint32, count).astype(np.uint64) << np.uint64(8)) | np.frombuffer(packed, np.uint8, count, 4 * count)
+
+
 def packed_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """set_id and the sorted shingles, packed, of every document."""
+    """set_id, size, the sorted shingles, packed, and their outline: how many fall in each of some cells, 255 at most."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, borders = encoded(batch.column("text"))
             for a, b in slices(borders):
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
-                packed = [shingles[x:y].tobytes() for x, y in zip(limits[:-1], limits[1:], strict=True)]
-                yield pa.record_batch([pa.array(ids.view(np.int64)), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+                packed = [packed_shingles(shingles[x:y]) for x, y in zip(limits[:-1], limits[1:], strict=True)]
+                cell = np.repeat(np.arange(b - a), np.diff(limits)) * CELLS + (shingles % np.uint64(CELLS)).astype(np.int64)
+                outlines = np.minimum(np.bincount(cell, minlength=(b - a) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+                yield pa.record_batch([pa.array(ids.view(np.int64)), pa.array(np.diff(limits)), pa.array(packed, pa.binary()),
+                                       pa.array([o.tobytes() for o in outlines], pa.binary())], ["set_id", "size", "shingles", "outline"])
 
-    return documents.select("text").mapInArrow(pack, "set_id long, shingles binary")
+    return documents.select("text").mapInArrow(pack, "set_id long, size long, shingles binary, outline binary")
 
 
 def linked(percent: int):
@@ -170,7 +188,7 @@ def linked(percent: int):
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
         out = []
         for one, other in zip(ones, others, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            a, b = (unpacked_shingles(x.as_buffer()) for x in (one, other))
             at = np.minimum(np.searchsorted(a, b), len(a) - 1)
             both = int(np.count_nonzero(a[at] == b))
             out.append(100 * both >= percent * (len(a) + len(b) - both))
@@ -184,29 +202,71 @@ def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) ->
     members = reusable(shared_signatures(documents, likeness))
     sizes = members.groupBy("signature").agg(F.count("*").alias("size"))
     company = members.join(sizes, "signature").groupBy("set_id").agg(F.sum("size").alias("company"))
-    members = reusable(members.join(company, "set_id").withColumn("component", F.col("set_id")))
-    one_each = sets.join(company.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(one_each.select("doc_id"), "doc_id", "left_semi")
+    company = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")).join(company, "set_id"))
+    members = reusable(members.join(company.drop("doc_id"), "set_id").withColumn("component", F.col("set_id")))
+    texts = documents.select("doc_id", "text").join(bounded(company.select("doc_id")), "doc_id", "left_semi")
     shingles = reusable(packed_sets(texts, likeness).dropDuplicates(["set_id"]))
-    links = found = None
+    compared = found = None
+    pivots_at_once = 1
     first = Window.partitionBy("signature").orderBy(F.desc("company"), "set_id")
     while not members.isEmpty():
-        pivots = (members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= PIVOTS)
-                  .select("signature", F.col("set_id").alias("a"), F.col("company").alias("company_a"), F.col("component").alias("component_a")))
+        pivots = (members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= pivots_at_once)
+                  .select("signature", F.col("set_id").alias("a"), F.col("company").alias("company_a"),
+                          F.col("component").alias("component_a"), F.col("size").alias("size_a")))
         after = (F.col("company") < F.col("company_a")) | ((F.col("company") == F.col("company_a")) & (F.col("set_id") > F.col("a")))
-        pairs = (members.join(pivots, "signature").where(after & (F.col("component") != F.col("component_a")))
-                 .select("a", F.col("set_id").alias("b")).distinct())
-        one, other = (shingles.select(F.col("set_id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-        new = pairs.join(other, "b").join(one, "a").where(linked(likeness.percent)("shingles_a", "shingles_b")).select("a", "b")
-        links = reusable(new if links is None else links.unionByName(new))
-        found = components(links)
-        rest = members.join(pivots.select("signature", F.col("a").alias("set_id")), ["signature", "set_id"], "left_anti")
+        near = 100 * F.least("size", "size_a") >= likeness.percent * F.greatest("size", "size_a")
+        pairs = members.join(pivots, "signature").where(after & near & (F.col("component") != F.col("component_a")))
+        if compared is None:  # most sets join a component by the one set with most company; all groups stay for the next round
+            new = compared = compare(pairs.groupBy(F.col("set_id").alias("b")).agg(F.max_by("a", F.struct("company_a", "a")).alias("a")), shingles, likeness)
+            rest = members
+        else:
+            new = compare(pairs.select("a", F.col("set_id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"), shingles, likeness)
+            compared = compared.unionByName(new)
+            rest = members.join(pivots.select("signature", F.col("a").alias("set_id")), ["signature", "set_id"], "left_anti")
+            pivots_at_once *= GROWTH
+        if found is None or not new.where("link").isEmpty():
+            found = components(compared.where("link"))
         rest = rest.drop("component").join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         mixed = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         members = reusable(rest.join(mixed.select("signature"), "signature", "left_semi"))
     return found
 
 
+def bounded(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if there are few enough; else Spark joins them as it sees fit."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def differences():
+    """A column function: in how many shingles two outlined sets differ at least."""
+
+    @F.arrow_udf("long")
+    def count(ones: pa.Array, others: pa.Array) -> pa.Array:
+        cells = lambda side: np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+        return pa.array(np.abs(cells(ones) - cells(others)).sum(1, dtype=np.int64))
+
+    return count
+
+
+def compare(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
+    """a, b and whether they ``link``.
+
+    Outlines rule out most pairs that do not, without moving their shingles. What is moved goes to a task
+    chosen by both sets of a pair, so no set makes one hot.
+    """
+
+    def together(pairs: DataFrame, column: str) -> DataFrame:
+        known = bounded(pairs)
+        one, other = (shingles.select(F.col("set_id").alias(k), F.col("size").alias(f"size_{k}"), F.col(column).alias(f"{column}_{k}")).join(known, k) for k in "ab")
+        return one.join(other, ["a", "b"])
+
+    outlined = together(reusable(pairs.select("a", "b")), "outline")
+    allowed = (F.col("size_a") + F.col("size_b")) * (100 - likeness.percent) / (100 + likeness.percent)
+    outlined = reusable(outlined.select("a", "b", (differences()("outline_a", "outline_b") <= allowed).alias("possible")))
+    exact = together(outlined.where("possible").select("a", "b"), "shingles").select("a", "b", linked(likeness.percent)("shingles_a", "shingles_b").alias("link"))
+    return reusable(exact.unionByName(outlined.where(~F.col("possible")).select("a", "b", F.lit(False).alias("link"))))
+
+
 def similar_documents(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document.
 
