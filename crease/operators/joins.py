@@ -15,8 +15,8 @@ from crease.config import broadcast_row_limit
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1 per partition."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; every task sends only its count."""
+    return df.count() <= max_rows
 
 
 def small_side(df: DataFrame, max_rows: int | None = None) -> bool:

@@ -282,10 +282,10 @@ def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASON_SUMMARY_SQL = """
 SELECT m.season,
        count(DISTINCT m.id) AS matches,
-       count(d.id) AS deliveries,
-       CAST(coalesce(sum(d.batsman_run), 0) AS BIGINT) AS runs
+       CAST(coalesce(sum(d.balls), 0) AS BIGINT) AS deliveries,
+       CAST(coalesce(sum(d.runs), 0) AS BIGINT) AS runs
 FROM matches m
-LEFT JOIN deliveries d ON d.id = m.id
+LEFT JOIN (SELECT id, count(*) AS balls, sum(batsman_run) AS runs FROM deliveries GROUP BY id) d ON d.id = m.id
 GROUP BY m.season
 """
 
