@@ -33,6 +33,7 @@ from crease.llm.graph import components
 GROWTH = 8
 BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
 CELLS = 1024
+BATCH_ROWS = 2_500  # whose signatures are in memory together
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
 
@@ -120,7 +121,7 @@ def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, len(b), BATCH_ROWS)):
             data, borders = encoded(batch.column("text"))
             parts = []
             for a, b in slices(borders):
