@@ -32,7 +32,7 @@ from crease.llm.graph import components
 
 GROWTH = 8
 BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
-CELLS = 1024
+CELLS, PROFILE = 1024, 64
 BATCH_ROWS = 2_500  # whose signatures are in memory together
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
@@ -166,7 +166,7 @@ def unpacked_shingles(packed: pa.Buffer) -> np.ndarray:
 
 
 def packed_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """set_id, size, the sorted shingles, packed, and their outline: how many fall in each of some cells, 255 at most."""
+    """set_id, size, the sorted shingles, packed, and how many fall in each of many cells (outline) or few (profile), 255 at most."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,11 +175,13 @@ def packed_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
                 packed = [packed_shingles(shingles[x:y]) for x, y in zip(limits[:-1], limits[1:], strict=True)]
                 cell = np.repeat(np.arange(b - a), np.diff(limits)) * CELLS + (shingles % np.uint64(CELLS)).astype(np.int64)
-                outlines = np.minimum(np.bincount(cell, minlength=(b - a) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+                counts = np.bincount(cell, minlength=(b - a) * CELLS)
+                outlines, profiles = (np.minimum(c, 255).astype(np.uint8) for c in (counts.reshape(-1, CELLS), counts.reshape(b - a, PROFILE, -1).sum(2)))
                 yield pa.record_batch([pa.array(ids.view(np.int64)), pa.array(np.diff(limits)), pa.array(packed, pa.binary()),
-                                       pa.array([o.tobytes() for o in outlines], pa.binary())], ["set_id", "size", "shingles", "outline"])
+                                       *(pa.array([row.tobytes() for row in x], pa.binary()) for x in (outlines, profiles))],
+                                      ["set_id", "size", "shingles", "outline", "profile"])
 
-    return documents.select("text").mapInArrow(pack, "set_id long, size long, shingles binary, outline binary")
+    return documents.select("text").mapInArrow(pack, "set_id long, size long, shingles binary, outline binary, profile binary")
 
 
 def linked(percent: int):
@@ -238,13 +240,13 @@ def bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def differences():
-    """A column function: in how many shingles two outlined sets differ at least."""
+def differences(cells: int):
+    """A column function: in how many shingles two sets, outlined in so many cells, differ at least."""
 
     @F.arrow_udf("long")
     def count(ones: pa.Array, others: pa.Array) -> pa.Array:
-        cells = lambda side: np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-        return pa.array(np.abs(cells(ones) - cells(others)).sum(1, dtype=np.int64))
+        counts = lambda side: np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, cells).astype(np.int16)
+        return pa.array(np.abs(counts(ones) - counts(others)).sum(1, dtype=np.int64))
 
     return count
 
@@ -252,7 +254,7 @@ def differences():
 def compare(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
     """a, b and whether they ``link``.
 
-    Outlines rule out most pairs that do not, without moving their shingles. What is moved goes to a task
+    Profiles, then outlines, rule out most pairs that do not, without moving their shingles. What is moved goes to a task
     chosen by both sets of a pair, so no set makes one hot.
     """
 
@@ -261,11 +263,14 @@ def compare(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFr
         one, other = (shingles.select(F.col("set_id").alias(k), F.col("size").alias(f"size_{k}"), F.col(column).alias(f"{column}_{k}")).join(known, k) for k in "ab")
         return one.join(other, ["a", "b"])
 
-    outlined = together(reusable(pairs.select("a", "b")), "outline")
     allowed = (F.col("size_a") + F.col("size_b")) * (100 - likeness.percent) / (100 + likeness.percent)
-    outlined = reusable(outlined.select("a", "b", (differences()("outline_a", "outline_b") <= allowed).alias("possible")))
-    exact = together(outlined.where("possible").select("a", "b"), "shingles").select("a", "b", linked(likeness.percent)("shingles_a", "shingles_b").alias("link"))
-    return reusable(exact.unionByName(outlined.where(~F.col("possible")).select("a", "b", F.lit(False).alias("link"))))
+    possible, apart = reusable(pairs.select("a", "b")), []
+    for column, cells in (("profile", PROFILE), ("outline", CELLS)):
+        judged = reusable(together(possible, column).select("a", "b", (differences(cells)(f"{column}_a", f"{column}_b") <= allowed).alias("possible")))
+        possible = judged.where("possible").select("a", "b")
+        apart.append(judged.where(~F.col("possible")).select("a", "b", F.lit(False).alias("link")))
+    exact = together(possible, "shingles").select("a", "b", linked(likeness.percent)("shingles_a", "shingles_b").alias("link"))
+    return reusable(exact.unionByName(apart[0]).unionByName(apart[1]))
 
 
 def similar_documents(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
