@@ -11,8 +11,9 @@ convenience entry points in ``crease.plans.jobs`` derive default paths from the
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_KEY = "crease.storage.dir"
 BROADCAST_ROWS_KEY = "crease.broadcast.maxRows"
@@ -59,7 +60,10 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def reusable(df):
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def reusable(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once for several later reads, as a Parquet table in shared storage.
 
     The table goes to a fresh run folder under the checkpoint folder (or the storage root),
@@ -71,4 +75,15 @@ def reusable(df):
     path = (f"{base.rstrip('/')}/crease/staging/run-{uuid.uuid4().hex[:12]}" if base
             else run_dir(spark, "staging"))
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``reusable`` stored for these tables, once nothing reads them or what derives from them."""
+    for table in tables:
+        if stored := _STORED.pop(table, None):
+            session = table.sparkSession
+            path = session._jvm.org.apache.hadoop.fs.Path(stored)
+            path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)
