@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.config import reusable
+from crease.config import discard, reusable
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = reusable(both.distinct())
-    labels = reusable(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    stored = labels = reusable(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("near")))
@@ -24,7 +24,9 @@ def components(links: DataFrame) -> DataFrame:
         stepped = (labels.join(hop, "component").join(near, "node")
                    .select("node", F.least("component", "near", "far").alias("component"),
                            (F.least("near", "far") < F.col("component")).alias("changed")))
-        stepped = reusable(stepped)
-        labels = stepped.drop("changed")
-        if stepped.where("changed").isEmpty():
+        before, stored = stored, reusable(stepped)
+        discard(before)
+        labels = stored.drop("changed")
+        if stored.where("changed").isEmpty():
+            discard(both)
             return labels

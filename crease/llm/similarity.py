@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.config import reusable
+from crease.config import discard, reusable
 from crease.llm.arrays import encoded, mix, shingle_hashes, slices, word_hashes
 from crease.llm.graph import components
 
 GROWTH = 8
 BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
 CELLS, PROFILE = 1024, 64
-BATCH_ROWS = 2_500  # whose signatures are in memory together
+SIGNATURES_AT_ONCE = 1_000_000  # in the memory of one task
+OUTLINED_ROWS = 1_000
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
 
@@ -114,16 +115,27 @@ def shingle_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """signature and set_id wherever different sets share a signature.
+    """company_id and set_id: every company of different sets that share a signature, each company once.
 
-    Signatures are exchanged as packed arrays, one for each batch and bucket; equal sets of a batch send one.
+    Signatures are exchanged as packed arrays, a few for each bucket; equal sets of a batch send one. Alike sets
+    share hundreds of signatures, so what leaves a bucket is named for its members, not for the signature.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def deal(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        signatures, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
+        bucket = (signatures % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket.astype(np.int16) if buckets < 2**15 else bucket, kind="stable")
+        short, ids = (signatures[order] >> np.uint64(32)).astype(np.uint32), ids[order]
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(ends))
+        return pa.record_batch([pa.array(used, pa.int32()), pa.array([short[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary()),
+                                pa.array([ids[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "signatures", "ids"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, len(b), BATCH_ROWS)):
+        for batch in batches:
             data, borders = encoded(batch.column("text"))
-            parts = []
+            parts, waiting = [], 0
             for a, b in slices(borders):
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
                 signatures, owners = likeness.signatures(shingles, limits)
@@ -131,14 +143,12 @@ def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
                 once[np.unique(ids, return_index=True)[1]] = True
                 kept = once[owners]
                 parts.append((signatures[kept], ids[owners[kept]]))
-            signatures, ids = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, np.uint64),) * 2
-            bucket = (signatures % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket.astype(np.int16) if buckets < 2**15 else bucket, kind="stable")
-            short, ids = (signatures[order] >> np.uint64(32)).astype(np.uint32), ids[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            used = np.flatnonzero(np.diff(ends))
-            yield pa.record_batch([pa.array(used, pa.int32()), pa.array([short[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary()),
-                                   pa.array([ids[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "signatures", "ids"])
+                waiting += len(parts[-1][0])
+                if waiting > SIGNATURES_AT_ONCE:
+                    yield deal(parts)
+                    parts, waiting = [], 0
+            if parts:
+                yield deal(parts)
 
     def match(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         short = np.frombuffer(b"".join(rows["signatures"].to_pylist()), np.uint32)
@@ -148,11 +158,22 @@ def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
         several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
         kept = np.repeat(several, np.diff(np.append(starts, len(ids))))
-        pairs = np.unique(np.stack([short[kept].astype(np.int64), ids[kept]]), axis=1) if kept.any() else np.empty((2, 0), np.int64)
-        return pa.table([pa.array(pairs[0] * buckets + key[0].as_py()), pa.array(pairs[1])], ["signature", "set_id"])
+        short, ids = short[kept], ids[kept]
+        if not len(ids):
+            return pa.table([pa.array([], pa.int64())] * 2, ["company_id", "set_id"])
+        order = np.lexsort((ids, short))
+        short, ids = short[order], ids[order]
+        new = np.concatenate([[True], (short[1:] != short[:-1]) | (ids[1:] != ids[:-1])])
+        short, ids = short[new], ids[new]
+        starts = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
+        companies = mix(np.add.reduceat(mix(ids.view(np.uint64)), starts)).view(np.int64)
+        once = np.zeros(len(starts), bool)
+        once[np.unique(companies, return_index=True)[1]] = True
+        members = np.diff(np.append(starts, len(ids)))
+        return pa.table([pa.array(np.repeat(companies[once], members[once])), pa.array(ids[np.repeat(once, members)])], ["company_id", "set_id"])
 
     return (documents.select("text").mapInArrow(sign, "bucket int, signatures binary, ids binary")
-            .groupBy("bucket").applyInArrow(match, "signature long, set_id long"))
+            .groupBy("bucket").applyInArrow(match, "company_id long, set_id long").distinct())
 
 
 def packed_shingles(shingles: np.ndarray) -> bytes:
@@ -169,7 +190,7 @@ def packed_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """set_id, size, the sorted shingles, packed, and how many fall in each of many cells (outline) or few (profile), 255 at most."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, OUTLINED_ROWS) for b in batches for k in range(0, len(b), OUTLINED_ROWS)):
             data, borders = encoded(batch.column("text"))
             for a, b in slices(borders):
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
@@ -202,36 +223,39 @@ def linked(percent: int):
 
 def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame | None:
     """node (set_id) and component of every set that links with a different one; None if there is none."""
-    members = reusable(shared_signatures(documents, likeness))
-    sizes = members.groupBy("signature").agg(F.count("*").alias("size"))
-    company = members.join(sizes, "signature").groupBy("set_id").agg(F.sum("size").alias("company"))
+    companies = reusable(shared_signatures(documents, likeness))
+    sizes = companies.groupBy("company_id").agg(F.count("*").alias("size"))
+    company = companies.join(sizes, "company_id").groupBy("set_id").agg(F.sum("size").alias("company"))
     company = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")).join(company, "set_id"))
-    members = reusable(members.join(company.drop("doc_id"), "set_id").withColumn("component", F.col("set_id")))
+    members = reusable(companies.join(company.drop("doc_id"), "set_id").withColumn("component", F.col("set_id")))
+    discard(companies)
     texts = documents.select("doc_id", "text").join(bounded(company.select("doc_id")), "doc_id", "left_semi")
     shingles = reusable(packed_sets(texts, likeness).dropDuplicates(["set_id"]))
     compared = found = None
     pivots_at_once = 1
-    first = Window.partitionBy("signature").orderBy(F.desc("company"), "set_id")
+    first = Window.partitionBy("company_id").orderBy(F.desc("company"), "set_id")
     while not members.isEmpty():
         pivots = (members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= pivots_at_once)
-                  .select("signature", F.col("set_id").alias("a"), F.col("company").alias("company_a"),
+                  .select("company_id", F.col("set_id").alias("a"), F.col("company").alias("company_a"),
                           F.col("component").alias("component_a"), F.col("size").alias("size_a")))
         after = (F.col("company") < F.col("company_a")) | ((F.col("company") == F.col("company_a")) & (F.col("set_id") > F.col("a")))
         near = 100 * F.least("size", "size_a") >= likeness.percent * F.greatest("size", "size_a")
-        pairs = members.join(pivots, "signature").where(after & near & (F.col("component") != F.col("component_a")))
+        pairs = members.join(pivots, "company_id").where(after & near & (F.col("component") != F.col("component_a")))
         if compared is None:  # most sets join a component by the one set with most company; all groups stay for the next round
             new = compared = compare(pairs.groupBy(F.col("set_id").alias("b")).agg(F.max_by("a", F.struct("company_a", "a")).alias("a")), shingles, likeness)
             rest = members
         else:
             new = compare(pairs.select("a", F.col("set_id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"), shingles, likeness)
             compared = compared.unionByName(new)
-            rest = members.join(pivots.select("signature", F.col("a").alias("set_id")), ["signature", "set_id"], "left_anti")
+            rest = members.join(pivots.select("company_id", F.col("a").alias("set_id")), ["company_id", "set_id"], "left_anti")
             pivots_at_once *= GROWTH
         if found is None or not new.where("link").isEmpty():
             found = components(compared.where("link"))
         rest = rest.drop("component").join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        mixed = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = reusable(rest.join(mixed.select("signature"), "signature", "left_semi"))
+        mixed = rest.groupBy("company_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        before, members = members, reusable(rest.join(mixed.select("company_id"), "company_id", "left_semi"))
+        discard(before)
+    discard(members, shingles)
     return found
 
 
@@ -265,12 +289,16 @@ def compare(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFr
 
     allowed = (F.col("size_a") + F.col("size_b")) * (100 - likeness.percent) / (100 + likeness.percent)
     possible, apart = reusable(pairs.select("a", "b")), []
+    stored = [possible]
     for column, cells in (("profile", PROFILE), ("outline", CELLS)):
         judged = reusable(together(possible, column).select("a", "b", (differences(cells)(f"{column}_a", f"{column}_b") <= allowed).alias("possible")))
+        stored.append(judged)
         possible = judged.where("possible").select("a", "b")
         apart.append(judged.where(~F.col("possible")).select("a", "b", F.lit(False).alias("link")))
     exact = together(possible, "shingles").select("a", "b", linked(likeness.percent)("shingles_a", "shingles_b").alias("link"))
-    return reusable(exact.unionByName(apart[0]).unionByName(apart[1]))
+    compared = reusable(exact.unionByName(apart[0]).unionByName(apart[1]))
+    discard(*stored)
+    return compared
 
 
 def similar_documents(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
