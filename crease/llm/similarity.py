@@ -2,7 +2,7 @@
 
 Two sets link when the size of their intersection is at least a given share of their union's
 (Jaccard). Sets of similar size are compared within size bands, where linked sets differ in at most
-k shingles. The domain of shingles is divided into (k + 1) / 2 parts of three pieces each. Sets that
+k shingles. The domain of shingles is divided into more than k / 2 parts of three pieces each. Sets that
 differ in at most k shingles differ at most once in some part, hence agree on two of its pieces:
 every pair of pieces of every part gives a signature, and linked sets share at least one.
 Pieces without shingles say nothing and give none. Two linked sets can lack a common signature only
@@ -46,13 +46,20 @@ class Likeness:
     words: int = 5
     percent: int = 80
 
-    def bands(self, largest: int) -> tuple[np.ndarray, np.ndarray]:
-        """First size of each band, and how many shingles linked sets may differ in there."""
+    def bands(self, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First size of each band, how many shingles linked sets may differ in there, and the parts of its domain.
+
+        There are as many parts more than needed as chance leaves without two filled pieces.
+        """
         firsts = [1]
         while firsts[-1] <= largest:
             firsts.append(max(firsts[-1] + 1, firsts[-1] * 4 // 3))
         smaller = np.array(firsts[1:]) - 1
-        return np.array(firsts[:-1]), (smaller + smaller * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
+        allowed = (smaller + smaller * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
+        parts = allowed // 2 + 1
+        empty = np.exp(-np.array(firsts[:-1]) / (3 * parts))
+        missing = parts * (2 * empty**3 + 3 * (1 - empty) * empty**2)
+        return np.array(firsts[:-1]), allowed, parts + np.ceil(missing / 2 + np.sqrt(missing)).astype(np.int64)
 
     def sets(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Shingles of all texts, the borders between texts, and a hash of each whole set."""
@@ -64,7 +71,7 @@ class Likeness:
     def signatures(self, shingles: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All signatures, and the text each belongs to."""
         sizes = np.diff(limits)
-        firsts, allowed = self.bands(int(sizes.max(initial=1)))
+        firsts, allowed, parts_of = self.bands(int(sizes.max(initial=1)))
         band = lambda size: np.searchsorted(firsts, size, side="right") - 1
         low, high = band(-(-sizes * self.percent // 100)), band(sizes)
         texts = np.concatenate([np.arange(len(sizes)), np.flatnonzero(low < high)])
@@ -75,7 +82,7 @@ class Likeness:
         for division in range(DIVISIONS):
             if not len(texts):
                 break
-            parts = allowed[bands] // 2 + 1
+            parts = parts_of[bands]
             begins = np.concatenate([[0], np.cumsum(parts)])
             size = sizes[texts]
             row = np.repeat(np.arange(len(texts)), size)
