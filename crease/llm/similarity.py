@@ -8,6 +8,11 @@ every pair of pieces of every part gives a signature, and linked sets share at l
 Pieces without shingles say nothing and give none. Two linked sets can lack a common signature only
 if both have few filled pieces; such sets are signed anew under another division.
 
+Texts that only have a very common passage in common would still agree on pieces filled by that passage alone.
+So shingles that more than one text in a thousand has are left out of the domain, except for sets that have hardly any
+others. Linked sets differ in at most k of the rest too, so this loses none: sets are grouped by how many
+rare shingles they have, in groups that overlap by k.
+
 Signatures only propose. In every group of sets that share one, the sets with most company are
 compared with the others, exactly, by their shingles; sets already in one component are not compared
 again, nor are sets whose sizes rule a link out. This repeats, with more sets to compare with each time,
@@ -37,6 +42,8 @@ SIGNATURES_AT_ONCE = 1_000_000  # in the memory of one task
 OUTLINED_ROWS = 1_000
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
+COMMON = 1_000  # a shingle is common if more than one text in so many has it
+RARE = ((0, 2.5), (1.5, 3.5), (2.5, np.inf))  # groups by number of rare shingles, in multiples of k; the first signs common ones too
 
 
 @dataclass(frozen=True)
@@ -47,19 +54,14 @@ class Likeness:
     percent: int = 80
 
     def bands(self, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First size of each band, how many shingles linked sets may differ in there, and the parts of its domain.
-
-        There are as many parts more than needed as chance leaves without two filled pieces.
-        """
+        """First size of each band, how many shingles linked sets may differ in there, and the parts of its domain for each group."""
         firsts = [1]
         while firsts[-1] <= largest:
             firsts.append(max(firsts[-1] + 1, firsts[-1] * 4 // 3))
         smaller = np.array(firsts[1:]) - 1
         allowed = (smaller + smaller * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
-        parts = allowed // 2 + 1
-        empty = np.exp(-np.array(firsts[:-1]) / (3 * parts))
-        missing = parts * (2 * empty**3 + 3 * (1 - empty) * empty**2)
-        return np.array(firsts[:-1]), allowed, parts + np.ceil(missing / 2 + np.sqrt(missing)).astype(np.int64)
+        firsts = np.array(firsts[:-1])
+        return firsts, allowed, np.stack([enough_parts(allowed, least * allowed if least else firsts) for least, _ in RARE])
 
     def sets(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Shingles of all texts, the borders between texts, and a hash of each whole set."""
@@ -68,8 +70,8 @@ class Likeness:
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
         return shingles, limits, mix(totals[limits[1:]] - totals[limits[:-1]] + np.diff(limits).astype(np.uint64))
 
-    def signatures(self, shingles: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures, and the text each belongs to."""
+    def signatures(self, shingles: np.ndarray, limits: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All signatures, and the text each belongs to. ``common`` holds the common shingles, sorted."""
         sizes = np.diff(limits)
         firsts, allowed, parts_of = self.bands(int(sizes.max(initial=1)))
         band = lambda size: np.searchsorted(firsts, size, side="right") - 1
@@ -78,50 +80,95 @@ class Likeness:
         bands = np.concatenate([high, low[low < high]])
         useful = (sizes[texts] > 0) & (allowed[bands] > 0)  # else only equal sets link
         texts, bands = texts[useful], bands[useful]
+        rare = np.ones(len(shingles), bool)
+        if len(common):
+            rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+        rare_limits = np.concatenate([[0], np.cumsum(rare)])[limits]
+        share = np.diff(rare_limits)[texts] / allowed[bands]
         found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for division in range(DIVISIONS):
-            if not len(texts):
-                break
-            parts = parts_of[bands]
-            begins = np.concatenate([[0], np.cumsum(parts)])
-            size = sizes[texts]
-            row = np.repeat(np.arange(len(texts)), size)
-            member = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + limits[texts][row]
-            values = mix(shingles[member] + np.uint64(division * 2 + 3))
-            place = begins[row] * 3 + ((values >> np.uint64(32)) * (parts[row] * 3).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            pieces = np.zeros(begins[-1] * 3, np.uint64)
-            np.add.at(pieces, place, values)
-            pieces = pieces.reshape(-1, 3)
-            owner = np.repeat(np.arange(len(texts)), parts)
-            part = np.arange(begins[-1]) - begins[owner]
-            label = mix(((bands[owner] * DIVISIONS + division) * 2**40 + part).astype(np.uint64))
-            for number, (a, b) in enumerate(PIECES):
-                filled = (pieces[:, a] != 0) | (pieces[:, b] != 0)
-                found.append(mix(label[filled] + np.uint64(number) + mix(pieces[filled, a]) * np.uint64(3) + pieces[filled, b]))
-                owners.append(texts[owner[filled]])
-            thin = np.add.reduceat(np.minimum((pieces != 0).sum(1), 2), begins[:-1]) <= allowed[bands]
-            texts, bands = texts[thin], bands[thin]
-        found.append(mix(bands.astype(np.uint64)))
-        owners.append(texts)
+        for group, (above, most) in enumerate(RARE):
+            inside = ((share > above) | (above == 0)) & (share <= most)
+            domain = (shingles[rare], rare_limits) if group else (shingles, limits)
+            for values, owner in sign_parts(*domain, texts[inside], bands[inside], allowed, parts_of[group], group):
+                found.append(values)
+                owners.append(owner)
         owner = np.concatenate(owners)
         order = np.argsort(owner, kind="stable")  # equal neighbours compress well
         return np.concatenate(found)[order], owner[order]
 
 
+def enough_parts(allowed: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Parts for sets of at least so many members that may differ in ``allowed``: more than half of
+    that, and as many more as chance leaves without two filled pieces."""
+    needed = parts = allowed // 2 + 1
+    for _ in range(6):
+        empty = np.exp(-members / (3 * parts))
+        missing = parts * (2 * empty**3 + 3 * (1 - empty) * empty**2)
+        parts = needed + np.ceil(missing / 2 + np.sqrt(missing)).astype(np.int64)
+    return parts
+
+
+def sign_parts(shingles: np.ndarray, limits: np.ndarray, texts: np.ndarray, bands: np.ndarray,
+               allowed: np.ndarray, parts_of: np.ndarray, group: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures of the given texts, each in the band beside it, and their owners, division by division."""
+    sizes = np.diff(limits)
+    for division in range(DIVISIONS):
+        if not len(texts):
+            return
+        parts = parts_of[bands]
+        begins = np.concatenate([[0], np.cumsum(parts)])
+        size = sizes[texts]
+        row = np.repeat(np.arange(len(texts)), size)
+        member = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + limits[texts][row]
+        values = mix(shingles[member] + np.uint64(division * 2 + 3))
+        place = begins[row] * 3 + ((values >> np.uint64(32)) * (parts[row] * 3).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        pieces = np.zeros(begins[-1] * 3, np.uint64)
+        np.add.at(pieces, place, values)
+        pieces = pieces.reshape(-1, 3)
+        owner = np.repeat(np.arange(len(texts)), parts)
+        part = np.arange(begins[-1]) - begins[owner]
+        label = mix((((bands[owner] * len(RARE) + group) * DIVISIONS + division) * 2**40 + part).astype(np.uint64))
+        for number, (a, b) in enumerate(PIECES):
+            filled = (pieces[:, a] != 0) | (pieces[:, b] != 0)
+            yield mix(label[filled] + np.uint64(number) + mix(pieces[filled, a]) * np.uint64(3) + pieces[filled, b]), texts[owner[filled]]
+        thin = np.add.reduceat(np.minimum((pieces != 0).sum(1), 2), begins[:-1]) <= allowed[bands]
+        texts, bands = texts[thin], bands[thin]
+    yield mix((bands * len(RARE) + group).astype(np.uint64)), texts
+
+
 def shingle_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """doc_id, n_shingles and set_id (equal for equal sets) of every document."""
+    """doc_id, n_shingles and set_id (equal for equal sets) of every document.
+
+    The first document of every few megabytes also lists which shingles are ``frequent`` there, and in how many ``texts``.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, borders = encoded(batch.column("text"))
             for a, b in slices(borders):
-                _, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
-                yield pa.record_batch([batch.column("doc_id")[a:b], pa.array(np.diff(limits)), pa.array(ids.view(np.int64))], ["doc_id", "n_shingles", "set_id"])
+                shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
+                values, texts = np.unique(shingles, return_counts=True)
+                often = texts >= max(2, (b - a) / COMMON)
+                lists = (pa.array([x[often].view(np.int64), *[None] * (b - a - 1)], pa.list_(pa.int64())) for x in (values, texts))
+                yield pa.record_batch([batch.column("doc_id")[a:b], pa.array(np.diff(limits)), pa.array(ids.view(np.int64)), *lists],
+                                      ["doc_id", "n_shingles", "set_id", "frequent", "texts"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        describe, "doc_id long, n_shingles long, set_id long, frequent array<long>, texts array<long>")
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that more than one text in ``COMMON`` has, sorted: at most ``COMMON`` times the mean size of a set.
+
+    Few enough for every task to hold. A shingle missed here for being rare in most places costs time, not links.
+    """
+    least = sets.count() / COMMON
+    counts = sets.select(F.inline(F.arrays_zip("frequent", "texts"))).groupBy("frequent").agg(F.sum("texts").alias("texts"))
+    found = counts.where(F.col("texts") > least).select("frequent").toArrow()["frequent"]
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
-def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
+def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarray) -> DataFrame:
     """company_id and set_id: every company of different sets that share a signature, each company once.
 
     Signatures are exchanged as packed arrays, a few for each bucket; equal sets of a batch send one. Alike sets
@@ -145,7 +192,7 @@ def shared_signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
             parts, waiting = [], 0
             for a, b in slices(borders):
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
-                signatures, owners = likeness.signatures(shingles, limits)
+                signatures, owners = likeness.signatures(shingles, limits, common)
                 once = np.zeros(len(ids), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
                 kept = once[owners]
@@ -230,7 +277,7 @@ def linked(percent: int):
 
 def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame | None:
     """node (set_id) and component of every set that links with a different one; None if there is none."""
-    companies = reusable(shared_signatures(documents, likeness))
+    companies = reusable(shared_signatures(documents, likeness, common_shingles(sets)))
     sizes = companies.groupBy("company_id").agg(F.count("*").alias("size"))
     company = companies.join(sizes, "company_id").groupBy("set_id").agg(F.sum("size").alias("company"))
     company = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")).join(company, "set_id"))
