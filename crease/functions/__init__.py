@@ -1,6 +1,7 @@
 """Column expressions shared by cleansing, validation and statistics."""
 
 from crease.functions.columns import (
+    MAX_ALIAS_RULES,
     canonical_teams,
     is_known_team,
     match_margin,
@@ -17,6 +18,7 @@ from crease.functions.columns import (
 )
 
 __all__ = [
+    "MAX_ALIAS_RULES",
     "canonical_teams",
     "is_known_team",
     "match_margin",

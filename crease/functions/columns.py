@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crease import rules
 
-# An alias table larger than this is a configuration error, not data.
+# Up to this many alias rules travel as one value; beyond it, callers join the alias table.
 MAX_ALIAS_RULES = 10_000
 
 

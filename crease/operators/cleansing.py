@@ -3,16 +3,21 @@
 Matches: typed columns (day, season year, whole margin, roster arrays), recoded results,
 franchise names folded to canonical names in every text column, and only matches whose two
 teams, toss winner and winner are all known canonical teams kept. Deliveries: balls lacking
-a required field dropped, nothing recoded. All steps are narrow (no shuffle).
+a required field dropped, nothing recoded. All steps are narrow (no shuffle), unless the alias
+table is too large to travel with every task; then it is joined.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease import rules
 from crease.functions import (
+    MAX_ALIAS_RULES,
     canonical_teams,
     is_known_team,
     match_day,
@@ -23,6 +28,7 @@ from crease.functions import (
     season_year,
     team_alias_map,
 )
+from crease.operators.joins import has_at_most
 from crease.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
 
 KEPT = "_kept"
@@ -35,22 +41,37 @@ def bind_by_position(df: DataFrame, names) -> DataFrame:
     return df.toDF(*names)
 
 
-def canonicalize_teams(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Fold raw franchise names to canonical names in every string match column (whole cells only)."""
-    return replace_whole_cells(raw, team_alias_map(aliases), MATCH_COLUMNS)
+def few_rules(aliases: DataFrame) -> bool:
+    """Whether the alias table is small enough to travel as one value instead of being joined."""
+    return has_at_most(aliases, MAX_ALIAS_RULES)
 
 
-def known_teams_condition(df: DataFrame, aliases: DataFrame, fields=rules.TEAM_FIELDS) -> Column:
-    names = canonical_teams(aliases)
-    cond = F.lit(True)
+def canonicalize_teams(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Fold raw franchise names to canonical names in every string match column (whole cells only)."""
+    if few_rules(aliases):
+        return replace_whole_cells(raw, team_alias_map(aliases), MATCH_COLUMNS)
+    folded = raw
+    for c in (f.name for f in raw.schema.fields if f.name in MATCH_COLUMNS and f.dataType.simpleString() == "string"):
+        names = aliases.select(F.col("raw_name").alias(c), F.col("canonical").alias("_canonical"))
+        folded = folded.join(names, c, "left").withColumn(c, F.coalesce("_canonical", c)).drop("_canonical")
+    return folded.select(raw.columns)
+
+
+def flag_known_teams(df: DataFrame, aliases: DataFrame, fields=rules.TEAM_FIELDS) -> DataFrame:
+    """``df`` plus a boolean ``_kept`` column: whether all ``fields`` hold canonical names."""
+    if few_rules(aliases):
+        names = canonical_teams(aliases)
+        return df.withColumn(KEPT, reduce(and_, [is_known_team(F.col(c), names) for c in fields]))
+    flagged = df.withColumn(KEPT, F.lit(True))
     for c in fields:
-        cond = cond & is_known_team(F.col(c), names)
-    return cond
+        names = aliases.select(F.col("canonical").alias(c)).distinct().withColumn("_known", F.lit(True))
+        flagged = flagged.join(names, c, "left").withColumn(KEPT, F.col(KEPT) & F.col("_known").isNotNull()).drop("_known")
+    return flagged.select(*df.columns, KEPT)
 
 
 def keep_known_teams(canonical: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keep rows whose team1, team2, toss_winner and winning_team are all canonical names."""
-    return canonical.where(known_teams_condition(canonical, aliases))
+    return flag_known_teams(canonical, aliases).where(F.col(KEPT)).drop(KEPT)
 
 
 def typed_matches(raw: DataFrame) -> DataFrame:
@@ -72,7 +93,7 @@ def typed_matches(raw: DataFrame) -> DataFrame:
 def flag_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed, canonically named matches plus a boolean ``_kept`` column (cleansing verdict)."""
     canonical = canonicalize_teams(typed_matches(raw), aliases)
-    return canonical.withColumn(KEPT, known_teams_condition(canonical, aliases))
+    return flag_known_teams(canonical, aliases)
 
 
 def clean_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -100,7 +121,7 @@ def cleansing_audit(raw_matches: DataFrame, aliases: DataFrame, raw_deliveries:
     """Row counts before and after cleansing, each dataset counted in a single pass."""
     canonical = canonicalize_teams(raw_matches, aliases)
     matches = (
-        canonical.select(known_teams_condition(canonical, aliases).alias(KEPT))
+        flag_known_teams(canonical, aliases)
         .agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col(KEPT)).alias("rows_after"))
         .select(F.lit("matches").alias("dataset"), "rows_before", "rows_after")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crease import rules
 from crease.config import reusable
-from crease.functions import canonical_teams, team_alias_map
 from crease.operators.cleansing import KEPT, flag_matches
 from crease.operators.joins import join_dimension, small_side
 
@@ -103,12 +102,9 @@ def delivery_domain_violations(raw: DataFrame) -> DataFrame:
 def unknown_team_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Team-name cells that are neither a raw alias nor a canonical name, per column.
 
-    The naming rules travel as one size-guarded value (no join); cells are counted with
-    map-side combine.
+    Each distinct cell is counted first, so the join with the naming rules sees few rows.
     """
-    alias_map, canonical = team_alias_map(aliases), canonical_teams(aliases)
     cells = F.array(*[F.struct(F.col(c).alias("name"), F.lit(c).alias("column")) for c in rules.TEAM_FIELDS])
     names = raw.select(F.inline(cells)).where(F.col("name").isNotNull())
-    unknown = names.where(~F.array_contains(F.map_keys(alias_map), F.col("name"))
-                          & ~F.array_contains(canonical, F.col("name")))
-    return unknown.groupBy("name", "column").agg(F.count(F.lit(1)).alias("rows"))
+    known = aliases.select(F.explode(F.array("raw_name", "canonical")).alias("name"))
+    return names.groupBy("name", "column").agg(F.count(F.lit(1)).alias("rows")).join(known, "name", "left_anti")

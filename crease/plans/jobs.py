@@ -18,7 +18,7 @@ from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
 from crease.sources import landing
 from crease.sources.lake import read_lake_or_empty
-from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views
+from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views, table_pattern
 from crease.streaming import batting as batting_stream
 from crease.streaming import landing as landing_stream
 
@@ -375,7 +375,7 @@ def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting runs per season kept by a stream over ball_rows; the result after it drains."""
     root = run_dir(spark, "batting_stream")
-    stream = batting_stream.delivery_stream(spark, data_dir, f"{BALL_ROWS}.parquet")
+    stream = batting_stream.delivery_stream(spark, table_pattern(data_dir, BALL_ROWS))
     query = batting_stream.run_batting_totals(stream, _clean_matches(spark, data_dir), f"{root}/result",
                                               f"{root}/checkpoint")
     query.awaitTermination()
@@ -385,7 +385,7 @@ def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files ingested by a stream into a fresh lake; the per-file outcome after it drains."""
     root = run_dir(spark, "landing_stream")
-    stream = landing_stream.landing_stream(spark, data_dir, f"{LANDING_FILES}.parquet")
+    stream = landing_stream.landing_stream(spark, table_pattern(data_dir, LANDING_FILES))
     query = landing_stream.run_landing_ingest(stream, _aliases(spark, data_dir), f"{root}/lake",
                                               f"{root}/checkpoint")
     query.awaitTermination()

@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that matches only this table. Streams accept it whether the table is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet input table ``<data_dir>/<name>.parquet`` with its stored schema."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -205,3 +205,22 @@ def test_merge_touches_only_incoming_buckets(spark, scratch, mid_dir):
     after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "id_bucket=*"))}
     assert any(after.get(p) == t for p, t in before.items())
     assert same_rows(spark.read.parquet(path).select(*CLEAN_MATCH.names), jobs.upsert_landed_matches(spark, mid_dir))
+
+
+def test_long_alias_table_gives_the_same_answers(spark, small_dir):
+    raw, aliases = (read_table(spark, small_dir, t) for t in ("match_rows", "team_aliases"))
+    unused = spark.range(10_001).selectExpr("concat('Unused ', id) AS raw_name", "concat('U', id % 50) AS canonical")
+    many = aliases.select("raw_name", "canonical").unionByName(unused)
+    few, joined = (cleansing.clean_matches(raw, a) for a in (aliases, many))
+    assert joined.schema == few.schema
+    assert few.count() > 0
+    assert few.exceptAll(joined).isEmpty() and joined.exceptAll(few).isEmpty()
+
+
+def test_streams_read_tables_of_several_part_files(spark, scratch, small_dir):
+    folder = f"{scratch}/parts-{uuid.uuid4().hex}"
+    for name in ("match_rows", "ball_rows", "team_aliases", "landing_files"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    streamed, batch = jobs.streaming_batting_totals(spark, folder), jobs.batting_season_stats(spark, small_dir)
+    assert sorted(map(tuple, streamed.select(sorted(batch.columns)).collect())) == sorted(map(tuple, batch.select(sorted(batch.columns)).collect()))
+    assert jobs.landing_stream_ingest(spark, folder).count() == jobs.landing_stream_ingest(spark, small_dir).count() > 0
