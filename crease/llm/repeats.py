@@ -279,8 +279,8 @@ def merged_spans(rows: pa.Table) -> pa.Table:
     order, shared = merge_runs([(r["prefixes"], [s.tobytes() for s in rows]) for r, rows in zip(runs, suffixes, strict=True)])
     joined = lambda f: np.concatenate([r[f] for r in runs])[order]
     texts, places, least, most = (joined(f) for f in ("texts", "places", "least", "most"))
-    once = np.zeros(len(order), bool)  # copies of a text send the same suffixes
-    once[np.unique(np.stack([texts, places]), axis=1, return_index=True)[1]] = True
+    once = np.zeros(len(order), bool)  # copies of a text send the same suffixes; two segments send an anchor with different strings
+    once[np.unique(np.stack([texts, places, least, most]), axis=1, return_index=True)[1]] = True
     kept = np.flatnonzero(once)
     since = np.minimum.accumulate(shared) if not len(kept) else np.minimum.reduceat(shared, np.concatenate([[0], kept[:-1] + 1]))
     low, high = repeated_strings(np.concatenate(suffixes)[order[kept]], since, least[kept], most[kept])

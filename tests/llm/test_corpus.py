@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crease.llm import archives, decontamination, language_model, languages, merkle, packing, quality, repeats, similarity
@@ -59,6 +60,36 @@ def test_repeated_strings(table, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+class InProcess:
+    """Stands for a table, and gives the function that its tasks would run."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+def test_repeats_across_segments_of_long_texts(monkeypatch):
+    monkeypatch.setattr(repeats, "SEGMENT", 1000)
+    rng = random.Random(6)
+    long = "".join(rng.choices("abcdefghijklmnop", k=60_300))
+    passages = [long[k - rng.randint(50, 350):k + rng.randint(210, 350)] for k in range(1000, 60_000, 1000)]
+    texts = [long, "".join(p + "".join(rng.choices("qrstuvwxyz", k=250)) for p in passages)]
+    rows = []
+    for key, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        places = repeats.anchors(data, np.array([0, len(data)]))[0]
+        batch = pa.record_batch([pa.array([key]), pa.array([text]), pa.array([places])], ["text_key", "text", "places"])
+        rows += repeats.sorted_runs(InProcess(), 1)(iter([batch]))
+    covered = {(s["text_key"], i) for s in repeats.merged_spans(pa.Table.from_batches(rows)).to_pylist() for i in range(s["start"], s["stop"])}
+    starts: dict[str, int] = {}
+    for text in texts:
+        for i in range(len(text) - 199):
+            starts[text[i:i + 200]] = starts.get(text[i:i + 200], 0) + 1
+    assert covered == {(key, j) for key, text in enumerate(texts) for i in range(len(text) - 199) if starts[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+
+
 def test_runs_merge_as_sorted():
     rng = np.random.default_rng(1)
     runs = [np.array(sorted(map(bytes, rng.integers(0, 2, (n, repeats.WIDTH), dtype=np.uint8) * (np.arange(repeats.WIDTH) < 9)))) for n in (1, 7, 0, 12, 5)]
