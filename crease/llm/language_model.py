@@ -1,9 +1,9 @@
 """Log probability of texts under a hashed maximum-entropy model with class-factored softmax.
 
 A token's probability is that of its class, given the tokens before it, times that of the token within
-its class. Classes are clusters of spellings that keep company in documents. The first factor is
+its class. Classes are clusters of spellings that keep company in the training texts. The first factor is
 a softmax over hashed features of the context: the token before, the pair before, and, skipping one or
-two, the tokens further back. The second is the softmax whose only feature is the token itself; its
+two, the tokens further back. The more training tokens, the more features tell pairs apart. The second is the softmax whose only feature is the token itself; its
 maximum-entropy weights are the logarithms of the token's counts, with one added for tokens never seen.
 
 The features are trained by distributed gradient steps: tasks start from common weights, each steps
@@ -15,6 +15,7 @@ tokens once, and gets back, for each of its texts, the sum over tokens of what t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ from crease.llm.languages import clusters
 SPELLINGS = 4096
 END, START = SPELLINGS, SPELLINGS + 1
 END_HASH = np.uint64(0x51ED270B0929F9D5)
-PAIRS = 16384
+LEAST_PAIRS = 16384
 CLASSES = 24  # the last one holds only the end of a text
-TABLES = np.cumsum([0, SPELLINGS + 2, SPELLINGS + 2, SPELLINGS + 2, PAIRS])
-PARTS = 16
+TABLES = np.arange(4) * (SPELLINGS + 2)  # first rows of the weights for one, two and three tokens before, and for pairs
+PART_ROWS = 2048
+SIGNS = 64
 STEP_TOKENS = 1 << 15
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 SENT = "bucket int, batch long, words binary, kinds binary, learned binary, times binary, texts binary, doc_id array<long>, n_tokens array<long>, context array<double>, classes array<long>"
@@ -51,12 +53,17 @@ def tokens(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, counts[1:], END_HASH), np.insert(spelling, counts[1:], END), counts + np.arange(len(counts))
 
 
-def contexts(spelling: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: one before, two before, three before, and the pair before."""
+def pair_features(train_tokens: int) -> int:
+    """Features for pairs of tokens: as the square root of the training tokens, so that a task can always hold the weights."""
+    return max(LEAST_PAIRS, 4 * isqrt(train_tokens))
+
+
+def contexts(spelling: np.ndarray, borders: np.ndarray, rows: int) -> np.ndarray:
+    """Which of the weight table's rows each token uses: one before, two before, three before, and the pair before."""
     place = np.arange(len(spelling)) - np.repeat(borders[:-1], np.diff(borders))
     back = [np.where(place >= k, np.concatenate([np.zeros(min(k, len(spelling)), np.int64), spelling[:-k]]), START) for k in (1, 2, 3)]
-    pair = (mix((back[0] * (SPELLINGS + 2) + back[1]).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
-    return np.stack([*back, pair]) + TABLES[:-1, None]
+    pair = (mix((back[0] * (SPELLINGS + 2) + back[1]).astype(np.uint64)) % np.uint64(rows - TABLES[-1])).astype(np.int64)
+    return np.stack([*back, pair]) + TABLES[:, None]
 
 
 def class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -81,18 +88,47 @@ def step(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: n
         weights[used] -= rate * np.add.reduceat(slope[order], starts, axis=0) / np.sqrt(seen[used])[:, None]
 
 
-def fit_classes(texts: list[str]) -> np.ndarray:
-    """The class of each spelling, by k-means over the sample texts it occurs in."""
-    data, borders = encoded(pa.array(texts, pa.string()))
-    _, spelling, limits = tokens(data, borders)
-    text = np.repeat(np.arange(len(texts)), np.diff(limits))
-    signs = np.random.default_rng(3).choice([-1.0, 1.0], (len(texts), 64))
-    company = np.zeros((SPELLINGS + 2, 64))
-    cells, times = np.unique(spelling * max(len(texts), 1) + text, return_counts=True)
-    np.add.at(company, cells // max(len(texts), 1), np.sqrt(times)[:, None] * signs[cells % max(len(texts), 1)])
-    company /= np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-12)
-    centres = clusters(company[:SPELLINGS], CLASSES - 1)
-    return np.append((company[:SPELLINGS] @ centres.T).argmax(1), [CLASSES - 1, CLASSES - 1]).astype(np.uint8)
+def company(documents: DataFrame) -> np.ndarray:
+    """For each spelling, its place among all texts and, in the last column, how often it occurs.
+
+    Every text has 64 random signs. A spelling's place is the sum of the signs of its texts, each times the root of
+    how often it occurs there, so spellings of the same texts lie in the same direction. Sums are whole numbers,
+    equal however the texts are dealt out.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SPELLINGS + 2, SIGNS + 1), np.int64)
+        for batch in batches:
+            data, borders = encoded(batch.column("text"))
+            marks = batch.column("mark").to_numpy()
+            for a, b in slices(borders):
+                _, spelling, limits = tokens(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
+                signs = 1 - 2 * ((marks[a:b, None] >> np.arange(SIGNS)) & 1).astype(np.int32)
+                total[:, -1] += np.bincount(spelling, minlength=len(total))
+                cells, times = np.unique(spelling * (b - a) + np.repeat(np.arange(b - a), np.diff(limits)), return_counts=True)
+                own, text, weight = cells // (b - a), cells % (b - a), np.rint(16 * np.sqrt(times)).astype(np.int32)
+                for k in range(0, len(cells), STEP_TOKENS):
+                    part = slice(k, k + STEP_TOKENS)
+                    starts = np.flatnonzero(np.concatenate([[True], np.diff(own[part]) > 0]))
+                    total[own[part][starts], :-1] += np.add.reduceat(weight[part, None] * signs[text[part]], starts, axis=0)
+        if total.any():
+            parts = np.array_split(total, -(-len(total) // PART_ROWS))
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "sums"])
+
+    def unite(key: tuple[pa.Scalar, ...], tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(x.as_buffer(), np.int64) for table in tables for x in table["sums"])
+        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "sums"])
+
+    rows = (documents.select("text", F.xxhash64("doc_id", "text").alias("mark")).mapInArrow(add, "part int, sums binary")
+            .groupBy("part").applyInArrow(unite, "part int, sums binary").collect())
+    return np.concatenate([np.frombuffer(r.sums, np.int64) for r in sorted(rows)] or [np.zeros((SPELLINGS + 2) * (SIGNS + 1), np.int64)]).reshape(-1, SIGNS + 1)
+
+
+def fit_classes(places: np.ndarray) -> np.ndarray:
+    """The class of each spelling, by k-means over their directions; spellings without texts are in the first."""
+    directions = places[:SPELLINGS] / np.maximum(np.linalg.norm(places[:SPELLINGS], axis=1, keepdims=True), 1e-12)
+    centres = clusters(directions, CLASSES - 1)
+    return np.append((directions @ centres.T).argmax(1), [CLASSES - 1, CLASSES - 1]).astype(np.uint8)
 
 
 def train(documents: DataFrame, classes: np.ndarray, weights: np.ndarray, rate: float = 0.3) -> np.ndarray:
@@ -104,13 +140,14 @@ def train(documents: DataFrame, classes: np.ndarray, weights: np.ndarray, rate:
             data, borders = encoded(batch.column("text"))
             for a, b in slices(borders):
                 _, spelling, limits = tokens(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
-                features, wanted = contexts(spelling, limits), classes[spelling]
+                features, wanted = contexts(spelling, limits, len(weights)), classes[spelling]
                 for k in range(0, len(wanted), STEP_TOKENS):
                     step(own, seen, features[:, k:k + STEP_TOKENS], wanted[k:k + STEP_TOKENS], rate)
                 used = True
         if used:
-            moved = [(w * s[:, None]).astype(np.float32).tobytes() for w, s in zip(np.array_split(own, PARTS), np.array_split(seen, PARTS), strict=True)]
-            yield pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array(moved, pa.binary()), pa.array([s.tobytes() for s in np.array_split(seen, PARTS)], pa.binary())], ["part", "weights", "seen"])
+            parts = -(-len(own) // PART_ROWS)
+            moved = [(w * s[:, None]).astype(np.float32).tobytes() for w, s in zip(np.array_split(own, parts), np.array_split(seen, parts), strict=True)]
+            yield pa.record_batch([pa.array(range(parts), pa.int32()), pa.array(moved, pa.binary()), pa.array([s.tobytes() for s in np.array_split(seen, parts)], pa.binary())], ["part", "weights", "seen"])
 
     def average(key: tuple[pa.Scalar, ...], tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = seen = 0.0
@@ -135,7 +172,7 @@ def _sender(classes: np.ndarray, weights: np.ndarray, buckets: int):
             parts, sizes, context, histogram = [], [], [], []
             for a, b in slices(borders):
                 hashes, spelling, limits = tokens(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
-                features, kinds = contexts(spelling, limits), classes[spelling]
+                features, kinds = contexts(spelling, limits, len(weights)), classes[spelling]
                 chances = np.concatenate([class_chances(weights, features[:, k:k + STEP_TOKENS])[np.arange(len(kinds[k:k + STEP_TOKENS])), kinds[k:k + STEP_TOKENS]]
                                           for k in range(0, len(kinds), STEP_TOKENS)])
                 text = np.repeat(np.arange(a, b), np.diff(limits))
@@ -188,19 +225,18 @@ def _counted(rows: pa.Table) -> pa.Table:
                      once(np.bincount(kind, counts, CLASSES)), once(np.bincount(kind, counts > 0, CLASSES))], [c.split()[0] for c in KNOWN.split(", ")])
 
 
-def log_probabilities(documents: DataFrame, learn: Column, sample_rows: int = 1_500, sample_bytes: int = 32_768) -> DataFrame:
+def log_probabilities(documents: DataFrame, learn: Column) -> DataFrame:
     """Score every document with a model of those that ``learn`` allows.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (unigrams with one added) and
     score, both as log10 of the text's probability. Null text is empty and has only its end. Repeated rows are scored
-    each. The classes alone are fitted on a bounded sample; weights and counts come from all training documents.
+    each. Classes, weights and counts all come from all training documents.
     """
     docs = documents.withColumn("learned", F.coalesce(learn, F.lit(False))).select(F.col("doc_id").cast("long"), "text", "learned")
     training = docs.where("learned")
-    drawn = training.where(F.octet_length("text") <= sample_bytes).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = sorted(r.text for r in training.join(F.broadcast(drawn), "doc_id").where(F.octet_length("text") <= sample_bytes).select("text").collect())
-    classes = fit_classes(sample)
-    weights = np.zeros((TABLES[-1], CLASSES), np.float32)
+    places = company(training)
+    classes = fit_classes(places[:, :-1])
+    weights = np.zeros((TABLES[-1] + pair_features(int(places[:, -1].sum())), CLASSES), np.float32)
     for half in (0, 1):
         weights = train(training.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == half), classes, weights)
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

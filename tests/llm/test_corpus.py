@@ -163,6 +163,26 @@ def test_language_model(table, empty):
     assert language_model.log_probabilities(empty, F.lit(True)).count() == 0
 
 
+def test_token_classes_come_from_every_training_text(spark):
+    rng = random.Random(8)
+    speak = lambda letters, count: " ".join("".join(rng.choices(letters, k=4)) for _ in range(count))
+    groups = {"abcd": 50, "klmn": 9_000, "wxyz": 9_000}  # few words in short texts, or many in long ones
+    rows = [(i, speak(letters, count)) for i, (letters, count) in enumerate(list(groups.items()) * 6)]
+    places = language_model.company(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert places[:, -1].sum() == sum(len(t.split()) + 1 for _, t in rows)
+    classes, usual = language_model.fit_classes(places[:, :-1]), set()
+    for letters in groups:
+        data = np.frombuffer(speak(letters, 900).encode(), np.uint8)
+        spelling = language_model.tokens(data, np.array([0, len(data)]))[1][:-1]
+        usual.add(np.bincount(classes[spelling]).argmax())
+    assert len(usual) == len(groups)
+
+
+def test_context_features_grow_with_the_corpus():
+    sizes = [language_model.pair_features(n) for n in (0, 10**8, 10**10, 10**12)]
+    assert sizes == sorted(set(sizes))
+
+
 def test_archives(spark, tmp_path):
     page = "<p>é</p>" * 20
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "x", "short"), (4, "x", "short"), (5, "x", None), (6, "x", "line\r\n\r\nline"), (0, "y", page)]
