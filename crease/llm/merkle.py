@@ -7,7 +7,8 @@ texts. Unequal trees are compared from the top: equal branches are passed over w
 branches that differ are opened, down to the passages that were edited.
 
 A fingerprint is a string: the root, then each section as ``/digest``, each of its paragraphs as
-``-digest`` and each passage as eight hexadecimal digits.
+``-digest`` and each passage as eight hexadecimal digits. A short text may be a single passage, so
+``~`` and the digests of its smallest parts, a word or a few each, follow; two short texts are likened by these.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE = re.compile(r"[^\n]{1,128}(?<=[.!?] )|[^\n]{1,128}")
+SHORT = 512
+# Up to two small words and the one after them. The first three characters stand alone: they outlast an edit of the last quarter in any text.
+WORDS = re.compile(r"\A[\w\W]{1,3}|\W{0,8}(?:\w{1,3}\W{1,8}){0,2}\w{1,8}\W{0,8}|\W{1,8}")
 SECTION_ENDS = 4  # one paragraph in so many ends a section
 COMPARISON = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
@@ -46,7 +50,8 @@ def fingerprint(text: str) -> str:
             body = "".join(paragraphs)
             sections.append(f"/{_digest(body.encode(), 8)}{body}")
             paragraphs = []
-    return root.hexdigest() + "".join(sections)
+    words = "~" + "".join([_digest(w.encode()) for w in WORDS.findall(text)]) if len(text) <= SHORT else ""
+    return root.hexdigest() + "".join(sections) + words
 
 
 def _branches(tree: str, mark: str) -> Counter[str]:
@@ -67,12 +72,16 @@ def _passages(paragraphs: Counter[str]) -> Counter[str]:
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of passages that two fingerprints have in common: 1 for equal texts, 0 if none is.
+    """The share of passages, or words of two short texts, that fingerprints have in common: 1 for equal texts, 0 if none is.
 
     Two texts without any passage, such as empty ones, are alike only if they are equal.
     """
     if one[:64] == other[:64]:
         return 1.0
+    (one, short, words), (other, also_short, other_words) = one.partition("~"), other.partition("~")
+    if short and also_short:
+        groups = [Counter(w[at:at + 8] for at in range(0, len(w), 8)) for w in (words, other_words)]
+        return 1 - sum(sum(side.values()) for side in differing(*groups)) / sum(sum(g.values()) for g in groups)
     passages = sum(sum((len(p) - 8) // 8 for p in s[16:].split("-")[1:]) for t in (one, other) for s in t.split("/")[1:])
     if not passages:
         return 0.0

@@ -150,6 +150,14 @@ def test_fingerprints(table, empty):
     assert merkle.compare_neighbours(empty).count() == 0
 
 
+def test_short_texts_keep_what_an_edit_leaves():
+    rng = random.Random(3)
+    for count in range(1, 120):
+        text, following = f"abcd{words(rng, count)}", words(rng, 120)
+        tree = merkle.fingerprint(text)
+        assert merkle.likeness(tree, merkle.fingerprint(merkle.edited(text, following))) > max(0.2, merkle.likeness(tree, merkle.fingerprint(following)))
+
+
 def test_language_model(table, empty):
     counts: dict = {}
     for row in table.where("doc_id % 3 != 0").collect():
