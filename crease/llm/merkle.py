@@ -1,7 +1,8 @@
-"""Document fingerprints: Merkle trees over passages, paragraphs and sections.
+"""Document fingerprints: trees of digests over passages, paragraphs and sections.
 
 The leaves are digests of passages (a sentence or so, never across a line break). A paragraph's
-digest covers its passages, a section's its paragraphs, the root's its sections. Sections end after
+digest is that of its line, and a section's is made from the digests of its paragraphs and passages. The
+root is a SHA-256 of the whole text, as the short digests below it could collide. Sections end after
 paragraphs whose digest says so, so an insertion moves no later border. Equal roots mean equal
 texts. Unequal trees are compared from the top: equal branches are passed over whole, and only
 branches that differ are opened, down to the passages that were edited.
@@ -36,7 +37,7 @@ def _digest(data: bytes, size: int = 4) -> str:
 
 
 def fingerprint(text: str) -> str:
-    """The tree of a text as a string; the root is the SHA-256 of the text's size and its sections' digests."""
+    """The tree of a text as a string; the root is the SHA-256 of the text's size and its lines."""
     sections, paragraphs = [], []
     root = sha256(str(len(text)).encode())
     lines = text.split("\n")
