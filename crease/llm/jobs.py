@@ -11,13 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.config import run_dir
-from crease.llm import archives, decontamination, language_model, languages, merkle, packing, quality, repeats, similarity
+from crease.config import reusable, run_dir
+from crease.llm import archives, byte_tokens, decontamination, language_model, languages, merkle, packing, quality, repeats, similarity, token_alignment
 from crease.sources.tables import read_table
 
 GOOD_SCORE = 0.3
 
 
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(folds: int) -> Column:
     """Which of ``folds`` parts a document belongs to: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -80,3 +85,26 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     return language_model.log_probabilities(documents, fold(7) != 2).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level tokens and decoded again, a digest of each."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    tokens = byte_tokens.with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_tokens.with_decoded(tokens, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level tokens aligned with its sentence pieces, and how common their links are."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.with_alignment(documents, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    count = lambda field: F.size(f"aligned.{field}").cast("long")
+    linked = aligned.select(
+        F.col("doc_id").cast("long"), count("a").alias("n_a"), count("b").alias("n_b"), count("a_cuts").alias("n_groups"),
+        token_alignment.groups_text("aligned").alias("groups"), token_alignment.links("aligned").alias("links"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = reusable(linked.withColumn("groups_sha256", digest).drop("groups"))
+    return token_alignment.with_link_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
