@@ -100,11 +100,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's byte-level tokens aligned with its sentence pieces, and how common their links are."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     aligned = token_alignment.with_alignment(documents, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
-    count = lambda field: F.size(f"aligned.{field}").cast("long")
-    linked = aligned.select(
-        F.col("doc_id").cast("long"), count("a").alias("n_a"), count("b").alias("n_b"), count("a_cuts").alias("n_groups"),
-        token_alignment.groups_text("aligned").alias("groups"), token_alignment.links("aligned").alias("links"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    stored = reusable(linked.withColumn("groups_sha256", digest).drop("groups"))
+    stored = reusable(aligned.select(F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")))
     return token_alignment.with_link_counts(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -12,6 +12,7 @@ corpus-wide counts of links stay small enough to go to every task.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -20,18 +21,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.arrays import encoded, slices
-from crease.llm.byte_tokens import SPLIT_PATTERN, lists, parts
+from crease.llm.byte_tokens import SPLIT_PATTERN
 
-# No token of either vocabulary goes on past a space that follows something else. Text must follow the space:
-# B's model sets no space before an empty part.
-BEFORE_SPACE = re.compile(r"\S(?= [\s\S])")
+# No token of either vocabulary goes on past a space between other characters, so words are tokenized by themselves.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+REMEMBERED, LONGEST = 500_000, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -71,17 +71,42 @@ def piece_level(path: str) -> Vocabulary:
     return Vocabulary(model, tokens, np.array([*map(len, tokens)]))
 
 
-def tokenized(text: str, a: Vocabulary, b: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a space and ``text`` in A and in B; none unless both give back exactly these bytes."""
-    ids_a, ids_b = [], []
-    for part in parts(" " + text, end=BEFORE_SPACE) if text else ():
-        of_a, of_b = a.tokenizer.encode_ordinary(part), b.tokenizer.encode(part[1:], num_threads=1)
-        whole = part.encode()
-        if b"".join(map(a.tokens.__getitem__, of_a)) != whole or b"".join(map(b.tokens.__getitem__, of_b)) != whole:
-            return np.empty(0, np.int32), np.empty(0, np.int32)
-        ids_a.append(np.array(of_a, np.int32))
-        ids_b.append(np.array(of_b, np.int32))
-    return np.concatenate([*ids_a, np.empty(0, np.int32)]), np.concatenate([*ids_b, np.empty(0, np.int32)])
+class Words:
+    """Token ids of words in A and B, as little-endian 32-bit numbers. A word seen before is not tokenized again."""
+
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self.a, self.b = a, b
+        self.of_a: dict[str, bytes] = {}
+        self.of_b: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Words that B does not give back exactly get no ids at all."""
+        for word, of_b in zip(words, self.b.tokenizer.encode(words, num_threads=1), strict=True):
+            same = b"".join(map(self.b.tokens.__getitem__, of_b)) == b" " + word.encode()
+            self.of_a[word] = np.array(self.a.tokenizer.encode_ordinary(" " + word) if same else [], "<i4").tobytes()
+            self.of_b[word] = np.array(of_b if same else [], "<i4").tobytes()
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of a space and each text in A and in B; none unless both give back exactly these bytes."""
+        if len(self.of_a) > REMEMBERED:
+            self.of_a.clear()
+            self.of_b.clear()
+        split = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
+        new = list(set().union(*split).difference(self.of_a))
+        self.learn(new)
+        for text, words in zip(texts, split, strict=True):
+            ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for known in (self.of_a, self.of_b)]
+            whole = not words or self.a.lengths[ids[0]].sum() == len(text.encode()) + 1
+            yield tuple(ids) if whole else (ids[0][:0], ids[1][:0])
+        for word in new:
+            if len(word) > LONGEST:
+                del self.of_a[word], self.of_b[word]
+
+
+@cache
+def words_of(byte_level_path: str, piece_path: str) -> Words:
+    """The words that this process has met so far."""
+    return Words(byte_level(byte_level_path), piece_level(piece_path))
 
 
 def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -119,98 +144,85 @@ def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, borders: np.ndarray) ->
     return np.sort(np.concatenate(found))
 
 
-ALIGNED = "struct<a: array<int>, b: array<int>, a_cuts: array<int>, b_cuts: array<int>>"
-
+class Alignment(NamedTuple):
+    """Some texts' tokens. Groups end after the first ``cuts_a`` tokens of A and ``cuts_b`` of B, counted over all texts."""
 
-def align(texts: list[str], a: Vocabulary, b: Vocabulary) -> list[pa.ListArray]:
-    """The four columns of ``ALIGNED`` for some texts."""
-    ids_a, ids_b = zip(*(tokenized(text, a, b) for text in texts), strict=True)
-    borders_a, borders_b = (np.concatenate([[0], np.cumsum([len(i) for i in ids])]) for ids in (ids_a, ids_b))
-    ends_a, ends_b = np.cumsum(a.lengths[np.concatenate(ids_a)]), np.cumsum(b.lengths[np.concatenate(ids_b)])
-    cuts = shared_ends(ends_a, ends_b, borders_a)
-    partners = np.searchsorted(ends_b, ends_a[cuts])
-    per_text = np.searchsorted(cuts, borders_a)
-    counts = np.diff(per_text)
-    offsets = pa.array(per_text, pa.int32())
-    return [lists(list(ids_a)), lists(list(ids_b)),
-            pa.ListArray.from_arrays(offsets, pa.array(cuts + 1 - np.repeat(borders_a[:-1], counts), pa.int32())),
-            pa.ListArray.from_arrays(offsets, pa.array(partners + 1 - np.repeat(borders_b[:-1], counts), pa.int32()))]
+    ids_a: np.ndarray
+    ids_b: np.ndarray
+    cuts_a: np.ndarray
+    cuts_b: np.ndarray
+    borders: np.ndarray  # for each text border, the tokens of A, tokens of B and groups before it
 
 
-def with_alignment(documents: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
-    """Every row of ``documents`` with the two tokenizations of its ``text`` as ``aligned``.
-
-    ``a`` and ``b`` are the ids of a space and the text; group number i ends after the first ``a_cuts[i]`` of
-    the one and ``b_cuts[i]`` of the other. The names of special tokens are ordinary text. All four lists are
-    empty if the text is null or empty, or if a tokenization does not give back its bytes. Repeated rows stay;
-    no rows give none. A column named ``aligned`` is replaced, all others are kept.
-    """
-
-    @F.arrow_udf(ALIGNED)
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        a, b = byte_level(byte_level_path), piece_level(piece_path)
-        for texts in batches:
-            _, borders = encoded(texts)
-            made = [align([t or "" for t in texts[i:j].to_pylist()], a, b) for i, j in slices(borders)]
-            columns = [pa.concat_arrays([m[i] for m in made]) if made else lists([]) for i in range(4)]
-            yield pa.StructArray.from_arrays(columns, names=["a", "b", "a_cuts", "b_cuts"])
+def align(texts: list[str], words: Words) -> Alignment:
+    ids_a, ids_b = zip(*words(texts), strict=True)
+    before_a, before_b = (np.concatenate([[0], np.cumsum([*map(len, ids)])]) for ids in (ids_a, ids_b))
+    all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
+    ends_a, ends_b = np.cumsum(words.a.lengths[all_a]), np.cumsum(words.b.lengths[all_b])
+    cuts = shared_ends(ends_a, ends_b, before_a)
+    borders = np.stack([before_a, before_b, np.searchsorted(cuts, before_a)])
+    return Alignment(all_a, all_b, cuts + 1, np.searchsorted(ends_b, ends_a[cuts]) + 1, borders)
 
-    return documents.withColumn("aligned", aligned("text"))
 
+@cache
+def numerals(count: int) -> list[str]:
+    """Every id followed by each of the marks ``,|;``."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(count)]
 
-def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group, A before B."""
-    groups = np.arange(len(cuts_a))
-    of_a = np.repeat(groups, np.diff(cuts_a, prepend=0))
-    of_b = np.repeat(groups, np.diff(cuts_b, prepend=0))
-    words = np.empty(len(ids_a) + len(ids_b), object)
-    marks = np.full(len(words), ",", object)
-    words[np.arange(len(ids_a)) + np.append(0, cuts_b)[of_a]] = [*map(str, ids_a.tolist())]
-    words[np.arange(len(ids_b)) + cuts_a[of_b]] = [*map(str, ids_b.tolist())]
-    marks[cuts_a + np.append(0, cuts_b[:-1]) - 1] = "|"
-    marks[cuts_a + cuts_b - 1] = ";"
-    return "".join((words + marks).tolist())[:-1]
-
-
-def groups_text(aligned: str) -> Column:
-    """A column of alignments as text, groups in order; empty without tokens."""
-
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            columns = [rows.field(i) for i in range(4)]
-            yield pa.array([written_groups(*(c[i].values.to_numpy() for c in columns)) if len(columns[2][i]) else "" for i in range(len(rows))], pa.string())
-
-    return text(aligned)
 
+def written_groups(found: Alignment, ids: int = 2**16) -> list[str]:
+    """For each text its groups' ids, those of A before those of B: ``a1,a2|b1;a3|b2,b3``."""
+    of_a = np.repeat(np.arange(len(found.cuts_a)), np.diff(found.cuts_a, prepend=0))
+    of_b = np.repeat(np.arange(len(found.cuts_b)), np.diff(found.cuts_b, prepend=0))
+    order = np.empty(len(of_a) + len(of_b), np.int64)
+    order[np.arange(len(of_a)) + np.append(0, found.cuts_b)[of_a]] = found.ids_a
+    order[np.arange(len(of_b)) + found.cuts_a[of_b]] = found.ids_b
+    order[found.cuts_a + np.append(0, found.cuts_b[:-1]) - 1] += ids
+    order[found.cuts_a + found.cuts_b - 1] += 2 * ids
+    written = numerals(ids)
+    ends = found.borders[0] + found.borders[1]
+    return ["".join(map(written.__getitem__, order[first:last].tolist()))[:-1] for first, last in itertools.pairwise(ends.tolist())]
 
-LINKS = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 
+def linked_pairs(found: Alignment) -> pa.ListArray:
+    """For each text the different pairs of tokens that end together, with how often they do."""
+    row = np.repeat(np.arange(found.borders.shape[1] - 1), np.diff(found.borders[2]))
+    of_a, of_b = found.ids_a[found.cuts_a - 1].astype(np.int64), found.ids_b[found.cuts_b - 1]
+    pair = of_a << 32 | of_b
+    order = np.lexsort((pair, row))
+    row, pair = row[order], pair[order]
+    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0))
+    columns = [pair[new] >> 32, pair[new] & 0xFFFFFFFF, np.diff(new, append=len(row))]
+    pairs = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in columns], names=["a", "b", "n"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[new], np.arange(found.borders.shape[1])), pa.int32()), pairs)
 
-def linked_pairs(rows: pa.StructArray) -> pa.ListArray:
-    """For each alignment, the different pairs of tokens that end together, with how often they do."""
-    ids_a, ids_b, cuts_a, cuts_b = (rows.field(i) for i in range(4))
-    sizes = lambda values: pc.list_value_length(values).to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(rows)), sizes(cuts_a))
-    ends = []
-    for ids, cuts in ((ids_a, cuts_a), (ids_b, cuts_b)):
-        before = np.cumsum(sizes(ids)) - sizes(ids)
-        ends.append(ids.flatten().to_numpy()[cuts.flatten().to_numpy() - 1 + before[row]])
-    order = np.lexsort((*ends, row))
-    row, of_a, of_b = row[order], ends[0][order], ends[1][order]
-    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(of_a, prepend=-1) != 0) | (np.diff(of_b, prepend=-1) != 0))
-    pairs = pa.StructArray.from_arrays([pa.array(of_a[new]), pa.array(of_b[new]), pa.array(np.diff(new, append=len(row)), pa.int32())], fields=list(LINKS))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[new], np.arange(len(rows) + 1)), pa.int32()), pairs)
 
+ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "links": "array<struct<a: int, b: int, n: int>>"}
 
-def links(aligned: str) -> Column:
-    """The linked tokens in a column of alignments, as ``array<struct<a, b, n>>``."""
 
-    @F.arrow_udf("array<struct<a: int, b: int, n: int>>")
-    def pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(linked_pairs, batches)
+def with_alignment(documents: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
+    """Every row of ``documents`` with the alignment of the two tokenizations of a space and its ``text``.
 
-    return pairs(aligned)
+    Adds how many tokens of A and B (``n_a``, ``n_b``) and groups there are, the groups' ids as text
+    (``a1,a2|b1;a3|b2,b3``), and ``links``: the different pairs of tokens that end together, with how often they
+    do. The names of special tokens are ordinary text. A null or empty text, and one whose bytes a tokenization
+    does not give back, has no tokens. Repeated rows stay; no rows give none. Columns of these names are
+    replaced, all others are kept.
+    """
+    documents = documents.drop(*ADDED)
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = words_of(byte_level_path, piece_path)
+        for batch in batches:
+            _, borders = encoded(batch.column("text"))
+            for first, last in slices(borders):
+                part = batch.slice(first, last - first)
+                found = align([t or "" for t in part.column("text").to_pylist()], words)
+                yield pa.record_batch([*part.columns, *map(pa.array, np.diff(found.borders)), pa.array(written_groups(found), pa.string()),
+                                       linked_pairs(found)], [*part.schema.names, *ADDED])
+
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema] + [f"{name} {kind}" for name, kind in ADDED.items()]
+    return documents.mapInArrow(aligned, ", ".join(kinds))
 
 
 def with_link_counts(linked: DataFrame) -> DataFrame:

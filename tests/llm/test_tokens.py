@@ -5,16 +5,15 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-import numpy as np
 import pytest
 
 from crease.llm import byte_tokens, jobs, periodic, token_alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, BYTE_LEVEL, PIECES = (os.path.join(FOLDER, n) for n in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"))
-SCHEMA = "doc_id long, text string, token_ids string, aligned long, runs int, size long"
+SCHEMA = "doc_id long, text string, token_ids string, links long, runs int, size long"
 
 TEXTS = [None, "", " ", "\n\n  \n", "It's they'll  see;  well\x1cdone<|endoftext|></s>", "a" * 3000, "日本語、テキスト。" * 40, "▁ is no space", "<0x41> 🏏é",
          "one two " * 30 + "end", "one two " * 30 + "end", "x\ty\r\nz !!'s 12,345.67 " * 9, "�́ ​"]
@@ -51,46 +50,49 @@ def test_tokens_decode_to_the_same_text(table):
         assert row.token_ids == vocabulary.encode_ordinary(row.text or "")
 
 
-def plain_alignment(text, a, b):
-    """Ids in A and B, and how many of each precede every common end, from sets of ends."""
+def plain_alignment(text, words):
+    """Tokens in A and B as groups that end at every common end, found from sets of ends."""
+    a, b = words.a, words.b
     ids = a.tokenizer.encode_ordinary(" " + text), b.tokenizer.encode(text)
     if not text or any(b"".join(v.tokens[i] for i in found) != (" " + text).encode() for v, found in zip((a, b), ids)):
-        return [], [], [], []
-    ends = [list(accumulate(len(v.tokens[i]) for i in found)) for v, found in zip((a, b), ids)]
+        return []
+    ends = [[*accumulate(len(v.tokens[i]) for i in found)] for v, found in zip((a, b), ids)]
     shared = sorted(set(ends[0]) & set(ends[1]))
-    return *ids, [ends[0].index(e) + 1 for e in shared], [ends[1].index(e) + 1 for e in shared]
+    sides = [[found[i:j] for i, j in pairwise([0, *(of.index(e, n) + 1 for n, e in enumerate(shared))])] for found, of in zip(ids, ends)]
+    return list(zip(*sides, strict=True))
 
 
-def test_alignment(table, monkeypatch):
-    a, b = token_alignment.byte_level(BYTE_LEVEL), token_alignment.piece_level(PIECES)
+def written(groups):
+    return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+
+
+def test_alignment(table):
+    words = token_alignment.words_of(BYTE_LEVEL, PIECES)
     rows = token_alignment.with_alignment(table, BYTE_LEVEL, PIECES).collect()
-    assert len(rows) == len(TEXTS)
+    assert len(rows) == len(TEXTS) and {r.size for r in rows} == {3}
     for row in rows:
-        assert tuple(row.aligned) == plain_alignment(row.text or "", a, b)
+        groups = plain_alignment(row.text or "", words)
+        assert (row.groups, row.n_groups, row.n_b) == (written(groups), len(groups), sum(len(b) for _, b in groups))
     rng = random.Random(2)
-    texts = [mixed_text(rng, rng.randint(0, 200)) for _ in range(150)]
-    expected = [plain_alignment(text, a, b) for text in texts]
-    assert [*zip(*(c.to_pylist() for c in token_alignment.align(texts, a, b)))] == expected
-    monkeypatch.setattr(token_alignment, "parts", lambda text, end: byte_tokens.parts(text, 12, end))
-    assert [*zip(*(c.to_pylist() for c in token_alignment.align(texts, a, b)))] == expected
+    texts = [mixed_text(rng, rng.randint(0, 200)) for _ in range(600)]
+    assert token_alignment.written_groups(token_alignment.align(texts, words)) == [written(plain_alignment(t, words)) for t in texts]
 
 
 def test_special_names_are_ordinary_text():
-    a, b = token_alignment.byte_level(BYTE_LEVEL), token_alignment.piece_level(PIECES)
-    found = token_alignment.tokenized("<|endoftext|> <s></s><unk>", a, b)
-    assert all(map(len, found)) and 50256 not in found[0] and not {0, 1, 2} & set(found[1].tolist())
+    words = token_alignment.words_of(BYTE_LEVEL, PIECES)
+    of_a, of_b = next(words(["<|endoftext|> <s></s><unk>"]))
+    assert len(of_a) and 50256 not in of_a and len(of_b) and not {0, 1, 2} & set(of_b.tolist())
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_aligned_documents(spark, tables, request):
     folder = request.getfixturevalue(tables)
-    a, b = token_alignment.byte_level(BYTE_LEVEL), token_alignment.piece_level(PIECES)
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    words = token_alignment.words_of(BYTE_LEVEL, PIECES)
     linked, plain = [], []
-    for row in documents:
-        of_a, of_b, cuts_a, cuts_b = plain_alignment(row.text or "", a, b)
-        linked.append([(of_a[i - 1], of_b[j - 1]) for i, j in zip(cuts_a, cuts_b)])
-        plain.append((row.doc_id, len(of_a), len(of_b), len(cuts_a)))
+    for row in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        groups = plain_alignment(row.text or "", words)
+        linked.append([(of_a[-1], of_b[-1]) for of_a, of_b in groups])
+        plain.append((row.doc_id, *(sum(map(len, side)) for side in zip(*groups, strict=True)), len(groups)) if groups else (row.doc_id, 0, 0, 0))
     counts = Counter(pair for pairs in linked for pair in pairs)
     best = {}
     for (_, of_b), n in counts.items():
@@ -100,11 +102,6 @@ def test_aligned_documents(spark, tables, request):
     assert sorted([tuple(r)[:7] for r in jobs.aligned_tokens(spark, folder).collect()], key=key) == sorted(expected, key=key)
 
 
-def test_groups_as_text():
-    ids = lambda *numbers: np.array(numbers, np.int32)
-    assert token_alignment.written_groups(ids(1, 2, 3), ids(7, 8, 9), ids(2, 3), ids(1, 3)) == "1,2|7;3|8,9"
-
-
 def plain_runs(words):
     found = []
     for period in range(1, len(words) // 4 + 1):
