@@ -31,7 +31,7 @@ from crease.llm.byte_tokens import SPLIT_PATTERN
 
 # No token of either vocabulary goes on past a space between other characters, so words are tokenized by themselves.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -236,10 +236,9 @@ def with_link_counts(linked: DataFrame) -> DataFrame:
     counts = (linked.select(F.inline("links")).groupBy("a", "b").agg(F.sum("n").alias("count"))
               .withColumn("best", F.col("count") == F.max("count").over(in_b)))
     others = [c for c in linked.columns if c != "links"]
-    numbered = (linked.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_others"), "links")
-                .select("_row", "_others", F.inline_outer("links")))
+    numbered = linked.withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.inline_outer("links"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
-    return (numbered.join(F.broadcast(counts), ["a", "b"], "left").groupBy("_row")
-            .agg(F.first("_others").alias("_others"), total(F.col("n")).alias("n_links"),
-                 total(F.when(F.col("best"), F.col("n"))).alias("n_best"), total(F.col("n") * F.col("count")).alias("count_sum"))
-            .select("_others.*", "n_links", "n_best", "count_sum"))
+    return (numbered.join(F.broadcast(counts), ["a", "b"], "left").groupBy("_row", *others)
+            .agg(total(F.col("n")).alias("n_links"), total(F.when(F.col("best"), F.col("n"))).alias("n_best"),
+                 total(F.col("n") * F.col("count")).alias("count_sum"))
+            .drop("_row"))
