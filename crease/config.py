@@ -5,7 +5,7 @@ convenience entry points in ``crease.plans.jobs`` derive default paths from the
 
 * ``crease.storage.dir`` when set, else
 * the shared checkpoint folder named by ``spark.checkpoint.dir``, else
-* ``spark.sql.warehouse.dir``.
+* ``spark.sql.warehouse.dir``, if Spark runs on one machine only.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def storage_root(spark: SparkSession) -> str:
     """Root folder for lake, warehouse and stream state written by the entry points."""
-    root = _conf(spark, STORAGE_KEY) or checkpoint_dir(spark) or _conf(spark, "spark.sql.warehouse.dir")
+    root = _conf(spark, STORAGE_KEY) or checkpoint_dir(spark)
+    if root is None and spark.sparkContext.master.startswith("local"):
+        root = _conf(spark, "spark.sql.warehouse.dir")
     if root is None:
         raise RuntimeError(f"set {STORAGE_KEY} or spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")

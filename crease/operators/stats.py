@@ -53,13 +53,14 @@ def slot_season_records(clean: DataFrame) -> DataFrame:
     )
 
 
-def team_season_stats(clean: DataFrame) -> DataFrame:
+def team_records(clean: DataFrame) -> DataFrame:
     """Matches played and won per canonical team and season, counting both slots."""
-    return (
-        _record(_slot_rows(clean), ["team", "season"])
-        .select("team", "season", "matches_played", "matches_won")
-        .orderBy(F.asc_nulls_first("season"), F.asc("team"))
-    )
+    return _record(_slot_rows(clean), ["team", "season"]).select("team", "season", "matches_played", "matches_won")
+
+
+def team_season_stats(clean: DataFrame) -> DataFrame:
+    """``team_records`` in order of season, then team."""
+    return team_records(clean).orderBy(F.asc_nulls_first("season"), F.asc("team"))
 
 
 def team_all_time(team_stats: DataFrame) -> DataFrame:

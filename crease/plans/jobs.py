@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.config import reusable, run_dir
+from crease.config import reusable, run_dir, storage_root
 from crease.operators import cleansing, joins, quality, reports, sql, stats
 from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
 from crease.sources import landing
-from crease.sources.lake import read_lake_or_empty
+from crease.sources.lake import read_lake_or_empty, save_named_table
 from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views, table_pattern
 from crease.streaming import batting as batting_stream
 from crease.streaming import landing as landing_stream
@@ -147,21 +147,42 @@ def slot_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.slot_season_records(_clean_matches(spark, data_dir))
 
 
-def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches played and won per team and season (table teams_stats)."""
-    return stats.team_season_stats(_clean_matches(spark, data_dir))
+DATABASE = "crease"
 
 
-def batting_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs per batter and season (table batting_stats), leaders first."""
-    return stats.batting_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
-                                      _matches_fit(spark, data_dir))
+def _saved(df: DataFrame, name: str, database: str) -> DataFrame:
+    """Replace the named table by these rows and read them from it."""
+    spark = df.sparkSession
+    save_named_table(df, database, name, _tables_dir(spark, database))
+    return spark.table(f"`{database}`.`{name}`")
 
 
-def bowling_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wickets per bowler and season excluding run outs (table bowling_stats), leaders first."""
-    return stats.bowling_season_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
-                                      _matches_fit(spark, data_dir))
+def _tables_dir(spark: SparkSession, database: str) -> str:
+    return f"{storage_root(spark)}/crease/databases/{database}"
+
+
+def team_season_stats(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Matches played and won per team and season; replaces table teams_stats of ``database``."""
+    table = _saved(stats.team_records(_clean_matches(spark, data_dir)), "teams_stats", database)
+    return table.orderBy(F.asc_nulls_first("season"), F.asc("team"))
+
+
+def batting_season_stats(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Runs per batter and season, leaders first; replaces table batting_stats of ``database``."""
+    return stats.leaderboard(_saved(_batting(spark, data_dir), "batting_stats", database), "runs", "batter")
+
+
+def bowling_season_stats(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    """Wickets per bowler and season excluding run outs, leaders first; replaces table bowling_stats of ``database``."""
+    wickets = stats.bowling_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                                  broadcastable=_matches_fit(spark, data_dir))
+    return stats.leaderboard(_saved(wickets, "bowling_stats", database), "wickets", "bowler")
+
+
+def season_honours(spark: SparkSession, data_dir: str, database: str = "crease_honours") -> DataFrame:
+    """Save the five warehouse tables by name in ``database`` and read from them who led each season."""
+    publish.publish(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir), _tables_dir(spark, database), database=database)
+    return publish.season_honours(spark, database)
 
 
 def team1_season_record(spark: SparkSession, data_dir: str) -> DataFrame:

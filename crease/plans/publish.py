@@ -27,7 +27,7 @@ from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
 )
 from crease.sources.lake import (
-    read_lake, read_table_at, replace_partitions, write_bucketed, write_lake, write_table,
+    read_lake, read_table_at, replace_partitions, save_named_table, write_bucketed, write_lake, write_table,
 )
 
 TABLES = {
@@ -103,9 +103,13 @@ def reconciliation(clean_matches: DataFrame, clean_deliveries: DataFrame, team_s
     return played.unionByName(within).unionByName(slots).unionByName(runs).unionByName(semi)
 
 
-def _observed_write(df: DataFrame, path: str, partition_by: Iterable[str]) -> int:
+def _observed_write(df: DataFrame, folder: str, name: str, partition_by: Iterable[str], database: str | None) -> int:
     obs = Observation()
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, tuple(partition_by))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if database:
+        save_named_table(counted, database, name, folder)
+    else:
+        write_table(counted, f"{folder}/{name}", tuple(partition_by))
     return int(obs.get["rows"])
 
 
@@ -121,9 +125,12 @@ def build_statistics(clean_matches: DataFrame, clean_deliveries: DataFrame,
 
 
 def publish(clean_matches: DataFrame, clean_deliveries: DataFrame, warehouse_dir: str,
-            verify: bool = True, stored: bool = False) -> DataFrame:
+            verify: bool = True, stored: bool = False, database: str | None = None) -> DataFrame:
     """Check and write the five warehouse tables; returns (table_name, rows) per table written.
 
+    With ``database`` they are also tables of that database, found by name in SQL and replaced by the next
+    publication; their rows are then clustered by season, not partitioned.
+
     Cleansed matches (the small side) are materialized once (unless ``stored`` says they are
     already a stored table) and size-checked once; every statistic and check reads that copy,
     and deliveries are read column-pruned per use.
@@ -143,7 +150,7 @@ def publish(clean_matches: DataFrame, clean_deliveries: DataFrame, warehouse_dir
     root = warehouse_dir.rstrip("/")
     written = []
     for name, (schema, partition_by) in TABLES.items():
-        rows = _observed_write(conform(tables[name], schema), f"{root}/{name}", partition_by)
+        rows = _observed_write(conform(tables[name], schema), root, name, partition_by, database)
         written.append((name, rows))
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
@@ -154,6 +161,25 @@ def read_published(spark: SparkSession, warehouse_dir: str, name: str) -> DataFr
     return read_table_at(spark, f"{warehouse_dir.rstrip('/')}/{name}", schema)
 
 
+SEASON_LEADERS_SQL = """
+WITH figures AS (
+    SELECT season, 'runs' AS honour, batter AS holder, runs AS value FROM {batting}
+    UNION ALL SELECT season, 'wickets', bowler, wickets FROM {bowling}
+    UNION ALL SELECT season, 'wins', team, matches_won FROM {teams}
+), best AS (
+    SELECT season, honour, max(value) AS value FROM figures GROUP BY season, honour
+)
+SELECT f.season, f.honour, f.holder, f.value
+FROM figures f JOIN best b ON f.season IS NOT DISTINCT FROM b.season AND f.honour = b.honour AND f.value = b.value
+"""
+
+
+def season_honours(spark: SparkSession, database: str) -> DataFrame:
+    """Who led each season in runs, wickets and wins, from the named tables of ``database``; ties share an honour."""
+    return spark.sql(SEASON_LEADERS_SQL.format(
+        batting=f"`{database}`.batting_stats", bowling=f"`{database}`.bowling_stats", teams=f"`{database}`.teams_stats"))
+
+
 def refresh(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: DataFrame,
             lake_dir: str, warehouse_dir: str, buckets: int | None = None,
             database: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ every write; season-partitioned tables can also replace chosen seasons only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,6 +62,35 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet",
     writer.save(path)
 
 
+def save_named_table(df: DataFrame, database: str, name: str, folder: str) -> None:
+    """Replace table ``database.name``, stored in ``folder``; SQL finds it by that name.
+
+    The table has the columns of ``df`` in their order and types. It has no partitions, since those would move
+    their column to the end; a ``season`` column clusters the rows instead, so that a filter on it skips files.
+    """
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    clustered = df.repartitionByRange("season") if "season" in df.columns else df
+    (clustered.write.mode("overwrite").format("parquet").option("path", f"{folder.rstrip('/')}/{name}")
+     .saveAsTable(f"`{database}`.`{name}`"))
+
+
+# Characters that Hive-style partition folders write as % and two hexadecimal digits.
+ESCAPED_IN_FOLDERS = "\"#%'*/:=?\\{[]^" + "".join(map(chr, [*range(1, 32), 127]))
+
+
+def partition_folder(column: str, value: object) -> str:
+    """Name of the folder that holds the rows with ``value`` in partition column ``column``."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value in (None, "") else str(value)
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c in ESCAPED_IN_FOLDERS else c for c in text)
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values: Iterable[object], schema: T.StructType) -> None:
+    """Leave no rows in these partitions. ``replace_partitions`` can't, as it only sees partitions that get rows."""
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_folder(column, value)}")
+
+
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a warehouse table with its declared column order and types."""
     return conform(spark.read.format(fmt).load(path), schema)
