@@ -16,7 +16,7 @@ from crease.config import reusable, run_dir, storage_root
 from crease.operators import cleansing, joins, quality, reports, sql, stats
 from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
-from crease.sources import landing
+from crease.sources import landing, typed
 from crease.sources.lake import read_lake_or_empty, save_named_table
 from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views, table_pattern
 from crease.streaming import batting as batting_stream
@@ -356,6 +356,14 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
                          _decode_partitions(spark))
 
 
+def landed_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of every readable landed file, with inferred types; files without a fixed layout are stored so typed."""
+    records = reusable(landing.split_records(_landing(spark, data_dir), _decode_partitions(spark)))
+    columns = reusable(typed.column_types(records))
+    typed.store_typed(records, columns, run_dir(spark, "typed_files"))
+    return columns
+
+
 def upsert_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed matches by id into a fresh current-matches table; its rows after the merge."""
     return ingest.merge_into(run_dir(spark, "current_matches"), _landing(spark, data_dir),
