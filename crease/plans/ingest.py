@@ -1,22 +1,20 @@
 """Ingest of landed files into the lake, and merging landed matches by id.
 
-Per landed file the outcome is ``rejected`` (validation gave a reason), ``superseded`` (a
-later file, by arrival time then file id, has the same name) or ``stored``. Stored files
-land in the lake: match files cleansed as matches, ball files cleansed as deliveries, other
-kinds unchanged; rejected files go to a quarantine dataset with their reason. Every lake
-dataset is partitioned by file name and written with dynamic partition overwrite, so each
-name holds one copy and reruns leave the same data.
-
-Landed matches can also be merged into a current-version table keyed by id (latest delivery
-wins, rewriting only the id buckets that incoming ids fall into), and the seasons newly
-landed files touch can be republished on their own.
+Per landed file the outcome is ``rejected`` (validation gave a reason), ``superseded`` (a later file, by arrival
+time then file id, has the same name) or ``stored``. A register of all files ever seen decides which one is
+current, so batch runs and the stream give the same lake however the files are spread over runs.
+
+Landed matches can also be merged into a current-version table keyed by id (latest delivery wins, rewriting only
+the id buckets that incoming ids fall into), and the seasons that newly landed files touch can be republished
+on their own.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +22,11 @@ from crease import rules
 from crease.config import reusable
 from crease.operators.cleansing import KEPT, complete_delivery, flag_matches
 from crease.operators.joins import join_dimension, small_side
-from crease.schemas import CLEAN_MATCH, DELIVERY_COLUMNS, MATCH_COLUMNS
+from crease.plans import register
+from crease.plans.publish import republish_seasons
+from crease.schemas import CLEAN_MATCH, DELIVERY, DELIVERY_COLUMNS, MATCH_COLUMNS
 from crease.sources import landing as landed
-from crease.sources.lake import read_lake_or_empty, replace_partitions
+from crease.sources.lake import empty_partitions, read_lake_or_empty, replace_partitions
 
 # Ordering of match records: later arrival, then larger file id, then later line wins.
 VERSION = ("arrived_at", "file_id", "line")
@@ -62,22 +62,6 @@ def decode(landing: DataFrame, partitions: int | None = None, materialize: bool
     return DecodedLanding(files, reasons, landed.valid_records(parsed, reasons, bc), bc)
 
 
-def file_status(decoded: DecodedLanding) -> DataFrame:
-    """Every landed file with its verdict, record count and status."""
-    files, bc = decoded.files, decoded.broadcastable
-    latest = files.groupBy("file_name").agg(F.max(F.struct("arrived_at", "file_id")).alias("latest"))
-    with_latest = join_dimension(files, latest, "file_name", broadcastable=bc)
-    with_reason = join_dimension(with_latest, decoded.reasons.select("file_id", "records", "reason"),
-                                 "file_id", broadcastable=bc)
-    status = (
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.struct("arrived_at", "file_id") < F.col("latest"), F.lit("superseded"))
-        .otherwise(F.lit("stored"))
-    )
-    return with_reason.select("file_id", "kind", "file_name", "arrived_at", "records", "reason",
-                              status.alias("status"))
-
-
 def match_records(decoded: DecodedLanding, aliases: DataFrame) -> DataFrame:
     """Typed, canonically named records of valid match files, with ``_kept``, file id and line."""
     recs = decoded.records.where(F.col("kind") == rules.MATCH_KIND)
@@ -91,60 +75,75 @@ def ball_records(decoded: DecodedLanding) -> DataFrame:
     return typed.withColumn(KEPT, complete_delivery())
 
 
-def ingest_outcome(decoded: DecodedLanding, aliases: DataFrame) -> DataFrame:
-    """Per landed file: kind, status, and data records before and after cleansing."""
+def verdicts(decoded: DecodedLanding, aliases: DataFrame) -> DataFrame:
+    """What the register keeps of each decoded file: name, arrival, records, reason, and records left by cleansing."""
     kept = (
         match_records(decoded, aliases).select("file_id", KEPT)
         .unionByName(ball_records(decoded).select("file_id", KEPT))
         .groupBy("file_id").agg(F.count_if(F.col(KEPT)).alias("kept"))
     )
-    status = file_status(decoded)
-    joined = join_dimension(status, kept, "file_id", "left", broadcastable=decoded.broadcastable)
-    typed_kind = F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND)
-    rejected = F.col("status") == "rejected"
-    before = F.when(rejected, F.lit(None).cast("bigint")).otherwise(F.col("records"))
-    after = (
-        F.when(rejected, F.lit(None).cast("bigint"))
-        .when(typed_kind, F.coalesce(F.col("kept"), F.lit(0).cast("bigint")))
-        .otherwise(F.col("records"))
-    )
-    return joined.select("file_id", "kind", "status", before.alias("rows_before"), after.alias("rows_after"))
+    bc = decoded.broadcastable
+    files = join_dimension(decoded.files, decoded.reasons.select("file_id", "records", "reason"), "file_id", broadcastable=bc)
+    return join_dimension(files, kept, "file_id", "left", broadcastable=bc)
 
 
-def _of_status(df: DataFrame, status: DataFrame, wanted, bc: bool) -> DataFrame:
-    ids = status.where(F.col("status").isin(*wanted)).select("file_id", "file_name")
-    return join_dimension(df, ids, "file_id", broadcastable=bc)
+def match_ids(decoded: DecodedLanding, aliases: DataFrame) -> DataFrame:
+    """The different match ids of each valid file, with their season where a match file names it."""
+    matches = match_records(decoded, aliases).where(F.col(KEPT)).select("file_id", F.lit(rules.MATCH_KIND).alias("kind"), "id", "season")
+    balls = ball_records(decoded).select("file_id", F.lit(rules.BALL_KIND).alias("kind"), "id", F.lit(None).cast("bigint").alias("season"))
+    return matches.unionByName(balls).distinct()
+
+
+def _dataset() -> Column:
+    """The lake dataset that files of a kind go to."""
+    return (F.when(F.col("kind") == rules.MATCH_KIND, LAKE_MATCHES).when(F.col("kind") == rules.BALL_KIND, LAKE_DELIVERIES)
+            .otherwise(LAKE_OTHER))
 
 
 def ingest(landing: DataFrame, aliases: DataFrame, lake_dir: str, partitions: int | None = None) -> DataFrame:
-    """Store landed files in the lake under ``lake_dir`` and return the per-file outcome.
+    """Store landed files in the lake under ``lake_dir`` and return the outcome of these files.
 
-    Writes ``matches`` and ``deliveries`` (cleansed, from stored files), ``other_files``
-    (other kinds, bodies unchanged) and ``quarantine`` (rejected files with their reason),
-    each partitioned by file name with one copy per name.
+    Writes ``matches`` and ``deliveries`` (cleansed, from stored files) and ``other_files`` (other kinds, bodies
+    unchanged), partitioned by file name with one copy per name, and ``quarantine`` (rejected files with their
+    reason), partitioned by file id. The register (``crease.plans.register``) tells which file of a name is
+    current, also among files of earlier runs. So files may come in any order and any number of steps, again or
+    late: the lake ends as if all had been ingested at once. A name whose latest file is rejected has no copy.
     """
+    spark, lake = landing.sparkSession, lake_dir.rstrip("/")
     decoded = decode(landing, partitions)
-    status = reusable(file_status(decoded))
     bc = decoded.broadcastable
-    lake = lake_dir.rstrip("/")
+    found = reusable(verdicts(decoded, aliases))
+    names = found.select("file_name").distinct()
+    before = reusable(join_dimension(register.known_files(spark, lake), names, "file_name", "left_semi", bc).select("file_id"))
+    register.add_files(found, match_ids(decoded, aliases), lake)
 
-    matches = _of_status(match_records(decoded, aliases).where(F.col(KEPT)), status, ["stored"], bc)
-    replace_partitions(matches.select(*MATCH_COLUMNS, "file_name"), f"{lake}/{LAKE_MATCHES}", ["file_name"])
+    of_these_names = join_dimension(register.known_files(spark, lake), names, "file_name", "left_semi", bc)
+    files = reusable(register.with_status(of_these_names).withColumn("dataset", _dataset()))
+    new = reusable(join_dimension(files, found.select("file_id"), "file_id", "left_semi", bc))
+    written = new.where((F.col("status") == "stored") & ((F.col("kept") > 0) | (F.col("dataset") == LAKE_OTHER)))
 
-    balls = _of_status(ball_records(decoded).where(F.col(KEPT)), status, ["stored"], bc)
+    def of(df: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
+        return join_dimension(df, chosen.select("file_id", *columns), "file_id", broadcastable=bc)
+
+    matches = of(match_records(decoded, aliases).where(F.col(KEPT)), written, "file_name")
+    replace_partitions(matches.select(*MATCH_COLUMNS, "file_name"), f"{lake}/{LAKE_MATCHES}", ["file_name"])
+    balls = of(ball_records(decoded).where(F.col(KEPT)), written, "file_name")
     replace_partitions(balls.select(*DELIVERY_COLUMNS, "file_name"), f"{lake}/{LAKE_DELIVERIES}", ["file_name"])
 
     bodies = landing.select("file_id", "body")
-    others = status.where((F.col("status") == "stored") & ~F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND))
-    replace_partitions(join_dimension(bodies, others.select("file_id", "kind", "file_name", "arrived_at"),
-                                      "file_id", broadcastable=bc),
-                       f"{lake}/{LAKE_OTHER}", ["file_name"])
+    others = of(bodies, written.where(F.col("dataset") == LAKE_OTHER), "kind", "file_name", "arrived_at")
+    replace_partitions(others, f"{lake}/{LAKE_OTHER}", ["file_name"])
+    rejected = of(bodies, new.where("status = 'rejected'"), "kind", "file_name", "arrived_at", "reason")
+    replace_partitions(rejected, f"{lake}/{LAKE_QUARANTINE}", ["file_id"])
 
-    rejected = status.where(F.col("status") == "rejected").select("file_id", "kind", "file_name", "arrived_at", "reason")
-    replace_partitions(join_dimension(bodies, rejected, "file_id", broadcastable=bc),
-                       f"{lake}/{LAKE_QUARANTINE}", ["file_name"])
-
-    return ingest_outcome(decoded, aliases)
+    # Copies of earlier runs that no new copy has replaced, though their file is no longer current.
+    earlier = files.where("status = 'superseded'").join(before, "file_id", "left_semi")
+    current = files.where("status = 'stored'").join(found.select("file_id"), "file_id", "left_anti").unionByName(written)
+    left_over = earlier.select("dataset", "file_name").distinct().join(current, ["dataset", "file_name"], "left_anti")
+    schemas = {LAKE_MATCHES: CLEAN_MATCH, LAKE_DELIVERIES: DELIVERY, LAKE_OTHER: others.schema}
+    for row in left_over.toLocalIterator():
+        empty_partitions(spark, f"{lake}/{row.dataset}", "file_name", [row.file_name], schemas[row.dataset])
+    return register.outcome(new)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -209,60 +208,27 @@ def merge_into(table_path: str, landing: DataFrame, aliases: DataFrame, partitio
     return merged.select(*MATCH_COLUMNS)
 
 
-def touched_seasons(landing: DataFrame, aliases: DataFrame, cutoff=None, partitions: int | None = None,
-                    include_null: bool = False) -> DataFrame:
-    """Seasons touched by valid match or ball files that arrived after ``cutoff``.
+def incremental_republish(landing: DataFrame, aliases: DataFrame, lake_dir: str, warehouse_dir: str,
+                          cutoff: datetime | None = None, partitions: int | None = None) -> DataFrame:
+    """Ingest the files that the register does not know yet and republish only the seasons they change.
 
-    ``cutoff`` defaults to the latest arrival minus 7 days. A season is touched by a new
-    match file holding a kept record of that season, and by a new ball file holding a record
-    whose match id has a kept match record of that season in any valid match file. One row
-    per touched season with the number of new files touching it; the null season is left
-    out unless ``include_null``.
+    Returns the seasons touched by valid files that arrived after ``cutoff`` (default: 7 days before the latest
+    arrival), null excluded, with the number of these files. Also republished are the null season and those of
+    files that a new one replaces. Only files new to the register are decoded.
     """
-    decoded = decode(landing, partitions)
+    spark, lake = landing.sparkSession, lake_dir.rstrip("/")
     if cutoff is None:
-        cutoff_col = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).scalar()
-    else:
-        cutoff_col = F.lit(cutoff).cast("timestamp")
-    new_files = (
-        decoded.files.where((F.col("arrived_at") > cutoff_col) & F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND))
-        .select("file_id")
-    )
-    bc = decoded.broadcastable
-    kept_matches = match_records(decoded, aliases).where(F.col(KEPT)).select("file_id", "id", "season")
-    by_match_files = join_dimension(kept_matches, new_files, "file_id", "left_semi", broadcastable=bc).select(
-        "file_id", "season")
-    ball_ids = join_dimension(
-        decoded.records.where(F.col("kind") == rules.BALL_KIND).select(
-            "file_id", landed.cell(0).cast("bigint").alias("id")),
-        new_files, "file_id", "left_semi", broadcastable=bc,
-    ).distinct()
-    match_seasons = kept_matches.select("id", "season").distinct()
-    by_ball_files = join_dimension(ball_ids, match_seasons, "id").select("file_id", "season")
-    touched = by_match_files.unionByName(by_ball_files)
-    if not include_null:
-        touched = touched.where(F.col("season").isNotNull())
-    return touched.groupBy("season").agg(F.count_distinct("file_id").alias("files"))
-
-
-def incremental_republish(landing: DataFrame, aliases: DataFrame, lake_dir: str, warehouse_dir: str,
-                          cutoff=None, partitions: int | None = None) -> DataFrame:
-    """Store newly landed files and republish only the seasons they touch.
-
-    Touched seasons are found first (see ``touched_seasons``); then every landed file is
-    ingested (each file name keeps one copy, so files stored before are rewritten unchanged)
-    and the statistics of the touched seasons are recomputed from the whole lake and
-    replace those seasons in the warehouse. A touched null season is republished too, so
-    the tables equal a full publish. Returns the touched seasons, null excluded.
-    """
-    from crease.plans.publish import republish_seasons
-    from crease.schemas import CLEAN_MATCH, DELIVERY
-
-    spark = landing.sparkSession
-    seasons = reusable(touched_seasons(landing, aliases, cutoff, partitions, include_null=True))
-    ingest(landing, aliases, lake_dir, partitions)
-    lake = lake_dir.rstrip("/")
-    matches = read_lake_or_empty(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH)
-    deliveries = read_lake_or_empty(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY)
-    republish_seasons(matches, deliveries, seasons, warehouse_dir)
-    return seasons.where(F.col("season").isNotNull())
+        cutoff = landing.agg(F.max("arrived_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    unknown = landing.select("file_id", "file_name").join(register.known_files(spark, lake).select("file_id"), "file_id", "left_anti")
+    unknown = reusable(unknown)
+    ingest(landing.join(unknown.select("file_id"), "file_id", "left_semi"), aliases, lake, partitions)
+
+    known = register.known_files(spark, lake)
+    typed = known.where(F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND) & F.col("reason").isNull())
+    new = typed.where(F.col("arrived_at") > F.lit(cutoff))
+    touched = reusable(register.file_seasons(new, lake))
+    changed = typed.join(unknown.select("file_name").distinct(), "file_name", "left_semi")
+    seasons = register.file_seasons(changed, lake).select("season").unionByName(touched.select("season"))
+    republish_seasons(read_lake_or_empty(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH),
+                      read_lake_or_empty(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY), seasons, warehouse_dir)
+    return touched.where(F.col("season").isNotNull()).groupBy("season").agg(F.count("file_id").alias("files"))

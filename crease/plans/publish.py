@@ -27,7 +27,7 @@ from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
 )
 from crease.sources.lake import (
-    read_lake, read_table_at, replace_partitions, save_named_table, write_bucketed, write_lake, write_table,
+    empty_partitions, read_lake, read_table_at, replace_partitions, save_named_table, write_bucketed, write_lake, write_table,
 )
 
 TABLES = {
@@ -233,15 +233,17 @@ def lake_round_trip(clean_matches: DataFrame, path: str) -> DataFrame:
 
 def republish_seasons(clean_matches: DataFrame, clean_deliveries: DataFrame, seasons: DataFrame,
                       warehouse_dir: str) -> None:
-    """Recompute statistics of the ``seasons`` given and replace only those seasons.
+    """Bring the five warehouse tables up to date after a change that concerns only ``seasons``.
 
-    ``batting_stats`` partitions of those seasons are overwritten in place; ``teams_stats`` and
-    ``bowling_stats`` keep their other seasons' rows. Inputs hold all valid data, so the
-    result equals a full publish.
+    ``matches`` and ``batting_stats`` get new partitions for these seasons, or none where nothing is left;
+    ``teams_stats`` and ``bowling_stats`` keep their other seasons' rows; ``scores``, which has no season, is
+    replaced. Inputs hold all valid data, so the result equals a full publish.
     """
     spark = clean_matches.sparkSession
     root = warehouse_dir.rstrip("/")
     touched = reusable(seasons.select(F.col("season").alias("touched")).distinct())
+    if touched.isEmpty():
+        return
     fit = small_side(touched)
 
     def in_touched(df: DataFrame, how: str) -> DataFrame:
@@ -249,13 +251,15 @@ def republish_seasons(clean_matches: DataFrame, clean_deliveries: DataFrame, sea
         picked = df.join(F.broadcast(touched) if fit else touched, on, how)
         return picked.select(*df.columns)
 
-    m = in_touched(clean_matches, "left_semi")
-    batting = stats.batting_stats(clean_deliveries, m)
-    replace_partitions(conform(batting, BATTING_STATS), f"{root}/batting_stats", ["season"],
-                       compression="snappy")
-    for name, fresh in (("teams_stats", stats.team_season_stats(m)),
-                        ("bowling_stats", stats.bowling_stats(clean_deliveries, m))):
+    m = reusable(in_touched(clean_matches, "left_semi"))
+    for name, fresh in (("matches", m), ("batting_stats", reusable(stats.batting_stats(clean_deliveries, m)))):
+        schema, _ = TABLES[name]
+        replace_partitions(conform(fresh, schema), f"{root}/{name}", ["season"], compression="snappy")
+        gone = touched.join(fresh, touched["touched"].eqNullSafe(fresh["season"]), "left_anti")
+        empty_partitions(spark, f"{root}/{name}", "season", [row.touched for row in gone.toLocalIterator()], schema)
+    for name, fresh in (("teams_stats", stats.team_records(m)), ("bowling_stats", stats.bowling_stats(clean_deliveries, m))):
         schema, _ = TABLES[name]
         kept = in_touched(read_published(spark, root, name), "left_anti")
         merged = reusable(conform(kept, schema).unionByName(conform(fresh, schema)))
         write_table(merged, f"{root}/{name}")
+    write_table(conform(clean_deliveries, DELIVERY), f"{root}/scores")

@@ -1,28 +1,14 @@
 """Landed files ingested continuously, with the same per-file outcome as the batch ingest.
 
-Each micro-batch decodes and validates its files, then writes one ledger row per file
-(file id, kind, name, arrival time, record counts, reason) into a ledger partition keyed by
-the smallest file id of the batch. A replayed batch holds the same files, so it overwrites
-its own partition and nothing else; batches of other queries or restarts never collide. A file's status is
-derived from the whole ledger: rejected, superseded when a later file (arrival time, then
-file id) has its name, else stored. A file that is the latest of its name so far replaces
-its name's partition in the lake; a late file older than one already stored is recorded as
-superseded and not written.
+Each micro-batch is one ingest: the register of files decides which file of a name is current, whatever batch or
+run it came in. A replayed batch holds the same files and so replaces its own entries and copies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crease import rules
-from crease.operators.cleansing import KEPT
-from crease.operators.joins import join_dimension
-from crease.plans import ingest
-from crease.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
-from crease.sources.lake import replace_partitions
-
-LEDGER = "_ledger"
+from crease.plans import ingest, register
 
 LANDING_SCHEMA = (
     "file_id bigint, kind string, file_name string, arrived_at timestamp, size_bytes bigint, body binary"
@@ -38,83 +24,13 @@ def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
-def _ledger_rows(decoded: ingest.DecodedLanding, aliases: DataFrame) -> DataFrame:
-    kept = (
-        ingest.match_records(decoded, aliases).select("file_id", KEPT)
-        .unionByName(ingest.ball_records(decoded).select("file_id", KEPT))
-        .groupBy("file_id").agg(F.count_if(F.col(KEPT)).alias("kept"))
-    )
-    files = join_dimension(decoded.files, decoded.reasons.select("file_id", "records", "reason"), "file_id",
-                           broadcastable=decoded.broadcastable)
-    return join_dimension(files, kept, "file_id", "left", broadcastable=decoded.broadcastable)
-
-
-def ledger_status(ledger: DataFrame) -> DataFrame:
-    """Status of every file in the ledger (one row per file id)."""
-    files = ledger.groupBy("file_id").agg(
-        F.max_by(F.struct("kind", "file_name", "arrived_at", "records", "reason", "kept"), F.col("batch_key")).alias("f")
-    ).select("file_id", "f.*")
-    latest = files.groupBy("file_name").agg(F.max(F.struct("arrived_at", "file_id")).alias("latest"))
-    joined = files.join(latest, "file_name")
-    status = (
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.struct("arrived_at", "file_id") < F.col("latest"), F.lit("superseded"))
-        .otherwise(F.lit("stored"))
-    )
-    return joined.withColumn("status", status)
-
-
-def outcome_from_ledger(ledger: DataFrame) -> DataFrame:
-    """The per-file outcome table, as the batch ingest reports it."""
-    status = ledger_status(ledger)
-    rejected = F.col("status") == "rejected"
-    typed_kind = F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND)
-    before = F.when(rejected, F.lit(None).cast("bigint")).otherwise(F.col("records"))
-    after = (
-        F.when(rejected, F.lit(None).cast("bigint"))
-        .when(typed_kind, F.coalesce(F.col("kept"), F.lit(0).cast("bigint")))
-        .otherwise(F.col("records"))
-    )
-    return status.select("file_id", "kind", "status", before.alias("rows_before"), after.alias("rows_after"))
-
-
-def process_batch(batch: DataFrame, batch_id: int, aliases: DataFrame, lake_dir: str) -> None:
-    """Ingest one micro-batch of landed files (idempotent for a given batch id)."""
-    spark = batch.sparkSession
-    lake = lake_dir.rstrip("/")
-    decoded = ingest.decode(batch)
-    batch_key = decoded.files.agg(F.min("file_id")).scalar()
-    rows = _ledger_rows(decoded, aliases).withColumn("batch_key", batch_key)
-    replace_partitions(rows, f"{lake}/{LEDGER}", ["batch_key"], compression="snappy")
-
-    status = ledger_status(spark.read.parquet(f"{lake}/{LEDGER}"))
-    mine = join_dimension(status, decoded.files.select("file_id"), "file_id", "left_semi",
-                          broadcastable=decoded.broadcastable)
-    stored = mine.where(F.col("status") == "stored").select("file_id", "file_name")
-    bc = decoded.broadcastable
-
-    matches = join_dimension(ingest.match_records(decoded, aliases).where(F.col(KEPT)), stored, "file_id",
-                             broadcastable=bc)
-    replace_partitions(matches.select(*MATCH_COLUMNS, "file_name"), f"{lake}/{ingest.LAKE_MATCHES}", ["file_name"])
-    balls = join_dimension(ingest.ball_records(decoded).where(F.col(KEPT)), stored, "file_id", broadcastable=bc)
-    replace_partitions(balls.select(*DELIVERY_COLUMNS, "file_name"), f"{lake}/{ingest.LAKE_DELIVERIES}",
-                       ["file_name"])
-    bodies = batch.select("file_id", "body")
-    others = mine.where((F.col("status") == "stored") & ~F.col("kind").isin(rules.MATCH_KIND, rules.BALL_KIND))
-    replace_partitions(join_dimension(bodies, others.select("file_id", "kind", "file_name", "arrived_at"),
-                                      "file_id", broadcastable=bc), f"{lake}/{ingest.LAKE_OTHER}", ["file_name"])
-    rejected = mine.where(F.col("status") == "rejected").select("file_id", "kind", "file_name", "arrived_at", "reason")
-    replace_partitions(join_dimension(bodies, rejected, "file_id", broadcastable=bc),
-                       f"{lake}/{ingest.LAKE_QUARANTINE}", ["file_name"])
-
-
 def run_landing_ingest(files: DataFrame, aliases: DataFrame, lake_dir: str, checkpoint_path: str,
                        available_now: bool = True):
     """Start continuous ingest of the landing stream ``files`` into ``lake_dir``."""
     writer = (
         files.writeStream
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, aliases, lake_dir))
+        .foreachBatch(lambda batch, _: ingest.ingest(batch, aliases, lake_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -122,4 +38,4 @@ def run_landing_ingest(files: DataFrame, aliases: DataFrame, lake_dir: str, chec
 
 def read_outcome(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per-file outcome of everything ingested so far."""
-    return outcome_from_ledger(spark.read.parquet(f"{lake_dir.rstrip('/')}/{LEDGER}"))
+    return register.outcome(register.with_status(register.known_files(spark, lake_dir.rstrip("/"))))
