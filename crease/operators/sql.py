@@ -329,3 +329,83 @@ SEASON_MATCHES_SQL = f"""
 {_CLEAN}
 SELECT * FROM cm WHERE season = 2016
 """
+
+MATCH_SCORECARDS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({CLEAN_DELIVERIES_SQL})),
+seen AS (
+    SELECT id, innings, overs, ball_number, 0 AS role, batter AS player FROM d
+    UNION ALL SELECT id, innings, overs, ball_number, 1, non_striker FROM d
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY id, innings, player ORDER BY overs, ball_number, role) AS nth FROM seen
+), players AS (
+    SELECT id, innings, player, row_number() OVER (PARTITION BY id, innings ORDER BY overs, ball_number, role, player) AS position
+    FROM placed WHERE nth = 1
+), bat AS (
+    SELECT id, innings, batter AS player, sum(batsman_run) AS runs, count(*) FILTER (extra_type IS DISTINCT FROM 'wides') AS balls,
+           count(*) FILTER (batsman_run = 4 AND non_boundary IS DISTINCT FROM 1) AS fours,
+           count(*) FILTER (batsman_run = 6 AND non_boundary IS DISTINCT FROM 1) AS sixes
+    FROM d GROUP BY ALL
+), outs AS (
+    SELECT id, innings, player_out AS player, dismissal_type, bowler,
+           row_number() OVER (PARTITION BY id, innings, player_out
+                              ORDER BY overs DESC, ball_number DESC, dismissal_type NULLS LAST, bowler) AS nth
+    FROM d WHERE player_out IS NOT NULL
+)
+SELECT p.id, p.innings, CAST(p.position AS INTEGER) AS position, p.player,
+       CAST(coalesce(b.runs, 0) AS BIGINT) AS runs, coalesce(b.balls, 0) AS balls, coalesce(b.fours, 0) AS fours, coalesce(b.sixes, 0) AS sixes,
+       o.dismissal_type AS dismissal, o.bowler
+FROM players p
+LEFT JOIN bat b USING (id, innings, player)
+LEFT JOIN (SELECT * FROM outs WHERE nth = 1) o USING (id, innings, player)
+"""
+
+SEASON_STANDINGS_SQL = f"""
+{_CLEAN}, d AS (SELECT DISTINCT * FROM cd WHERE innings IN (1, 2)),
+m AS (SELECT DISTINCT id, season, team1, team2, winning_team FROM cm WHERE team1 <> team2),
+sides AS (
+    SELECT id, season, winning_team, team1 AS team, team2 AS opponent FROM m
+    UNION ALL SELECT id, season, winning_team, team2, team1 FROM m
+), s AS (
+    SELECT d.id, coalesce(a.canonical, d.batting_team) AS side, sum(total_run) AS runs,
+           count(*) FILTER (extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS balls
+    FROM d LEFT JOIN team_aliases a ON a.raw_name = d.batting_team GROUP BY ALL
+), t AS (
+    SELECT x.season, x.team, count(*) AS played, count(*) FILTER (x.winning_team = x.team) AS won,
+           sum(f.runs) AS runs, sum(f.balls) AS balls, sum(g.runs) AS runs_against, sum(g.balls) AS balls_against
+    FROM sides x LEFT JOIN s f ON f.id = x.id AND f.side = x.team LEFT JOIN s g ON g.id = x.id AND g.side = x.opponent
+    GROUP BY ALL
+), r AS (
+    SELECT *, CASE WHEN balls > 0 AND balls_against > 0 THEN 6.0::DOUBLE * runs / balls - 6.0::DOUBLE * runs_against / balls_against END AS net_run_rate FROM t
+)
+SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY won DESC, net_run_rate DESC NULLS LAST, team) AS INTEGER) AS rank,
+       team, played, won, played - won AS lost, net_run_rate
+FROM r
+"""
+
+PLAYER_SEASON_FIGURES_SQL = f"""
+{_CLEAN}, p AS (SELECT * FROM (SELECT DISTINCT * FROM cd) d JOIN (SELECT DISTINCT id, season FROM cm) m USING (id)),
+x AS (
+    SELECT season, batter AS player, batsman_run AS runs, CAST(extra_type IS DISTINCT FROM 'wides' AS INTEGER) AS faced,
+           0 AS outs, 0 AS bowled, 0 AS conceded, 0 AS wickets FROM p
+    UNION ALL
+    SELECT season, player_out, 0, 0, CAST(dismissal_type IS DISTINCT FROM 'retired hurt' AS INTEGER), 0, 0, 0 FROM p WHERE player_out IS NOT NULL
+    UNION ALL
+    SELECT season, bowler, 0, 0, 0, CAST(coalesce(extra_type, '') NOT IN ('wides', 'noballs') AS INTEGER),
+           CASE WHEN coalesce(extra_type, '') IN ('wides', 'noballs') THEN total_run ELSE batsman_run END,
+           CASE WHEN dismissal_type <> 'run out' THEN is_wicket_delivery ELSE 0 END FROM p WHERE bowler IS NOT NULL
+), t AS (
+    SELECT season, player, CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(faced) AS BIGINT) AS balls_faced, CAST(sum(outs) AS BIGINT) AS outs,
+           CAST(sum(bowled) AS BIGINT) AS balls_bowled, CAST(sum(conceded) AS BIGINT) AS runs_conceded, CAST(sum(wickets) AS BIGINT) AS wickets
+    FROM x GROUP BY ALL
+)
+SELECT season, player, runs, balls_faced, outs, runs / nullif(outs, 0) AS average, 100 * runs / nullif(balls_faced, 0) AS strike_rate,
+       balls_bowled, runs_conceded, wickets, 6 * runs_conceded / nullif(balls_bowled, 0) AS economy
+FROM t
+"""
+
+BATTER_BOWLER_MATCHUPS_SQL = f"""
+{_CLEAN}
+SELECT batter, bowler, count(*) FILTER (extra_type IS DISTINCT FROM 'wides') AS balls, CAST(sum(batsman_run) AS BIGINT) AS runs,
+       count(*) FILTER (is_wicket_delivery = 1 AND player_out = batter AND dismissal_type <> 'run out') AS dismissals
+FROM (SELECT DISTINCT * FROM cd) WHERE id IN (SELECT id FROM cm) GROUP BY ALL
+"""

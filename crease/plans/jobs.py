@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import reusable, run_dir, storage_root
-from crease.operators import cleansing, joins, quality, reports, sql, stats
+from crease.operators import cleansing, forecasts, joins, quality, ratings, reports, scorecards, sql, stats
 from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
 from crease.sources import landing, typed
@@ -270,6 +270,37 @@ def season_run_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.season_run_percentiles(_batting(spark, data_dir))
 
 
+def match_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batting scorecard of every innings."""
+    return scorecards.match_scorecards(_clean_deliveries(spark, data_dir))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table of every season."""
+    return scorecards.season_standings(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _aliases(spark, data_dir))
+
+
+def player_season_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting and bowling figures of every player in each season."""
+    return scorecards.player_season_figures(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _matches_fit(spark, data_dir))
+
+
+def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each batter fared against each bowler."""
+    return scorecards.batter_bowler_matchups(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _matches_fit(spark, data_dir))
+
+
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batters and bowlers by runs per ball, the opponents they faced allowed for."""
+    return ratings.opponent_adjusted_ratings(
+        ratings.meetings(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _matches_fit(spark, data_dir)))
+
+
+def innings_score_forecast(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Forecast totals of the first innings of one season (default: the latest), after each over."""
+    return forecasts.innings_score_forecast(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def duplicate_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +350,13 @@ SEASON_SUMMARY_OVER_VIEWS_SQL = (
 )
 
 
+# Reference SQL (DuckDB-compatible, over the raw input tables): the leaders of each season, without named tables.
+SEASON_LEADERS_OVER_INPUTS_SQL = (
+    f"WITH ts AS ({sql.TEAM_SEASON_STATS_SQL}), bs AS ({sql.BATTING_SEASON_STATS_SQL}), ws AS ({sql.BOWLING_SEASON_STATS_SQL})"
+    f" SELECT * FROM ({publish.SEASON_LEADERS_SQL.format(batting='bs', bowling='ws', teams='ts')})"
+)
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register views ``matches`` and ``deliveries`` and run a season summary in SQL over them."""
     register_views(_clean_matches(spark, data_dir), _clean_deliveries(spark, data_dir))

@@ -45,6 +45,11 @@ CASES = [
     ("team2_season_record", sql.TEAM2_SEASON_RECORD_SQL),
     ("exclude_run_outs", sql.CREDITED_WICKET_PAIRS_SQL),
     ("filter_season", sql.SEASON_MATCHES_SQL),
+    ("match_scorecards", sql.MATCH_SCORECARDS_SQL),
+    ("season_standings", sql.SEASON_STANDINGS_SQL),
+    ("player_season_figures", sql.PLAYER_SEASON_FIGURES_SQL),
+    ("batter_bowler_matchups", sql.BATTER_BOWLER_MATCHUPS_SQL),
+    ("season_honours", jobs.SEASON_LEADERS_OVER_INPUTS_SQL),
     ("sql_over_views", jobs.SEASON_SUMMARY_OVER_VIEWS_SQL),
     ("publish_reconciliation", publish.RECONCILIATION_CHECKS_SQL),
     ("publish_warehouse", publish.PUBLISHED_TABLE_ROWS_SQL),
