@@ -1,11 +1,11 @@
 """Packing of tokenized documents into sequences of equal length, by hierarchical best fit.
 
-Every partition tokenizes its documents, cuts those that are longer than a sequence, and packs the
-pieces by best fit, largest first. No two sequences that a partition makes could be joined, so at
-most one of them is less than half full. Only the emptiest few can still gain from other
-partitions: these travel up a tree as items of their own, several nodes at a time, and are packed
-by best fit again; all others are final where they were made. The tree moves a bounded number of
-sequences for each partition, so no task sees more than a few hundred of them.
+Documents are tokenized where they are read, and those longer than a sequence are cut. The pieces, a few numbers
+each, are then dealt to partitions by a hash and packed there by best fit, largest first. No two sequences that a
+partition makes could be joined, so at most one of them is less than half full. Only these can still go into
+others, and there is one for each partition: they travel up a tree as items of their own, several nodes at a
+time, together with the emptiest of the rest, which offer the most room. All others are final where they were
+made. Every node gets more places than it has sequences to place, so none that could still be joined is left out.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,31 +110,48 @@ def packed(node: int, members: pa.StructArray, item_ends: np.ndarray, capacity:
                      pa.ListArray.from_arrays(pa.array(borders, pa.int32()), rows)], schema=BINS)
 
 
-def token_bins(documents: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
-    """Tokenize and cut the documents of every partition and pack the pieces there."""
+@cache
+def tokens_of(path: str) -> Tokens:
+    """The vocabulary at ``path`` with the words that this process has met so far."""
+    return Tokens(path)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(tokenizer_path)
+
+def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+    """Tokenize and cut all documents; a row describes each piece."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tokens_of(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        ids, numbers = [], []
         for batch in batches:
+            ids, numbers = [], []
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), tokens(texts), strict=True):
                     text += end
                     for piece, start in enumerate(range(0, len(text) // 4, capacity)):
-                        cut = text[4 * start:4 * (start + capacity)]
+                        ids_of_piece = text[4 * start:4 * (start + capacity)]
                         ids.append(doc_id)
-                        numbers.append((piece, start, len(cut) // 4, zlib.crc32(cut)))
-        if ids:
-            columns = np.array(numbers, np.int64).T
-            members = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.int64()), *(pa.array(c, f.type) for c, f in zip(columns, list(MEMBER)[1:], strict=True))],
-                fields=list(MEMBER))
-            yield from packed(TaskContext.get().partitionId(), members, np.arange(1, len(ids) + 1), capacity).to_batches()
+                        numbers.append((piece, start, len(ids_of_piece) // 4, zlib.crc32(ids_of_piece)))
+            columns = np.array(numbers, np.int64).reshape(-1, 4).T
+            yield pa.record_batch([pa.array(ids, pa.int64()), *(pa.array(c, f.type) for c, f in zip(columns, list(MEMBER)[1:], strict=True))],
+                                  names=[f.name for f in MEMBER])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+
+
+def local_bins(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Deal the pieces by a hash, so that every partition has long and short ones, and pack them there."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([b for b in batches if len(b)] or [], pa.schema(list(MEMBER))).combine_chunks()
+        if len(rows):
+            members = pa.StructArray.from_arrays([c.chunk(0) for c in rows.columns], fields=list(MEMBER))
+            yield from packed(TaskContext.get().partitionId(), members, np.arange(1, len(rows) + 1), capacity).to_batches()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, BINS_SQL)
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pieces.repartition(partitions, F.xxhash64("doc_id", "piece"))
+    return dealt.mapInArrow(pack, BINS_SQL)
 
 
 def merged(bins: DataFrame, capacity: int) -> DataFrame:
@@ -158,7 +176,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     longer than a sequence are cut. Null text counts as empty and gives the end mark alone; repeated rows
     are packed once each; no documents give no rows. Other columns are ignored.
     """
-    bins = reusable(token_bins(documents, tokenizer_path, capacity))
+    pieces = reusable(token_pieces(documents, tokenizer_path, capacity))
+    bins = reusable(local_bins(pieces, capacity))
     done = bins.where(~F.col("open"))
     rest = bins.where("open")
     nodes = (rest.agg(F.max("node")).first()[0] or 0) + 1
