@@ -148,5 +148,5 @@ def compare_neighbours(documents: DataFrame, rows_per_range: int = 20_000) -> Da
     to = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
     ahead = firsts.select(to[F.col("bucket")].cast("long").alias("bucket"), F.lit(True).alias("ahead"), "first.*")
     rows = docs.select("bucket", F.lit(False).alias("ahead"), "place", "doc_id", "text").unionByName(ahead)
-    return (rows.repartition(max(len(used), 1), "bucket").sortWithinPartitions("bucket", "ahead", "place", "text")
+    return (rows.repartition(max(len(used), 1), "bucket").sortWithinPartitions("bucket", "ahead", "place", "doc_id", "text")
             .select("bucket", "ahead", "doc_id", "text").mapInArrow(_compared, COMPARISON))

@@ -150,6 +150,13 @@ def test_fingerprints(table, empty):
     assert merkle.compare_neighbours(empty).count() == 0
 
 
+def test_next_document_of_ids_beyond_a_double(spark):
+    rows = [(2**60 + i, text) for i, text in enumerate(["z" * 40, "m" * 40, "a" * 40])]
+    found = {r.doc_id: r.edited_sha256 for r in merkle.compare_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        assert found[doc_id] == hashlib.sha256(merkle.edited(text, following).encode()).hexdigest()
+
+
 def test_short_texts_keep_what_an_edit_leaves():
     rng = random.Random(3)
     for count in range(1, 120):
