@@ -163,7 +163,7 @@ def _tables_dir(spark: SparkSession, database: str) -> str:
 
 def team_season_stats(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Matches played and won per team and season; replaces table teams_stats of ``database``."""
-    table = _saved(stats.team_records(_clean_matches(spark, data_dir)), "teams_stats", database)
+    table = _saved(_team_records(spark, data_dir), "teams_stats", database)
     return table.orderBy(F.asc_nulls_first("season"), F.asc("team"))
 
 
@@ -174,9 +174,7 @@ def batting_season_stats(spark: SparkSession, data_dir: str, database: str = DAT
 
 def bowling_season_stats(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Wickets per bowler and season excluding run outs, leaders first; replaces table bowling_stats of ``database``."""
-    wickets = stats.bowling_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
-                                  broadcastable=_matches_fit(spark, data_dir))
-    return stats.leaderboard(_saved(wickets, "bowling_stats", database), "wickets", "bowler")
+    return stats.leaderboard(_saved(_bowling(spark, data_dir), "bowling_stats", database), "wickets", "bowler")
 
 
 def season_honours(spark: SparkSession, data_dir: str, database: str = "crease_honours") -> DataFrame:
@@ -233,6 +231,15 @@ def _batting(spark, data_dir) -> DataFrame:
                                _matches_fit(spark, data_dir))
 
 
+def _bowling(spark, data_dir) -> DataFrame:
+    return stats.bowling_stats(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir),
+                               broadcastable=_matches_fit(spark, data_dir))
+
+
+def _team_records(spark, data_dir) -> DataFrame:
+    return stats.team_records(_clean_matches(spark, data_dir))
+
+
 def _stored_batting(spark, data_dir) -> DataFrame:
     """Batting statistics materialized once, so questions that read them twice scan deliveries once."""
     return reusable(_batting(spark, data_dir))

@@ -30,7 +30,7 @@ def scans_of(text: str, table: str) -> int:
 
 
 @pytest.mark.parametrize("name", [
-    "team_season_stats", "batting_season_stats", "bowling_season_stats", "season_control_totals",
+    "_team_records", "_batting", "_bowling", "season_control_totals",
     "deliveries_with_season", "result_share", "duplicate_deliveries", "clean_matches",
 ])
 def test_no_python_in_statistics(spark, small_dir, name):
@@ -39,26 +39,26 @@ def test_no_python_in_statistics(spark, small_dir, name):
 
 
 def test_team_records_scan_matches_once(spark, small_dir):
-    text = plan(jobs.team_season_stats(spark, small_dir))
+    text = plan(jobs._team_records(spark, small_dir))
     assert scans_of(text, "match_rows") == 1
     assert text.count("Exchange hashpartitioning") == 1
 
 
 def test_delivery_filters_reach_the_scan(spark, small_dir):
-    text = plan(jobs.batting_season_stats(spark, small_dir))
+    text = plan(jobs._batting(spark, small_dir))
     scan = next(line for line in text.splitlines() if "ball_rows.parquet" in line)
     assert "PushedFilters: [IsNotNull(id), IsNotNull(innings)" in scan
     assert "ReadSchema: struct<id:bigint,innings:bigint" in scan and "extra_type" not in scan
 
 
 def test_bowling_filter_pushed_down(spark, small_dir):
-    text = formatted(jobs.bowling_season_stats(spark, small_dir))
+    text = formatted(jobs._bowling(spark, small_dir))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "dismissal_type" in line]
     assert pushed and "IsNotNull(dismissal_type)" in pushed[0] and "Not(EqualTo(dismissal_type,run out))" in pushed[0]
 
 
 def test_small_match_side_is_broadcast(spark, small_dir):
-    text = plan(jobs.batting_season_stats(spark, small_dir))
+    text = plan(jobs._batting(spark, small_dir))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
