@@ -136,11 +136,12 @@ def cleansing_audit(raw_matches: DataFrame, aliases: DataFrame, raw_deliveries:
 def rejected_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Raw matches that cleansing drops, with the first team field that made it drop."""
     canonical = canonicalize_teams(raw, aliases)
-    names = canonical_teams(aliases)
     field = F.lit(None).cast("string")
     value = F.lit(None).cast("string")
     for c in reversed(rules.TEAM_FIELDS):
-        bad = ~is_known_team(F.col(c), names)
+        names = aliases.select(F.col("canonical").alias(c)).distinct().withColumn(f"_known_{c}", F.lit(True))
+        canonical = canonical.join(names, c, "left")
+        bad = F.col(f"_known_{c}").isNull()
         field = F.when(bad, F.lit(c)).otherwise(field)
         value = F.when(bad, F.col(c)).otherwise(value)
     return (

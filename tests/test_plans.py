@@ -215,6 +215,8 @@ def test_long_alias_table_gives_the_same_answers(spark, small_dir):
     assert joined.schema == few.schema
     assert few.count() > 0
     assert few.exceptAll(joined).isEmpty() and joined.exceptAll(few).isEmpty()
+    rejected = [sorted(map(tuple, cleansing.rejected_matches(raw, a).collect()), key=repr) for a in (aliases, many)]
+    assert rejected[0] == rejected[1] and rejected[0]
 
 
 def test_streams_read_tables_of_several_part_files(spark, scratch, small_dir):
