@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.joins import join_dimension, match_seasons
+from crease.config import reusable
+from crease.operators.joins import join_dimension, match_seasons, small_side
 
 BATTING, AT_OTHER_END, BOWLING, OUT = range(4)
 
@@ -101,3 +102,30 @@ def batter_bowler_matchups(deliveries: DataFrame, clean_matches: DataFrame, broa
                  & F.col("dismissal_type").isNotNull() & _is_not("dismissal_type", "run out"))
     return known.groupBy("batter", "bowler").agg(
         _total(_is_not("extra_type", "wides")).alias("balls"), F.sum("batsman_run").alias("runs"), _total(dismissed).alias("dismissals"))
+
+
+def player_impact(deliveries: DataFrame, clean_matches: DataFrame) -> DataFrame:
+    """What each batter's and bowler's deliveries added to the total that an innings could expect, by season.
+
+    The state of an innings at a ball is that ball's number and the wickets lost before it; its value is the mean of
+    the runs that followed, over all matches. A delivery is credited with its runs and the change in value.
+    """
+    ball = ["id", "innings", "overs", "ball_number"]
+    seasons = reusable(match_seasons(clean_matches).distinct())
+    few = small_side(seasons)
+    known = join_dimension(distinct_deliveries(deliveries).where(F.col("innings").isin(1, 2)), seasons.select("id").distinct(), "id", "left_semi", few)
+    known = reusable(known.select(*ball, "batter", "bowler", "total_run", "is_wicket_delivery"))
+
+    innings = Window.partitionBy("id", "innings").orderBy("overs", "ball_number")
+    before, onwards = innings.rowsBetween(Window.unboundedPreceding, -1), innings.rowsBetween(0, Window.unboundedFollowing)
+    balls = known.groupBy(*ball).agg(F.count(F.lit(1)).alias("n"), F.sum("total_run").alias("runs"), F.sum("is_wicket_delivery").alias("out"))
+    balls = reusable(balls.select(*ball, "n", F.coalesce(F.sum("out").over(before), F.lit(0)).alias("lost"), F.sum("runs").over(onwards).alias("rest")))
+    state = ["innings", "overs", "ball_number", "lost"]
+    values = reusable(balls.groupBy(*state).agg((F.sum(F.col("rest") * F.col("n")) / F.sum("n")).alias("value")))
+    changes = join_dimension(balls, values, state).select(
+        *ball, (F.coalesce(F.lead("value").over(innings), F.lit(0.0)) - F.col("value")).alias("change"))
+
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batter", "bowler")])
+    credited = join_dimension(known.join(changes, ball), seasons, "id", broadcastable=few)
+    return credited.select("season", F.inline(roles), (F.col("total_run") + F.col("change")).alias("impact")).groupBy("season", "role", "player").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("impact").alias("impact"))

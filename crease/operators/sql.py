@@ -409,3 +409,35 @@ SELECT batter, bowler, count(*) FILTER (extra_type IS DISTINCT FROM 'wides') AS
        count(*) FILTER (is_wicket_delivery = 1 AND player_out = batter AND dismissal_type <> 'run out') AS dismissals
 FROM (SELECT DISTINCT * FROM cd) WHERE id IN (SELECT id FROM cm) GROUP BY ALL
 """
+
+PLAYER_IMPACT_SQL = f"""
+{_CLEAN}, d AS (SELECT DISTINCT * FROM cd WHERE innings IN (1, 2) AND id IN (SELECT id FROM cm)),
+s AS (
+    SELECT *, coalesce(sum(is_wicket_delivery) OVER (PARTITION BY id, innings ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lost,
+           sum(total_run) OVER (PARTITION BY id, innings ORDER BY place RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS rest
+    FROM (SELECT *, overs * 1000 + ball_number AS place FROM d)
+), v AS (SELECT innings, place, lost, avg(rest) AS value FROM s GROUP BY ALL),
+b AS (
+    SELECT id, innings, place, value, lead(value, 1, 0) OVER (PARTITION BY id, innings ORDER BY place) AS next
+    FROM (SELECT DISTINCT id, innings, place, lost FROM s) JOIN v USING (innings, place, lost)
+), i AS (
+    SELECT m.season, s.batter, s.bowler, s.total_run - b.value + b.next AS impact
+    FROM s JOIN b USING (id, innings, place) JOIN (SELECT DISTINCT id, season FROM cm) m USING (id)
+)
+SELECT season, 'batter' AS role, batter AS player, count(*) AS balls, sum(impact) AS impact FROM i GROUP BY ALL
+UNION ALL SELECT season, 'bowler', bowler, count(*), sum(impact) FROM i GROUP BY ALL
+"""
+
+INNINGS_SCORES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({CLEAN_DELIVERIES_SQL})),
+s AS (
+    SELECT id, innings, min(batting_team) AS team, CAST(sum(total_run) AS BIGINT) AS runs,
+           count(*) FILTER (is_wicket_delivery = 1 AND dismissal_type IS DISTINCT FROM 'retired hurt') AS wickets,
+           count(*) FILTER (extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS balls, max(overs) AS last_over
+    FROM d GROUP BY ALL
+)
+SELECT s.id, s.innings, s.team, s.runs, s.wickets, s.balls, s.last_over,
+       (SELECT max(ball_number) FROM d WHERE d.id = s.id AND d.innings = s.innings AND d.overs = s.last_over) AS last_ball,
+       f.runs + 1 AS target
+FROM s LEFT JOIN s f ON f.id = s.id AND f.innings = s.innings - 1 AND s.innings IN (2, 4)
+"""

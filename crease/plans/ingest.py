@@ -23,7 +23,7 @@ from crease.config import reusable
 from crease.operators.cleansing import KEPT, complete_delivery, flag_matches
 from crease.operators.joins import join_dimension, small_side
 from crease.plans import register
-from crease.plans.publish import republish_seasons
+from crease.plans.publish import dashboard_figures, publish, republish_seasons
 from crease.schemas import CLEAN_MATCH, DELIVERY, DELIVERY_COLUMNS, MATCH_COLUMNS
 from crease.sources import landing as landed
 from crease.sources.lake import empty_partitions, read_lake_or_empty, replace_partitions
@@ -232,3 +232,16 @@ def incremental_republish(landing: DataFrame, aliases: DataFrame, lake_dir: str,
     republish_seasons(read_lake_or_empty(spark, f"{lake}/{LAKE_MATCHES}", CLEAN_MATCH),
                       read_lake_or_empty(spark, f"{lake}/{LAKE_DELIVERIES}", DELIVERY), seasons, warehouse_dir)
     return touched.where(F.col("season").isNotNull()).groupBy("season").agg(F.count("file_id").alias("files"))
+
+
+def refresh_dashboards(landing: DataFrame, aliases: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Take landed files through the lake and the warehouse under ``root`` to the figures behind the dashboards.
+
+    Each step replaces what it owns, so a second run over the same files, or one after a stop at any point, ends with
+    the same tables and figures.
+    """
+    spark, root = landing.sparkSession, root.rstrip("/")
+    ingest(landing, aliases, f"{root}/lake", partitions)
+    publish(read_lake_or_empty(spark, f"{root}/lake/{LAKE_MATCHES}", CLEAN_MATCH),
+            read_lake_or_empty(spark, f"{root}/lake/{LAKE_DELIVERIES}", DELIVERY), f"{root}/warehouse", stored=True)
+    return dashboard_figures(spark, f"{root}/warehouse")

@@ -20,6 +20,7 @@ from crease.sources import landing, typed
 from crease.sources.lake import read_lake_or_empty, save_named_table
 from crease.sources.tables import BALL_ROWS, LANDING_FILES, MATCH_ROWS, TEAM_ALIASES, read_table, register_views, table_pattern
 from crease.streaming import batting as batting_stream
+from crease.streaming import scoreboard
 from crease.streaming import landing as landing_stream
 
 DEFAULT_SEASON = 2016
@@ -297,6 +298,11 @@ def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.batter_bowler_matchups(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), _matches_fit(spark, data_dir))
 
 
+def player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What players added to the totals their innings could expect, by season."""
+    return scorecards.player_impact(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+
+
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters and bowlers by runs per ball, the opponents they faced allowed for."""
     return ratings.opponent_adjusted_ratings(
@@ -439,6 +445,11 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                            f"{root}/lake", f"{root}/warehouse")
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files taken through a fresh lake and warehouse to the figures behind the dashboards."""
+    return ingest.refresh_dashboards(_landing(spark, data_dir), _aliases(spark, data_dir), run_dir(spark, "dashboards"), _decode_partitions(spark))
+
+
 def lake_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed matches stored season-partitioned in a fresh lake folder and read back."""
     return publish.lake_round_trip(_clean_matches(spark, data_dir), run_dir(spark, "lake_matches"))
@@ -456,6 +467,14 @@ def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting_stream.read_batting_totals(spark, f"{root}/result")
 
 
+def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all innings kept by a stream over ball_rows; the result after it drains."""
+    root = run_dir(spark, "scoreboard")
+    stream = batting_stream.delivery_stream(spark, table_pattern(data_dir, BALL_ROWS))
+    scoreboard.run_scoreboard(stream, root, f"{root}/checkpoint").awaitTermination()
+    return scoreboard.read_scores(spark, root)
+
+
 def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files ingested by a stream into a fresh lake; the per-file outcome after it drains."""
     root = run_dir(spark, "landing_stream")

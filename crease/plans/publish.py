@@ -16,12 +16,13 @@ Row counts are observed during the writes themselves, so no table is scanned twi
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import reusable
-from crease.operators import cleansing, sql, stats
+from crease.operators import cleansing, reports, sql, stats
 from crease.operators.joins import join_dimension, small_side
 from crease.schemas import (
     AUDIT, BATTING_STATS, BOWLING_STATS, CLEAN_MATCH, DELIVERY, TEAM_STATS, conform,
@@ -221,6 +222,29 @@ def refresh(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: DataFram
     return spark.createDataFrame(audit, AUDIT)
 
 
+def dashboard_figures(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The figures behind the dashboards, from the published tables: one row per report, row of it and measure.
+
+    ``item`` is the venue, result, team or batter; ``season`` is null in reports that have none.
+    """
+    matches, teams, batting = (read_published(spark, warehouse_dir, t) for t in ("matches", "teams_stats", "batting_stats"))
+    recent = reports.recent_batting(batting)
+    found = {
+        "matches_per_venue": (reports.matches_per_venue(matches), "venue"),
+        "result_share": (reports.result_share(matches), "won_by"),
+        "team_all_time": (stats.team_all_time(teams), "team"),
+        "recent_batting": (recent, "batter"),
+        "top_batters": (reports.top_batters(recent), "batter"),
+    }
+
+    def rows(name: str, report: DataFrame, item: str) -> DataFrame:
+        season = F.col("season") if "season" in report.columns else F.lit(None)
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in report.columns if c not in ("season", item)]
+        return report.select(F.lit(name).alias("report"), F.col(item).alias("item"), season.cast("bigint").alias("season"), F.inline(F.array(*measures)))
+
+    return reduce(DataFrame.unionByName, [rows(name, *report) for name, report in found.items()])
+
+
 def lake_round_trip(clean_matches: DataFrame, path: str) -> DataFrame:
     """Store cleansed matches as gzip Parquet partitioned by season and read them back.
 

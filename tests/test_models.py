@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import cleansing, forecasts, ratings
+from crease.operators import cleansing, forecasts, ratings, sql
+from crease.plans import jobs
 from crease.sources.tables import read_table
+from tests.compare import duck
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +63,14 @@ def test_no_earlier_season(cleansed):
     deliveries, matches = cleansed
     first = matches.agg(F.min("season")).first()[0]
     assert forecasts.innings_score_forecast(deliveries, matches, first).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_player_impact(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    found = {tuple(r)[:4]: r.impact for r in jobs.player_impact(spark, folder).collect()}
+    assert found == pytest.approx({row[:4]: row[4] for row in duck(folder, sql.PLAYER_IMPACT_SQL)[1]}, abs=1e-6)
+    totals = {}
+    for (season, role, *_), impact in found.items():
+        totals.setdefault(season, dict.fromkeys(("batter", "bowler"), 0.0))[role] += impact
+    assert all(t["batter"] == pytest.approx(t["bowler"], abs=1e-6) for t in totals.values())

@@ -49,6 +49,7 @@ CASES = [
     ("season_standings", sql.SEASON_STANDINGS_SQL),
     ("player_season_figures", sql.PLAYER_SEASON_FIGURES_SQL),
     ("batter_bowler_matchups", sql.BATTER_BOWLER_MATCHUPS_SQL),
+    ("live_scoreboard", sql.INNINGS_SCORES_SQL),
     ("season_honours", jobs.SEASON_LEADERS_OVER_INPUTS_SQL),
     ("sql_over_views", jobs.SEASON_SUMMARY_OVER_VIEWS_SQL),
     ("publish_reconciliation", publish.RECONCILIATION_CHECKS_SQL),

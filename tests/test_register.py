@@ -79,3 +79,12 @@ def test_republish_equals_full_publish(spark, landed, aliases, tmp_path):
     for name in publish.TABLES:
         ours, full = (sorted(map(tuple, publish.read_published(spark, f"{root}/{folder}", name).collect()), key=repr) for folder in ("warehouse", "full"))
         assert ours == full and full
+
+
+def test_dashboards_after_a_second_run(landed, aliases, tmp_path):
+    runs = [sorted(map(tuple, ingest.refresh_dashboards(landed[-1], aliases, f"file://{tmp_path}").collect()), key=repr) for _ in range(2)]
+    assert runs[0] == runs[1] == sorted([
+        ("matches_per_venue", "Ground", None, "matches", 1.0), ("result_share", "batting_1", None, "matches", 1.0), ("result_share", "batting_1", None, "pct", 100.0),
+        ("team_all_time", "Blues", None, "matches_played", 1.0), ("team_all_time", "Blues", None, "matches_won", 0.0),
+        ("team_all_time", "Reds", None, "matches_played", 1.0), ("team_all_time", "Reds", None, "matches_won", 1.0),
+        ("recent_batting", "A. One", 2016, "runs", 4.0), ("top_batters", "A. One", None, "runs", 4.0)], key=repr)
