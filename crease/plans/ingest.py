@@ -50,14 +50,16 @@ class DecodedLanding:
 def decode(landing: DataFrame, partitions: int | None = None, materialize: bool = True) -> DecodedLanding:
     """Decode every landed file once, then derive per-file verdicts and valid records.
 
-    With ``materialize`` the decoded records are staged once in shared storage, so verdicts,
-    counts and lake writes read them instead of decoding the bodies again.
+    With ``materialize`` the decoded records and the verdicts are staged once in shared storage, so
+    counts and lake writes read them instead of decoding and checking again.
     """
     files = landing.select("file_id", "kind", "file_name", "arrived_at")
     parsed = landed.split_records(landing, partitions)
     if materialize:
         parsed = reusable(parsed)
     reasons = landed.file_reasons(parsed)
+    if materialize:
+        reasons = reusable(reasons)
     bc = small_side(files.select("file_id"))
     return DecodedLanding(files, reasons, landed.valid_records(parsed, reasons, bc), bc)
 
