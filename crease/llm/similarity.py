@@ -13,11 +13,12 @@ So shingles that more than one text in a thousand has are left out of the domain
 others. Linked sets differ in at most k of the rest too, so this loses none: sets are grouped by how many
 rare shingles they have, in groups that overlap by k.
 
-Signatures only propose. In every group of sets that share one, the sets with most company are
-compared with the others, exactly, by their shingles; sets already in one component are not compared
-again, nor are sets whose sizes rule a link out. This repeats, with more sets to compare with each time,
-until each group is one component or has no pair left. So a group of thousands of copies takes a few
-comparisons for each member, yet no link is lost.
+Signatures only propose. Sets that share one form a company, known by a leader: the member that comes first in a
+random order. Companies of alike sets mostly have the same leader and are compared as one, in blocks that
+fit a task: by their shingles, exactly, leaving out pairs already connected and those whose sizes rule a link out.
+Only links that connect something new leave a task. A company of several blocks has its leader in each of them, so
+copies are connected after a few comparisons for each. What stays apart from the company's largest
+component is then compared with every other block. So no link is lost, and no table of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -27,19 +28,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from crease.config import discard, reusable
 from crease.llm.arrays import encoded, mix, shingle_hashes, slices, word_hashes
 from crease.llm.graph import components
 
-GROWTH = 8
 BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
-CELLS, PROFILE = 1024, 64
 SIGNATURES_AT_ONCE = 1_000_000  # in the memory of one task
-OUTLINED_ROWS = 1_000
+BLOCK = 1_000_000  # shingles compared with each other in one task
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
 COMMON = 1_000  # a shingle is common if more than one text in so many has it
@@ -169,10 +167,10 @@ def common_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarray) -> DataFrame:
-    """company_id and set_id: every company of different sets that share a signature, each company once.
+    """leader and set_id: different sets that share a signature, under the leader of their company.
 
     Signatures are exchanged as packed arrays, a few for each bucket; equal sets of a batch send one. Alike sets
-    share hundreds of signatures, so what leaves a bucket is named for its members, not for the signature.
+    share hundreds of signatures, so what leaves a bucket is named for a member, not for the signature.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -214,20 +212,18 @@ def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarr
         kept = np.repeat(several, np.diff(np.append(starts, len(ids))))
         short, ids = short[kept], ids[kept]
         if not len(ids):
-            return pa.table([pa.array([], pa.int64())] * 2, ["company_id", "set_id"])
-        order = np.lexsort((ids, short))
-        short, ids = short[order], ids[order]
-        new = np.concatenate([[True], (short[1:] != short[:-1]) | (ids[1:] != ids[:-1])])
-        short, ids = short[new], ids[new]
+            return pa.table([pa.array([], pa.int64())] * 2, ["leader", "set_id"])
         starts = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
-        companies = mix(np.add.reduceat(mix(ids.view(np.uint64)), starts)).view(np.int64)
-        once = np.zeros(len(starts), bool)
-        once[np.unique(companies, return_index=True)[1]] = True
-        members = np.diff(np.append(starts, len(ids)))
-        return pa.table([pa.array(np.repeat(companies[once], members[once])), pa.array(ids[np.repeat(once, members)])], ["company_id", "set_id"])
+        ranks = mix(ids.view(np.uint64))  # invertible, so a rank stands for its set
+        leaders = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
+        order = np.lexsort((ranks, leaders))
+        leaders, ranks, ids = leaders[order], ranks[order], ids[order]
+        new = np.concatenate([[True], (leaders[1:] != leaders[:-1]) | (ranks[1:] != ranks[:-1])])
+        first = np.maximum.accumulate(np.where(np.concatenate([[True], leaders[1:] != leaders[:-1]]), np.arange(len(ids)), 0))
+        return pa.table([pa.array(ids[first[new]]), pa.array(ids[new])], ["leader", "set_id"])
 
     return (documents.select("text").mapInArrow(sign, "bucket int, signatures binary, ids binary")
-            .groupBy("bucket").applyInArrow(match, "company_id long, set_id long").distinct())
+            .groupBy("bucket").applyInArrow(match, "leader long, set_id long").distinct())
 
 
 def packed_shingles(shingles: np.ndarray) -> bytes:
@@ -235,124 +231,147 @@ def packed_shingles(shingles: np.ndarray) -> bytes:
     return (shingles >> np.uint64(32)).astype(np.uint32).tobytes() + (shingles >> np.uint64(24)).astype(np.uint8).tobytes()
 
 
-def unpacked_shingles(packed: pa.Buffer) -> np.ndarray:
-    count = packed.size // 5
+def unpacked_shingles(packed: bytes) -> np.ndarray:
+    count = len(packed) // 5
     return (np.frombuffer(packed, np.uint32, count).astype(np.uint64) << np.uint64(8)) | np.frombuffer(packed, np.uint8, count, 4 * count)
 
 
 def packed_sets(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """set_id, size, the sorted shingles, packed, and how many fall in each of many cells (outline) or few (profile), 255 at most."""
+    """set_id and the sorted shingles, packed."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, OUTLINED_ROWS) for b in batches for k in range(0, len(b), OUTLINED_ROWS)):
+        for batch in batches:
             data, borders = encoded(batch.column("text"))
             for a, b in slices(borders):
                 shingles, limits, ids = likeness.sets(data[borders[a]:borders[b]], borders[a:b + 1] - borders[a])
                 packed = [packed_shingles(shingles[x:y]) for x, y in zip(limits[:-1], limits[1:], strict=True)]
-                cell = np.repeat(np.arange(b - a), np.diff(limits)) * CELLS + (shingles % np.uint64(CELLS)).astype(np.int64)
-                counts = np.bincount(cell, minlength=(b - a) * CELLS)
-                outlines, profiles = (np.minimum(c, 255).astype(np.uint8) for c in (counts.reshape(-1, CELLS), counts.reshape(b - a, PROFILE, -1).sum(2)))
-                yield pa.record_batch([pa.array(ids.view(np.int64)), pa.array(np.diff(limits)), pa.array(packed, pa.binary()),
-                                       *(pa.array([row.tobytes() for row in x], pa.binary()) for x in (outlines, profiles))],
-                                      ["set_id", "size", "shingles", "outline", "profile"])
+                yield pa.record_batch([pa.array(ids.view(np.int64)), pa.array(packed, pa.binary())], ["set_id", "shingles"])
 
-    return documents.select("text").mapInArrow(pack, "set_id long, size long, shingles binary, outline binary, profile binary")
+    return documents.select("text").mapInArrow(pack, "set_id long, shingles binary")
 
 
-def linked(percent: int):
-    """A column function that tells whether two packed sets link."""
+def connections(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, answers: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of sets that link and connect what had different labels before.
 
-    @F.arrow_udf("boolean")
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        out = []
-        for one, other in zip(ones, others, strict=True):
-            a, b = (unpacked_shingles(x.as_buffer()) for x in (one, other))
-            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-            both = int(np.count_nonzero(a[at] == b))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
+    Every set that ``asks`` is compared with all that answer. This ends early once all that have not asked are connected.
+    """
+    sizes = np.array([len(x) for x in sets])
+    by_size = np.argsort(sizes, kind="stable")
+    sizes, asks, answers = sizes[by_size], asks[by_size], answers[by_size]
+    labels = np.unique(labels[by_size], return_inverse=True)[1]
+    known, members = np.unique(np.concatenate([sets[k] for k in by_size]), return_inverse=True)
+    limits = np.concatenate([[0], np.cumsum(sizes)])
+    present = np.zeros(len(known), np.uint8)
+    lows = np.searchsorted(sizes, -(-sizes * percent // 100))
+    highs = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    waiting, silent, found = asks.copy(), np.ones(len(sets), bool), []
+    while waiting.any():
+        counts = np.bincount(labels[silent])
+        largest = counts.argmax()
+        if counts[largest] == counts.sum():
+            break
+        outside = waiting & (labels != largest)
+        one = int((outside if outside.any() else waiting).argmax())
+        waiting[one] = silent[one] = False
+        low, high = lows[one], highs[one]
+        open_pairs = answers[low:high] & (labels[low:high] != labels[one])
+        if not open_pairs.any():
+            continue
+        own = members[limits[one]:limits[one + 1]]
+        present[own] = 1
+        both = np.add.reduceat(present[members[limits[low]:limits[high]]], limits[low:high] - limits[low], dtype=np.int64)
+        present[own] = 0
+        links = low + np.flatnonzero(open_pairs & (100 * both >= percent * (sizes[one] + sizes[low:high] - both)))
+        joined, firsts = np.unique(labels[links], return_index=True)
+        found += [(int(by_size[one]), int(by_size[k])) for k in links[firsts]]
+        labels[np.isin(labels, joined)] = labels[one]
+    return found
 
-    return compare
 
+def compare(members: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
+    """a and b: links that connect the members of a company within a block.
 
-def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame | None:
-    """node (set_id) and component of every set that links with a different one; None if there is none."""
-    companies = reusable(shared_signatures(documents, likeness, common_shingles(sets)))
-    sizes = companies.groupBy("company_id").agg(F.count("*").alias("size"))
-    company = companies.join(sizes, "company_id").groupBy("set_id").agg(F.sum("size").alias("company"))
-    company = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")).join(company, "set_id"))
-    members = reusable(companies.join(company.drop("doc_id"), "set_id").withColumn("component", F.col("set_id")))
-    discard(companies)
-    texts = documents.select("doc_id", "text").join(bounded(company.select("doc_id")), "doc_id", "left_semi")
-    shingles = reusable(packed_sets(texts, likeness).dropDuplicates(["set_id"]))
-    compared = found = None
-    pivots_at_once = 1
-    first = Window.partitionBy("company_id").orderBy(F.desc("company"), "set_id")
-    while not members.isEmpty():
-        pivots = (members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= pivots_at_once)
-                  .select("company_id", F.col("set_id").alias("a"), F.col("company").alias("company_a"),
-                          F.col("component").alias("component_a"), F.col("size").alias("size_a")))
-        after = (F.col("company") < F.col("company_a")) | ((F.col("company") == F.col("company_a")) & (F.col("set_id") > F.col("a")))
-        near = 100 * F.least("size", "size_a") >= likeness.percent * F.greatest("size", "size_a")
-        pairs = members.join(pivots, "company_id").where(after & near & (F.col("component") != F.col("component_a")))
-        if compared is None:  # most sets join a component by the one set with most company; all groups stay for the next round
-            new = compared = compare(pairs.groupBy(F.col("set_id").alias("b")).agg(F.max_by("a", F.struct("company_a", "a")).alias("a")), shingles, likeness)
-            rest = members
-        else:
-            new = compare(pairs.select("a", F.col("set_id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"), shingles, likeness)
-            compared = compared.unionByName(new)
-            rest = members.join(pivots.select("company_id", F.col("a").alias("set_id")), ["company_id", "set_id"], "left_anti")
-            pivots_at_once *= GROWTH
-        if found is None or not new.where("link").isEmpty():
-            found = components(compared.where("link"))
-        rest = rest.drop("component").join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        mixed = rest.groupBy("company_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        before, members = members, reusable(rest.join(mixed.select("company_id"), "company_id", "left_semi"))
-        discard(before)
-    discard(members, shingles)
-    return found
+    Members have a room and a block, which name the task, leader, set_id, component, and whether they ask and answer.
+    """
 
+    def link(rows: pa.Table) -> pa.Table:
+        leader, ids, labels, asks, answers = (rows[c].to_numpy() for c in ("leader", "set_id", "component", "asks", "answers"))
+        packed = rows["shingles"]
+        order = np.argsort(leader, kind="stable")
+        found = []
+        for places in np.split(order, np.flatnonzero(np.diff(leader[order])) + 1):
+            sets = [unpacked_shingles(packed[int(k)].as_py()) for k in places]
+            found += [(ids[places[a]], ids[places[b]]) for a, b in connections(sets, labels[places], asks[places], answers[places], likeness.percent)]
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-def bounded(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if there are few enough; else Spark joins them as it sees fit."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return members.join(shingles, "set_id").groupBy("room", "block").applyInArrow(link, "a long, b long")
 
 
-def differences(cells: int):
-    """A column function: in how many shingles two sets, outlined in so many cells, differ at least."""
+def blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / BLOCK).cast("int")
 
-    @F.arrow_udf("long")
-    def count(ones: pa.Array, others: pa.Array) -> pa.Array:
-        counts = lambda side: np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, cells).astype(np.int16)
-        return pa.array(np.abs(counts(ones) - counts(others)).sum(1, dtype=np.int64))
 
-    return count
+def all_blocks(count: Column) -> Column:
+    """The numbers from 0 to below a count, none if that is 0."""
+    return F.filter(F.sequence(F.lit(0), count), lambda k: k < count)
 
 
-def compare(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
-    """a, b and whether they ``link``.
+def leftover_members(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of companies of several blocks that are not one component yet, once for each block to compare them in.
 
-    Profiles, then outlines, rule out most pairs that do not, without moving their shingles. What is moved goes to a task
-    chosen by both sets of a pair, so no set makes one hot.
+    Those outside the largest component ask each other and all inside it.
     """
+    members = members.where("blocks > 1").drop("component").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    stored = members = reusable(members.select("leader", "set_id", "size", F.coalesce("component", "set_id").alias("component")))
+    parts = members.groupBy("leader", "component").agg(F.sum("size").alias("size"))
+    parts = parts.groupBy("leader").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
+                                        F.max("size").alias("inside"), (F.sum("size") - F.max("size")).alias("outside"))
+    parts = parts.where("outside > 0").select("leader", "largest", blocks("inside").alias("inside"), blocks("outside").alias("outside"))
+    members = members.join(parts, "leader").withColumn("main", F.col("component") == F.col("largest"))
+    own = F.pmod(F.xxhash64("set_id"), F.when(F.col("main"), F.col("inside")).otherwise(F.col("outside"))).cast("int")
+    place = lambda one, other, asks, answers: F.struct(
+        F.concat_ws("-", one, other).alias("block"), asks.alias("asks"), answers.alias("answers"))
+    with_main = lambda k: F.concat(F.lit("main"), k.cast("string"))
+    yes, no = F.lit(True), F.lit(False)
+    inside = F.transform(all_blocks(F.col("outside")), lambda k: place(k, with_main(F.col("own")), no, yes))
+    outside = F.concat(
+        F.transform(all_blocks(F.col("inside")), lambda k: place(F.col("own"), with_main(k), yes, no)),
+        F.transform(all_blocks(F.col("outside")), lambda k: place(F.least(k, "own"), F.greatest(k, "own"), k >= F.col("own"), k <= F.col("own"))))
+    left = reusable(members.withColumn("own", own).select(
+        F.col("leader").alias("room"), "leader", "set_id", "component", F.inline(F.when(F.col("main"), inside).otherwise(outside))))
+    discard(stored)
+    return left
+
+
+def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """node (set_id) and component of every set that links with a different one."""
+    companies = reusable(shared_signatures(documents, likeness, common_shingles(sets)))
+    known = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+                     .join(companies.select("set_id").distinct(), "set_id", "left_semi"))
+    texts = documents.select("doc_id", "text").join(bounded(known.select("doc_id")), "doc_id", "left_semi")
+    shingles = reusable(packed_sets(texts, likeness).dropDuplicates(["set_id"]))
+    members = companies.join(known.select("set_id", "size"), "set_id")
+    totals = members.groupBy("leader").agg(F.sum("size").alias("total")).select("leader", "total", blocks("total").alias("blocks"))
+    members = reusable(members.join(totals, "leader").withColumn("component", F.col("set_id")))
+    rooms = 1 + 4 * (members.agg(F.sum("size")).first()[0] or 0) // BLOCK  # small companies share a task
+    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    everywhere = F.when(F.col("set_id") == F.col("leader"), all_blocks(F.col("blocks"))).otherwise(F.array(own))
+    room = F.when(F.col("blocks") > 1, F.col("leader")).otherwise(F.pmod(F.xxhash64("leader"), F.lit(rooms)))
+    dealt = members.select(room.alias("room"), F.explode(everywhere).alias("block"), (F.col("blocks") > 1).alias("large"), "leader", "set_id", "component",
+                           F.lit(True).alias("asks"), F.lit(True).alias("answers"))
+    dealt = dealt.withColumn("block", F.when(F.col("large"), F.col("block")).otherwise(-1))
+    links = reusable(compare(dealt, shingles, likeness))
+    found = components(links)
+    rest = leftover_members(members, found)
+    if not rest.isEmpty():
+        found = components(links.unionByName(compare(rest, shingles, likeness)))
+    discard(companies, known, shingles, members, links, rest)
+    return found
 
-    def together(pairs: DataFrame, column: str) -> DataFrame:
-        known = bounded(pairs)
-        one, other = (shingles.select(F.col("set_id").alias(k), F.col("size").alias(f"size_{k}"), F.col(column).alias(f"{column}_{k}")).join(known, k) for k in "ab")
-        return one.join(other, ["a", "b"])
-
-    allowed = (F.col("size_a") + F.col("size_b")) * (100 - likeness.percent) / (100 + likeness.percent)
-    possible, apart = reusable(pairs.select("a", "b")), []
-    stored = [possible]
-    for column, cells in (("profile", PROFILE), ("outline", CELLS)):
-        judged = reusable(together(possible, column).select("a", "b", (differences(cells)(f"{column}_a", f"{column}_b") <= allowed).alias("possible")))
-        stored.append(judged)
-        possible = judged.where("possible").select("a", "b")
-        apart.append(judged.where(~F.col("possible")).select("a", "b", F.lit(False).alias("link")))
-    exact = together(possible, "shingles").select("a", "b", linked(likeness.percent)("shingles_a", "shingles_b").alias("link"))
-    compared = reusable(exact.unionByName(apart[0]).unionByName(apart[1]))
-    discard(*stored)
-    return compared
+
+def bounded(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if there are few enough; else Spark joins them as it sees fit."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def similar_documents(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -364,10 +383,7 @@ def similar_documents(documents: DataFrame, likeness: Likeness = Likeness()) ->
     """
     sets = reusable(shingle_sets(documents, likeness))
     found = set_components(documents, sets.where("n_shingles > 0 AND doc_id IS NOT NULL"), likeness)
-    group = F.col("set_id")
-    if found is not None:
-        sets = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-        group = F.coalesce("component", "set_id")
-    sets = sets.withColumn("group", F.when(F.col("n_shingles") > 0, group))
+    sets = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    sets = sets.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     firsts = sets.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
     return sets.join(firsts, "group", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))

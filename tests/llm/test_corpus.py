@@ -102,8 +102,24 @@ def test_runs_merge_as_sorted():
     assert (shared == repeats.common_prefixes(merged)).all()
 
 
-@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
-def test_similar_documents(table, empty, size, percent):
+@pytest.fixture
+def chains(spark):
+    """Made-up texts that differ from one text in more and more words: chains of links, and many that just miss one."""
+    rng = random.Random(9)
+    base, rows = [f"w{k}" for k in range(90)], []
+    for doc_id in range(60):
+        words = list(base)
+        for k in rng.sample(range(90), rng.choice([1, 2, 3, 5, 8])):
+            words[k] = f"x{rng.randrange(40)}"
+        rows.append((doc_id, " ".join(words[:rng.choice([70, 85, 90])])))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+@pytest.mark.parametrize("size, percent, block", [(4, 85, 1_000_000), (5, 80, 1_000_000), (4, 85, 700), (3, 80, 2000)])
+def test_similar_documents(table, chains, empty, monkeypatch, size, percent, block):
+    monkeypatch.setattr(similarity, "BLOCK", block)
+    if block < 1_000_000:  # companies of several blocks
+        table = chains
     sets = {}
     for row in table.collect():
         w = tokenized(row.text)
