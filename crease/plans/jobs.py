@@ -314,6 +314,11 @@ def innings_score_forecast(spark: SparkSession, data_dir: str, season: int | Non
     return forecasts.innings_score_forecast(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir), season)
 
 
+def chase_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of every chase after each of its overs."""
+    return forecasts.chase_win_chances(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def duplicate_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,41 @@ def test_no_earlier_season(cleansed):
     deliveries, matches = cleansed
     first = matches.agg(F.min("season")).first()[0]
     assert forecasts.innings_score_forecast(deliveries, matches, first).count() == 0
+    assert forecasts.chase_win_chances(deliveries, matches.where(F.col("season") == first)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["mid_dir", "odd_dir"])
+def test_chase_win_chances(spark, tables, request):
+    matches, balls, aliases = (read_table(spark, request.getfixturevalue(tables), t) for t in ("match_rows", "ball_rows", "team_aliases"))
+    deliveries, matches = cleansing.clean_deliveries(balls).cache(), cleansing.clean_matches(matches, aliases).cache()
+    rows = forecasts.chase_win_chances(deliveries, matches).collect()
+
+    played = {}
+    for r in deliveries.distinct().select("id", "innings", "overs", "total_run").collect():
+        played.setdefault((r.id, r.innings), []).append((r.overs, r.total_run))
+    dated = {(r.season, r.id) for r in matches.select("season", "id").distinct().collect() if r.season is not None and (r.id, 1) in played and (r.id, 2) in played}
+    expected = {}
+    for season, match in dated:
+        target, chase = sum(n for _, n in played[match, 1]) + 1, played[match, 2]
+        for over in {o for o, _ in chase}:
+            needed = target - sum(n for o, n in chase if o <= over)
+            if needed > 0 and season > min(s for s, _ in dated):
+                expected[season, match, over] = needed, sum(n for _, n in chase) >= target
+    assert {(r.season, r.id, r.overs): (r.runs_needed, r.won) for r in rows} == expected and len(rows) == len(expected)
+    won, chance = np.array([[r.won, r.chance] for r in rows], float).T
+    assert chance.min() >= 0 and chance.max() <= 1 and len({r.id for r in rows}) >= 300
+    assert ((chance - won) ** 2).mean() <= 0.8 * won.var()
+
+
+def test_later_balls_cannot_change_a_chance(cleansed):
+    deliveries, matches = cleansed
+    latest = matches.agg(F.max("season")).first()[0]
+    ids = matches.where(F.col("season") == latest).select("id").distinct()
+    later = (F.col("innings") == 2) & (F.col("overs") >= 9)
+    early = deliveries.join(ids, "id", "left_anti").unionByName(deliveries.where(~later).join(ids, "id", "left_semi"))
+    whole, cut = ({(r.id, r.overs): r.chance for r in forecasts.chase_win_chances(d, matches).where(F.col("season") == latest).collect()}
+                  for d in (deliveries, early))
+    assert cut and {k: v for k, v in whole.items() if k[1] < 9} == pytest.approx(cut)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
