@@ -38,6 +38,7 @@ from crease.llm.graph import components
 BROADCAST_ROWS = 1_000_000  # of one or two 64-bit numbers each
 SIGNATURES_AT_ONCE = 1_000_000  # in the memory of one task
 BLOCK = 1_000_000  # shingles compared with each other in one task
+BUCKET = 250_000  # shingles whose signatures meet in one group: about twice as many signatures
 DIVISIONS = 8
 PIECES = ((0, 1), (0, 2), (1, 2))
 COMMON = 1_000  # a shingle is common if more than one text in so many has it
@@ -166,23 +167,21 @@ def common_shingles(sets: DataFrame) -> np.ndarray:
     return np.sort(found.to_numpy().view(np.uint64))
 
 
-def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarray) -> DataFrame:
+def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarray, buckets: int) -> DataFrame:
     """leader and set_id: different sets that share a signature, under the leader of their company.
 
     Signatures are exchanged as packed arrays, a few for each bucket; equal sets of a batch send one. Alike sets
     share hundreds of signatures, so what leaves a bucket is named for a member, not for the signature.
     """
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def deal(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         signatures, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
         bucket = (signatures % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket.astype(np.int16) if buckets < 2**15 else bucket, kind="stable")
         short, ids = (signatures[order] >> np.uint64(32)).astype(np.uint32), ids[order]
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        used = np.flatnonzero(np.diff(ends))
-        return pa.record_batch([pa.array(used, pa.int32()), pa.array([short[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary()),
-                                pa.array([ids[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "signatures", "ids"])
+        used, starts = np.unique(bucket[order], return_index=True)
+        spans = list(zip(starts, [*starts[1:], len(order)], strict=True)) if len(order) else []
+        return pa.record_batch([pa.array(used, pa.int64()), *(pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (short, ids))],
+                               ["bucket", "signatures", "ids"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +221,7 @@ def shared_signatures(documents: DataFrame, likeness: Likeness, common: np.ndarr
         first = np.maximum.accumulate(np.where(np.concatenate([[True], leaders[1:] != leaders[:-1]]), np.arange(len(ids)), 0))
         return pa.table([pa.array(ids[first[new]]), pa.array(ids[new])], ["leader", "set_id"])
 
-    return (documents.select("text").mapInArrow(sign, "bucket int, signatures binary, ids binary")
+    return (documents.select("text").mapInArrow(sign, "bucket long, signatures binary, ids binary")
             .groupBy("bucket").applyInArrow(match, "leader long, set_id long").distinct())
 
 
@@ -345,7 +344,8 @@ def leftover_members(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def set_components(documents: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """node (set_id) and component of every set that links with a different one."""
-    companies = reusable(shared_signatures(documents, likeness, common_shingles(sets)))
+    buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET
+    companies = reusable(shared_signatures(documents, likeness, common_shingles(sets), buckets))
     known = reusable(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
                      .join(companies.select("set_id").distinct(), "set_id", "left_semi"))
     texts = documents.select("doc_id", "text").join(bounded(known.select("doc_id")), "doc_id", "left_semi")
