@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.config import reusable, run_dir, storage_root
-from crease.operators import cleansing, forecasts, joins, quality, ratings, reports, scorecards, sql, stats
+from crease.operators import cleansing, forecasts, joins, lineups, quality, ratings, reports, scorecards, sql, stats
 from crease.plans import ingest, publish
 from crease.schemas import CLEAN_MATCH, DELIVERY
 from crease.sources import landing, typed
@@ -319,6 +319,11 @@ def chase_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.chase_win_chances(_clean_deliveries(spark, data_dir), _clean_matches(spark, data_dir))
 
 
+def winning_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of players who often stood in one line-up, and how often they won."""
+    return lineups.winning_combinations(lineups.line_ups(_clean_matches(spark, data_dir)))
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def duplicate_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
