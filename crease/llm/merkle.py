@@ -1,15 +1,15 @@
-"""Document fingerprints: trees of digests over passages, paragraphs and sections.
+"""Document fingerprints: Merkle trees over passages, paragraphs and sections.
 
 The leaves are digests of passages (a sentence or so, never across a line break). A paragraph's
-digest is that of its line, and a section's is made from the digests of its paragraphs and passages. The
-root is a SHA-256 of the whole text, as the short digests below it could collide. Sections end after
-paragraphs whose digest says so, so an insertion moves no later border. Equal roots mean equal
-texts. Unequal trees are compared from the top: equal branches are passed over whole, and only
+digest is made from those of its passages, a section's from those of its paragraphs, and the root from those of
+the sections. Sections end after paragraphs whose digest says so, so an insertion moves no later border. Equal
+roots mean equal texts. Unequal trees are compared from the top: equal branches are passed over whole, and only
 branches that differ are opened, down to the passages that were edited.
 
 A fingerprint is a string: the root, then each section as ``/digest``, each of its paragraphs as
-``-digest`` and each passage as eight hexadecimal digits. A short text may be a single passage, so
-``~`` and the digests of its smallest parts, a word or a few each, follow; two short texts are likened by these.
+``-digest`` and each passage as eight hexadecimal digits. Digests are shortened for this only after those above were made.
+A short text may be a single passage, so ``~`` and the digests of its smallest parts, a word or a few each, follow;
+two short texts are likened by these.
 """
 
 from __future__ import annotations
@@ -32,27 +32,48 @@ SECTION_ENDS = 4  # one paragraph in so many ends a section
 COMPARISON = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-def _digest(data: bytes, size: int = 4) -> str:
-    return blake2b(data, digest_size=size).hexdigest()
+def _leaf(part: str) -> bytes:
+    return blake2b(part.encode(), digest_size=32).digest()
+
+
+def _branch(below: list[bytes]) -> bytes:
+    return blake2b(b"".join(below), digest_size=32, person=b"branch").digest()
 
 
 def fingerprint(text: str) -> str:
-    """The tree of a text as a string; the root is the SHA-256 of the text's size and its lines."""
-    sections, paragraphs = [], []
-    root = sha256(str(len(text)).encode())
+    """The tree of a text as a string."""
+    sections, paragraphs, shown, tree = [], [], [], []
     lines = text.split("\n")
     for number, line in enumerate(lines):
-        encoded = line.encode()
-        root.update(encoded + b"\n")
-        passages = "".join([_digest(p.encode()) for p in PASSAGE.findall(line)])
-        digest = _digest(encoded)
-        paragraphs.append(f"-{digest}{passages}")
-        if int(digest, 16) % SECTION_ENDS == 0 or number == len(lines) - 1:
-            body = "".join(paragraphs)
-            sections.append(f"/{_digest(body.encode(), 8)}{body}")
-            paragraphs = []
-    words = "~" + "".join([_digest(w.encode()) for w in WORDS.findall(text)]) if len(text) <= SHORT else ""
-    return root.hexdigest() + "".join(sections) + words
+        passages = [_leaf(p) for p in PASSAGE.findall(line)]
+        paragraphs.append(_branch(passages))
+        shown.append("-" + "".join([d[:4].hex() for d in (paragraphs[-1], *passages)]))
+        if paragraphs[-1][0] % SECTION_ENDS == 0 or number == len(lines) - 1:
+            sections.append(_branch(paragraphs))
+            tree += ["/", sections[-1][:8].hex(), *shown]
+            paragraphs, shown = [], []
+    words = ["~", *[_leaf(w)[:4].hex() for w in WORDS.findall(text)]] if len(text) <= SHORT else []
+    return "".join([_branch(sections).hex(), *tree, *words])
+
+
+def edits(text: str, other: str) -> list[tuple[int, int]]:
+    """Where ``text`` holds passages that the text with the fingerprint ``other`` lacks: start and stop of each such stretch."""
+    own, other = (tree.partition("~")[0].split("/")[1:] for tree in (fingerprint(text), other))
+    sections, paragraphs = set(other), {p for s in other for p in s.split("-")[1:]}
+    passages = {p[at:at + 8] for p in paragraphs for at in range(8, len(p), 8)}
+    found, start, lines = [], 0, iter(text.split("\n"))
+    for section in own:
+        for paragraph in section.split("-")[1:]:
+            line = next(lines)
+            if section not in sections and paragraph not in paragraphs:
+                for at, passage in enumerate(PASSAGE.finditer(line), 1):
+                    if paragraph[8 * at:8 * at + 8] not in passages:
+                        first, last = start + passage.start(), start + passage.end()
+                        if found and found[-1][1] == first:
+                            first = found.pop()[0]
+                        found.append((first, last))
+            start += len(line) + 1
+    return found
 
 
 def _branches(tree: str, mark: str) -> Counter[str]:
@@ -132,21 +153,18 @@ def compare_neighbours(documents: DataFrame, rows_per_range: int = 20_000) -> Da
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("place")
     ids = docs.select("doc_id", place)
     count = ids.count()
-    ranges = max(1, -(-count // rows_per_range))
-    cuts = ids.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    if len(splits) > 2:
-        bucketed = lambda df: Bucketizer(splits=splits, inputCol="place", outputCol="bucket").transform(df).withColumn("bucket", F.col("bucket").cast("long"))
+    if not count:
+        return docs.sparkSession.createDataFrame([], COMPARISON)
+    wanted = -(-count // rows_per_range)
+    cuts = sorted(set(ids.approxQuantile("place", [i / wanted for i in range(wanted)], 0.1 / wanted)))
+    ranges = len(cuts)  # the first cut is the smallest place, so no range is empty
+    if ranges > 1:
+        cutter = Bucketizer(splits=[-float("inf"), *cuts[1:], float("inf")], inputCol="place", outputCol="bucket")
+        docs = cutter.transform(docs.select("*", place)).withColumn("bucket", F.col("bucket").cast("int"))
     else:
-        bucketed = lambda df: df.withColumn("bucket", F.lit(0).cast("long"))
-    docs = bucketed(docs.select("*", place))
+        docs = docs.select("*", place, F.lit(0).alias("bucket"))
     firsts = docs.groupBy("bucket").agg(F.min(F.struct("place", "doc_id", "text")).alias("first"))
-    used = sorted(r.bucket for r in bucketed(ids).select("bucket").distinct().collect())
-    before = dict(zip(used, used[-1:] + used[:-1], strict=True))
-    if not used:
-        return docs.sparkSession.createDataFrame([], COMPARISON)
-    to = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-    ahead = firsts.select(to[F.col("bucket")].cast("long").alias("bucket"), F.lit(True).alias("ahead"), "first.*")
+    ahead = firsts.select(F.pmod(F.col("bucket") - 1, F.lit(ranges)).alias("bucket"), F.lit(True).alias("ahead"), "first.*")
     rows = docs.select("bucket", F.lit(False).alias("ahead"), "place", "doc_id", "text").unionByName(ahead)
-    return (rows.repartition(max(len(used), 1), "bucket").sortWithinPartitions("bucket", "ahead", "place", "doc_id", "text")
+    return (rows.repartitionById(ranges, F.col("bucket")).sortWithinPartitions("bucket", "ahead", "place", "doc_id", "text")
             .select("bucket", "ahead", "doc_id", "text").mapInArrow(_compared, COMPARISON))

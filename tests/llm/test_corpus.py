@@ -173,6 +173,21 @@ def test_next_document_of_ids_beyond_a_double(spark):
         assert found[doc_id] == hashlib.sha256(merkle.edited(text, following).encode()).hexdigest()
 
 
+def test_roots_come_from_branches_and_differing_branches_locate_edits():
+    rng = random.Random(7)
+    text = "\n".join(". ".join(words(rng, 12) for _ in range(rng.randint(0, 5))) for _ in range(60))
+    tree = merkle.fingerprint(text)
+    assert merkle.edits(text, tree) == [] and merkle.edits("", merkle.fingerprint("")) == []
+    assert merkle.edits("new", tree) == [(0, 3)]
+    for at in rng.sample([i for i, letter in enumerate(text) if letter.isalpha()], 60):
+        changed = f"{text[:at]}Z{text[at + 1:]}"
+        other = merkle.fingerprint(changed)
+        (start, stop), = merkle.edits(changed, tree)
+        assert start <= at < stop <= start + 256 and other[:64] != tree[:64]
+        differing = set(other.split("/")[1:]) - set(tree.split("/")[1:])
+        assert 1 <= len(differing) <= 2 and 0.9 < merkle.likeness(tree, other) < 1
+
+
 def test_short_texts_keep_what_an_edit_leaves():
     rng = random.Random(3)
     for count in range(1, 120):
