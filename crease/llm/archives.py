@@ -28,7 +28,9 @@ from crease.config import reusable
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 SHARED_FROM = 100  # payloads of at least so many bytes are stored once
-RANGE_RECORDS = 2_000
+RANGE_RECORDS = 500
+TASK_BYTES = 128 << 20  # compressed, read by one task
+MOST_INDEX_TASKS = 10_000  # each reads the indexes of one or more packages
 RECORD_ID = "urn:page:"
 FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -169,6 +171,13 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(packages: DataFrame) -> DataFrame:
-    """A row for every record of the packages at ``path``, with its payload (empty for revisits)."""
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, sizes array<long>")
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(_records, f"{FIELDS}, payload string")
+    """A row for every record of the packages at ``path``, with its payload (empty for revisits).
+
+    Paths and ranges are small, what they name is not: so the number of tasks follows the packages, then the bytes to read.
+    """
+    paths = packages.select("path")
+    ranges = reusable(paths.repartition(max(1, min(paths.count(), MOST_INDEX_TASKS)))
+                      .mapInArrow(_ranges, "path string, start long, sizes array<long>"))
+    count, size = ranges.agg(F.count("*"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n))).first()
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism * 4, (size or 0) // TASK_BYTES)
+    return ranges.repartition(max(1, min(count, tasks))).mapInArrow(_records, f"{FIELDS}, payload string")
