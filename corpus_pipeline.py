@@ -25,10 +25,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near or exact copies."""
-    found = similarity.similar_documents(docs, similarity.Likeness(words=5, percent=80))
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document, that with the smallest doc_id, of each group of near or exact copies.
+
+    Rows are told apart by id and text, so of texts that share an id only the copies go. Equal rows count once. Documents
+    without words are copies of nothing and stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = similarity.similar_documents(docs.select(key.alias("doc_id"), "text"), similarity.Likeness(words=5, percent=80))
+    groups = found.where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    members = reusable(groups.join(docs.select(key.alias("key"), "doc_id").distinct(), "key"))
+    firsts = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first"))
+    copies = members.join(firsts, "component_id").where("key != first").select("key")
+    return docs.join(copies, key == copies["key"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
