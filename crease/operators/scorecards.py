@@ -14,11 +14,17 @@ from crease.config import reusable
 from crease.operators.joins import join_dimension, match_seasons, small_side
 
 BATTING, AT_OTHER_END, BOWLING, OUT = range(4)
+ROWS_PER_TASK = 250_000
 
 
-def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Every delivery once: rows equal in all columns are the same one sent again."""
-    return deliveries.distinct()
+def distinct_deliveries(deliveries: DataFrame, by: str = "id") -> DataFrame:
+    """Every delivery once: rows equal in all columns are the same one sent again.
+
+    Whole matches (or whatever else ``by`` tells) go to one task, so sums by match and joins with matches move no delivery
+    again, and neighbouring rows stay together, which packs them well. Tasks are as many as keep their rows in memory.
+    """
+    tasks = max(int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-deliveries.count() // ROWS_PER_TASK))
+    return deliveries.repartition(tasks, by).distinct()
 
 
 def _is_not(column: str, *values: str) -> Column:
@@ -110,22 +116,27 @@ def player_impact(deliveries: DataFrame, clean_matches: DataFrame) -> DataFrame:
     The state of an innings at a ball is that ball's number and the wickets lost before it; its value is the mean of
     the runs that followed, over all matches. A delivery is credited with its runs and the change in value.
     """
-    ball = ["id", "innings", "overs", "ball_number"]
-    seasons = reusable(match_seasons(clean_matches).distinct())
-    few = small_side(seasons)
-    known = join_dimension(distinct_deliveries(deliveries).where(F.col("innings").isin(1, 2)), seasons.select("id").distinct(), "id", "left_semi", few)
-    known = reusable(known.select(*ball, "batter", "bowler", "total_run", "is_wicket_delivery"))
-
-    innings = Window.partitionBy("id", "innings").orderBy("overs", "ball_number")
-    before, onwards = innings.rowsBetween(Window.unboundedPreceding, -1), innings.rowsBetween(0, Window.unboundedFollowing)
-    balls = known.groupBy(*ball).agg(F.count(F.lit(1)).alias("n"), F.sum("total_run").alias("runs"), F.sum("is_wicket_delivery").alias("out"))
-    balls = reusable(balls.select(*ball, "n", F.coalesce(F.sum("out").over(before), F.lit(0)).alias("lost"), F.sum("runs").over(onwards).alias("rest")))
-    state = ["innings", "overs", "ball_number", "lost"]
-    values = reusable(balls.groupBy(*state).agg((F.sum(F.col("rest") * F.col("n")) / F.sum("n")).alias("value")))
-    changes = join_dimension(balls, values, state).select(
-        *ball, (F.coalesce(F.lead("value").over(innings), F.lit(0.0)) - F.col("value")).alias("change"))
-
+    seasons = match_seasons(clean_matches).distinct().groupBy("id").agg(F.collect_list(F.struct("season")).alias("seasons"))
+    known = join_dimension(distinct_deliveries(deliveries.where(F.col("innings").isin(1, 2))), seasons, "id")
+
+    innings = Window.partitionBy("id", "innings")
+    known = known.withColumn("nth", F.dense_rank().over(innings.orderBy("overs", "ball_number")))
+    balls = innings.orderBy("nth")
+    total = lambda column, last: F.coalesce(F.sum(column).over(balls.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+    following = F.min(F.struct("overs", "ball_number")).over(balls.rangeBetween(1, 1))
+    known = known.select(
+        "seasons", "batter", "bowler", "total_run", (F.sum("total_run").over(innings) - total("total_run", -1)).alias("rest"),
+        F.struct("innings", "overs", "ball_number", total("is_wicket_delivery", -1).alias("lost")).alias("state"),
+        following.alias("following"), total("is_wicket_delivery", 0).alias("lost"))
+    later = F.struct("state.innings", "following.overs", "following.ball_number", "lost")
+    known = reusable(known.select("seasons", "batter", "bowler", "total_run", "rest", "state", F.when(F.col("following").isNotNull(), later).alias("later")))
+
+    values = reusable(known.groupBy("state").agg(F.avg("rest").alias("value")))
+    few = small_side(values)
+    valued = join_dimension(known, values, "state", broadcastable=few)
+    valued = join_dimension(valued, values.select(F.col("state").alias("later"), F.col("value").alias("later_value")), "later", "left", few)
+    impact = F.col("total_run") - F.col("value") + F.coalesce("later_value", F.lit(0.0))
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batter", "bowler")])
-    credited = join_dimension(known.join(changes, ball), seasons, "id", broadcastable=few)
-    return credited.select("season", F.inline(roles), (F.col("total_run") + F.col("change")).alias("impact")).groupBy("season", "role", "player").agg(
+    credited = valued.select(F.explode("seasons.season").alias("season"), roles.alias("roles"), impact.alias("impact"))
+    return credited.select("season", F.inline("roles"), "impact").groupBy("season", "role", "player").agg(
         F.count(F.lit(1)).alias("balls"), F.sum("impact").alias("impact"))
