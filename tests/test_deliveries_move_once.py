@@ -12,6 +12,7 @@ from crease.plans import jobs
 
 @pytest.mark.parametrize("name", [
     "player_impact",
+    "match_scorecards",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
