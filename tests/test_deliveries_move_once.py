@@ -13,6 +13,7 @@ from crease.plans import jobs
 @pytest.mark.parametrize("name", [
     "player_impact",
     "match_scorecards",
+    "season_standings",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
