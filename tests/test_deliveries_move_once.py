@@ -14,6 +14,7 @@ from crease.plans import jobs
     "player_impact",
     "match_scorecards",
     "season_standings",
+    "player_season_figures",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
