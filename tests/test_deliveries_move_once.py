@@ -15,6 +15,7 @@ from crease.plans import jobs
     "match_scorecards",
     "season_standings",
     "player_season_figures",
+    "batter_bowler_matchups",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
