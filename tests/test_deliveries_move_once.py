@@ -16,6 +16,7 @@ from crease.plans import jobs
     "season_standings",
     "player_season_figures",
     "batter_bowler_matchups",
+    "opponent_adjusted_ratings",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
