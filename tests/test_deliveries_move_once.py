@@ -17,6 +17,7 @@ from crease.plans import jobs
     "player_season_figures",
     "batter_bowler_matchups",
     "opponent_adjusted_ratings",
+    "chase_win_chances",
 ])
 def test_whole_matches_are_exchanged(spark, small_dir, monkeypatch, name):
     plans, store = [], scorecards.reusable
