@@ -1,7 +1,7 @@
 """The score of every innings, kept current while deliveries stream in.
 
 Deliveries are kept once each, in blocks of matches with neighbouring ids, and every micro-batch recomputes only the
-blocks it has deliveries of. Adding a delivery that is there already changes nothing, so neither late or repeated
+blocks it has deliveries of. A block is written by one task, or storage would get a file from every task. Adding a delivery that is there already changes nothing, so neither late or repeated
 deliveries nor a batch replayed after a stop can spoil a score.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from crease.config import discard, reusable
 from crease.operators.cleansing import clean_deliveries
 from crease.operators.joins import join_dimension
+from crease.operators.scorecards import distinct_deliveries
 from crease.schemas import DELIVERY
 from crease.sources.lake import read_lake_or_empty, replace_partitions
 
@@ -41,14 +42,15 @@ def update_scores(batch: DataFrame, folder: str) -> None:
     """Add the deliveries of one micro-batch and recompute the scores of the blocks they belong to."""
     spark = batch.sparkSession
     block = F.floor(F.col("id") / MATCHES_PER_BLOCK).cast("long")
-    new = reusable(clean_deliveries(batch).withColumn(BLOCK, block).distinct())
+    new = clean_deliveries(batch).withColumn(BLOCK, block)
+    blocks = reusable(new.select(BLOCK).distinct())
     stored = read_lake_or_empty(spark, f"{folder}/deliveries", StructType([*DELIVERY.fields, StructField(BLOCK, LongType())]))
-    touched = join_dimension(stored, new.select(BLOCK).distinct(), BLOCK, "left_semi")
-    deliveries = reusable(touched.unionByName(new).distinct())
+    touched = join_dimension(stored, blocks, BLOCK, "left_semi")
+    deliveries = reusable(distinct_deliveries(touched.unionByName(new), BLOCK))
     replace_partitions(deliveries, f"{folder}/deliveries", [BLOCK], compression="snappy")
-    scores = scoreboard(deliveries).withColumn(BLOCK, block)
+    scores = scoreboard(deliveries).withColumn(BLOCK, block).repartition(BLOCK)
     replace_partitions(scores, f"{folder}/scores", [BLOCK], compression="snappy")
-    discard(new, deliveries)
+    discard(blocks, deliveries)
 
 
 def run_scoreboard(deliveries: DataFrame, folder: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
