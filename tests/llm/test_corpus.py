@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -90,6 +91,32 @@ def test_repeats_across_segments_of_long_texts(monkeypatch):
     assert covered == {(key, j) for key, text in enumerate(texts) for i in range(len(text) - 199) if starts[text[i:i + 200]] > 1 for j in range(i, i + 200)}
 
 
+def test_suffixes_are_sorted_in_little_memory_and_borders_of_runs_do_not_matter(monkeypatch):
+    """The texts are made up for the test: random letters, each text twice, once with another letter before it."""
+    rng = np.random.default_rng(2)
+
+    def batch(pairs, size):
+        halves = [rng.integers(97, 123, size, dtype=np.uint8).tobytes().decode() for _ in range(pairs)]
+        texts = [text for half in halves for text in (half, "X" + half)]
+        places = [repeats.anchors(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0] for t in texts]
+        return pa.record_batch([pa.array(range(len(texts))), pa.array(texts), pa.array(places)], ["text_key", "text", "places"])
+
+    large = batch(8, 500_000)
+    tracemalloc.start()
+    for _ in repeats.sorted_runs(InProcess(), 64)(iter([large])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6  # 243 MB if all suffixes of the batch are sorted at once
+
+    monkeypatch.setattr(repeats, "SUFFIXES", 100)
+    monkeypatch.setattr(repeats, "SLICE", 5000)
+    runs = list(repeats.sorted_runs(InProcess(), 1)(iter([batch(5, 4000).slice(2, 6)])))
+    covered = {(s["text_key"], i) for s in repeats.merged_spans(pa.Table.from_batches(runs)).to_pylist() for i in range(s["start"], s["stop"])}
+    assert len(runs) > 1
+    assert covered == {(key, i + key % 2) for key in range(2, 8) for i in range(4000)}
+
+
 def test_runs_merge_as_sorted():
     rng = np.random.default_rng(1)
     runs = [np.array(sorted(map(bytes, rng.integers(0, 2, (n, repeats.WIDTH), dtype=np.uint8) * (np.arange(repeats.WIDTH) < 9)))) for n in (1, 7, 0, 12, 5)]
